@@ -85,16 +85,19 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    deleted: F.Column | None = None,
+    deleted: str | None = None,
     buckets: int = 64,
 ) -> None:
     """Merge ``batch`` into the table at ``path``: the greatest ``order_by`` wins per key.
 
-    Rows where ``deleted`` is true are kept as deletion markers (column
-    ``_deleted``); ``read_current`` hides them. Applying the same batch again,
+    Rows where the boolean column named ``deleted`` is true are kept as
+    deletion markers (column ``_deleted``); ``read_current`` hides them. Applying the same batch again,
     or an older one, changes nothing.
     """
-    marked = batch.withColumn(DELETED, deleted if deleted is not None else F.lit(False))
+    if deleted is not None:
+        marked = batch.withColumnRenamed(deleted, DELETED)
+    else:
+        marked = batch.withColumn(DELETED, F.lit(False))
     marked = marked.withColumn(BUCKET, bucket_of(keys, buckets))
     newest = _latest(marked, keys, order_by)
     if exists(spark, path):
