@@ -219,3 +219,91 @@ def extended_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
             for f in ORDERS_NESTED
         ],
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# millisecond and clock arithmetic is spelled out here independently of the
+# Spark expressions it checks.
+
+_MS = "((epoch_us({ts}) - (((epoch_us({ts}) % 1000) + 1000) % 1000)) // 1000)"
+_ISO = (
+    "strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S')"
+    " || CASE WHEN ((({ms}) % 1000) + 1000) % 1000 <> 0"
+    " THEN '.' || lpad(((((({ms}) % 1000) + 1000) % 1000))::VARCHAR, 3, '0') ELSE '' END || 'Z'"
+)
+
+
+def _iso_sql(ts: str) -> str:
+    return _ISO.format(ms=_MS.format(ts=ts))
+
+
+SEQ_IN_TYPED_MODES_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.seq IS NULL THEN '{"seq": null}'
+            ELSE '{"seq": ' || value.seq::VARCHAR || '}' END AS seq_relaxed,
+       CASE WHEN value IS NULL THEN NULL WHEN value.seq IS NULL THEN '{"seq": null}'
+            ELSE '{"seq": {"$numberLong": "' || value.seq::VARCHAR || '"}}' END AS seq_extended,
+       CASE WHEN value IS NULL THEN NULL WHEN value.seq IS NULL THEN '{"seq": null}'
+            WHEN value.seq BETWEEN -2147483648 AND 2147483647 THEN '{"seq": NumberLong(' || value.seq::VARCHAR || ')}'
+            ELSE '{"seq": NumberLong("' || value.seq::VARCHAR || '")}' END AS seq_shell
+FROM device_readings
+"""
+
+BLOB_IN_TYPED_MODES_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.firmware_blob IS NULL THEN '{"firmware_blob": null}'
+            ELSE '{"firmware_blob": {"$binary": {"base64": "' || base64(value.firmware_blob) || '", "subType": "00"}}}'
+       END AS blob_relaxed,
+       CASE WHEN value IS NULL THEN NULL WHEN value.firmware_blob IS NULL THEN '{"firmware_blob": null}'
+            ELSE '{"firmware_blob": {"$binary": {"base64": "' || base64(value.firmware_blob) || '", "subType": "00"}}}'
+       END AS blob_extended,
+       CASE WHEN value IS NULL THEN NULL WHEN value.firmware_blob IS NULL THEN '{"firmware_blob": null}'
+            ELSE '{"firmware_blob": new BinData(0, "' || base64(value.firmware_blob) || '")}' END AS blob_shell
+FROM device_readings
+"""
+
+SIGNATURE_AS_PLAIN_BASE64_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.signature IS NULL THEN 'null'
+            ELSE '"' || base64(value.signature) || '"' END AS signature
+FROM order_records
+"""
+
+BIRTH_DATE_AS_PLAIN_TEXT_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.birth_date IS NULL THEN 'null'
+            ELSE '"' || strftime(value.birth_date, '%Y-%m-%d') || '"' END AS birth_date
+FROM profile_changes
+"""
+
+LOCAL_TIME_AS_PLAIN_TEXT_SQL = """
+WITH t AS (
+    SELECT topic, "partition", "offset", value IS NULL AS tomb,
+           ((value.local_time_ms::BIGINT % 86400000) + 86400000) % 86400000 AS m
+    FROM device_readings
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN tomb THEN NULL WHEN m IS NULL THEN 'null'
+            ELSE '"' || lpad((m // 3600000)::VARCHAR, 2, '0') || ':' || lpad(((m // 60000) % 60)::VARCHAR, 2, '0')
+                 || CASE WHEN m % 60000 <> 0 THEN ':' || lpad(((m // 1000) % 60)::VARCHAR, 2, '0') ELSE '' END
+                 || CASE WHEN m % 1000 <> 0 THEN '.' || lpad((m % 1000)::VARCHAR, 3, '0') ELSE '' END || '"'
+       END AS local_time_ms
+FROM t
+"""
+
+READING_TIME_AS_PLAIN_TEXT_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.reading_time IS NULL THEN 'null'
+            ELSE '"' || {_iso_sql("value.reading_time")} || '"' END AS reading_time
+FROM device_readings
+"""
+
+READING_TIME_AS_RELAXED_DATE_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.reading_time IS NULL THEN '{{"reading_time": null}}'
+            WHEN {_MS.format(ts="value.reading_time")} BETWEEN 0 AND 253402300799999
+            THEN '{{"reading_time": {{"$date": "' || {_iso_sql("value.reading_time")} || '"}}}}'
+            ELSE '{{"reading_time": {{"$date": {{"$numberLong": "' || {_MS.format(ts="value.reading_time")}::VARCHAR || '"}}}}}}'
+       END AS reading_time
+FROM device_readings
+"""

@@ -250,13 +250,17 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_items(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """Each order with its line items nested, sorted by their values; repeats kept.
+    """Each order with its line items nested, sorted by their values (nulls last); repeats kept.
 
     Line items are grouped by order key before the join, so each side
     shuffles once on the order key and the join reuses that partitioning.
     """
-    item = F.struct("l_linenumber", "l_partkey", "l_quantity", "l_extendedprice")
-    items = lineitem.groupBy("l_orderkey").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    fields = ["l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"]
+    # Sort on (is null, value) pairs so that nulls sort after every value.
+    sort_key = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"{f}_null"), F.col(f))])
+    ordered = F.array_sort(F.collect_list(sort_key))
+    items = lineitem.groupBy("l_orderkey").agg(
+        F.transform(ordered, lambda x: F.struct(*[x.getField(f).alias(f) for f in fields])).alias("items"))
     return orders.join(items, orders["o_orderkey"] == items["l_orderkey"], "left").drop("l_orderkey")
 
 
@@ -289,3 +293,25 @@ def typed_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     dead = join(folder, "dead_letters")
     tables.write_parquet(rejected, dead)
     return tables.read_parquet(spark, dead).drop("reason")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SCHEMALESS_PASSTHROUGH_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM raw_messages
+"""
+
+ORDER_ITEMS_PLAIN_JSON_SQL = """
+WITH items AS (
+    SELECT l_orderkey,
+           to_json(list({'l_linenumber': l_linenumber, 'l_partkey': l_partkey,
+                         'l_quantity': l_quantity, 'l_extendedprice': l_extendedprice}
+                        ORDER BY l_linenumber NULLS LAST, l_partkey NULLS LAST,
+                                 l_quantity NULLS LAST, l_extendedprice NULLS LAST))::VARCHAR AS items
+    FROM lineitem
+    GROUP BY l_orderkey
+)
+SELECT o.o_orderkey, o.o_custkey, o.o_orderstatus, o.o_totalprice, o.o_orderdate, o.o_orderpriority,
+       coalesce(i.items, 'null') AS items
+FROM orders o LEFT JOIN items i ON o.o_orderkey = i.l_orderkey
+"""

@@ -165,3 +165,40 @@ def _run_chain(spark: SparkSession, data_dir: str, connector: str, chain: list)
             "topic", "partition", "offset", F.lit(side).alias("side"), "e.field", "e.text",
         ))
     return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SINK_COLUMN_TYPES_SQL = """
+WITH parents AS (
+    SELECT DISTINCT subject, version, split_part(field_path, '.', 1) AS field_path
+    FROM schema_fields WHERE contains(field_path, '.')
+),
+typed AS (
+    SELECT f.subject, f.version, f.field_path, f.avro_type,
+           CASE
+               WHEN f.logical_type = 'decimal' THEN 'NUMERIC'
+               WHEN f.logical_type = 'uuid' THEN 'TEXT'
+               WHEN f.logical_type = 'date' THEN 'DATE'
+               WHEN f.logical_type = 'time-millis' THEN 'TIME'
+               WHEN f.logical_type = 'timestamp-millis' THEN 'TIMESTAMP'
+               WHEN f.logical_type IN ('time-micros', 'timestamp-micros',
+                                       'local-timestamp-millis', 'local-timestamp-micros') THEN 'INT8'
+               WHEN f.avro_type = 'array' THEN CASE WHEN p.field_path IS NULL THEN 'ARRAY' END
+               WHEN f.avro_type IN ('record', 'map') THEN NULL
+               WHEN f.avro_type = 'boolean' THEN 'BOOL'
+               WHEN f.avro_type = 'int' THEN 'INT4'
+               WHEN f.avro_type = 'long' THEN 'INT8'
+               WHEN f.avro_type = 'float' THEN 'FLOAT4'
+               WHEN f.avro_type = 'double' THEN 'FLOAT8'
+               WHEN f.avro_type IN ('bytes', 'fixed') THEN 'BYTEA'
+               WHEN f.avro_type IN ('string', 'enum') THEN 'TEXT'
+           END AS sql_type_direct
+    FROM schema_fields f
+    LEFT JOIN parents p USING (subject, version, field_path)
+    WHERE NOT contains(f.field_path, '.')
+)
+SELECT subject, version, field_path, sql_type_direct,
+       CASE WHEN avro_type IN ('record', 'array', 'map') THEN 'TEXT' ELSE sql_type_direct END AS sql_type_flattened
+FROM typed
+"""

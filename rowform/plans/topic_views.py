@@ -128,3 +128,45 @@ def text_column_width_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         *[F.col("q")[i].alias(name) for i, (name, _) in enumerate(WIDTH_QUANTILES)],
         "max_chars", "texts",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LATEST_LIVE_RECORD_PER_KEY_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key_order_id, key_account_id
+FROM (
+    SELECT topic, "partition", "offset", "timestamp",
+           key.order_id AS key_order_id, key.account_id AS key_account_id,
+           value IS NULL AS tombstone,
+           row_number() OVER (PARTITION BY topic, key.order_id, key.account_id ORDER BY "offset" DESC) AS rn
+    FROM order_records
+    WHERE key IS NOT NULL
+)
+WHERE rn = 1 AND NOT tombstone
+"""
+
+RECORD_COUNTS_BY_PARTITION_SQL = """
+WITH r AS (
+    SELECT 'order_records' AS source_table, topic, "partition", "offset",
+           value IS NULL AS tomb, key IS NULL AS null_key, false AS no_schema FROM order_records
+    UNION ALL
+    SELECT 'order_records_v2', topic, "partition", "offset", value IS NULL, key IS NULL, false FROM order_records_v2
+    UNION ALL
+    SELECT 'profile_changes', topic, "partition", "offset", value IS NULL, key IS NULL, false FROM profile_changes
+    UNION ALL
+    SELECT 'device_readings', topic, "partition", "offset", value IS NULL, key IS NULL, false FROM device_readings
+    UNION ALL
+    SELECT 'raw_messages', topic, "partition", "offset", value IS NULL, key IS NULL, true FROM raw_messages
+)
+SELECT source_table, topic, "partition",
+       count(*)::BIGINT AS records,
+       count(DISTINCT "offset")::BIGINT AS distinct_records,
+       sum(tomb::INT)::BIGINT AS tombstones,
+       sum(null_key::INT)::BIGINT AS null_keys,
+       sum((NOT tomb AND no_schema)::INT)::BIGINT AS schemaless,
+       sum((NOT tomb AND NOT no_schema)::INT)::BIGINT AS converted,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset
+FROM r
+GROUP BY source_table, topic, "partition"
+"""
