@@ -87,14 +87,28 @@ def _same(dtype: T.DataType, hints: Hints, path: str) -> bool:
     return tagged_type(dtype, hints, path) == dtype
 
 
+def parse_extended(text: Column, dtype: T.DataType, name: str, hints: Hints | None = None,
+                   path: str | None = None) -> Column:
+    """The tagged value of the one-member extended document ``{"<name>": ...}``."""
+    hints = hints or Hints()
+    path = name if path is None else path
+    shape = T.StructType([T.StructField(name, tagged_type(dtype, hints, path))])
+    return F.from_json(text, shape, {"mode": "FAILFAST"}).getField(name)
+
+
+def from_parsed(parsed: Column, dtype: T.DataType, name: str, hints: Hints | None = None,
+                path: str | None = None) -> Column:
+    """A parsed tagged value back as a value of ``dtype``."""
+    hints = hints or Hints()
+    return untag(parsed, dtype, hints, name if path is None else path).cast(dtype)
+
+
 def from_extended_json(text: Column, dtype: T.DataType, name: str, hints: Hints | None = None,
                        path: str | None = None) -> Column:
     """Value of the one-member extended document ``{"<name>": ...}`` in ``text``.
 
-    The result has type ``dtype``. A null text gives NULL.
+    The result has type ``dtype``. A null text gives NULL. When a projection
+    uses the result several times, select ``parse_extended`` first and
+    ``from_parsed`` on top of it, so the text is parsed once per row.
     """
-    hints = hints or Hints()
-    path = name if path is None else path
-    shape = T.StructType([T.StructField(name, tagged_type(dtype, hints, path))])
-    parsed = F.from_json(text, shape, {"mode": "FAILFAST"}).getField(name)
-    return untag(parsed, dtype, hints, path).cast(dtype)
+    return from_parsed(parse_extended(text, dtype, name, hints, path), dtype, name, hints, path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowform.functions.decode import from_extended_json
+from rowform.functions.decode import from_parsed, parse_extended
 from rowform.operators.flatten import flatten, flatten_value
 from rowform.plans.common import (
     device_readings, field_text, order_records, profile_changes, subject_hints, value_fields,
@@ -212,13 +212,12 @@ def extended_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     df = order_records(spark, data_dir)
     value_type = df.schema["value"].dataType
     encoded = flatten_value(df, "extended")
-    return encoded.select(
+    parsed = encoded.select(
         *COORDINATES,
-        *[
-            from_extended_json(F.col("value").getField(f), value_type[f].dataType, f).alias(f)
-            for f in ORDERS_NESTED
-        ],
+        *[parse_extended(F.col("value").getField(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED],
     )
+    return parsed.select(
+        *COORDINATES, *[from_parsed(F.col(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED])
 
 
 # Reference SQL (DuckDB, tables registered as views under their names). The

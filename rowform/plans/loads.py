@@ -221,12 +221,16 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
 }
 
+# Written files hold NULL as an unquoted empty field and the empty string as
+# a quoted one (""). When reading, the parser turns an unquoted empty field
+# into its null marker, so the marker must be a text no value holds; quoted
+# fields, empty ones included, are read as they are.
+CSV_READ_NULL_MARKER = "\u0001null\u0001"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """CSV files with a header; nested or binary columns must be encoded first."""
@@ -237,8 +241,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    read_options = dict(CSV_OPTIONS, emptyValue="")
-    return spark.read.schema(schema).options(**read_options).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue=CSV_READ_NULL_MARKER, emptyValue="").csv(path)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
