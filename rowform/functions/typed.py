@@ -150,6 +150,23 @@ def decimal_text(d: Column, dtype: T.DecimalType) -> Column:
     )
 
 
+# Characters that JSON requires to be escaped inside a string.
+_NEEDS_ESCAPE = r'["\\\x00-\x1f]'
+
+
+def json_string(c: Column) -> Column:
+    """A string as a JSON string literal, ``null`` for NULL.
+
+    Most texts need no escaping and are only quoted; the rest go through
+    ``to_json``, which escapes quotes, backslashes and control characters.
+    """
+    return (
+        F.when(c.isNull(), _null_text())
+        .when(c.rlike(_NEEDS_ESCAPE), scalar_json(c))
+        .otherwise(F.concat(_lit('"'), c, _lit('"')))
+    )
+
+
 def typed_value(c: Column, dtype: T.DataType, mode: str, hints: Hints, path: str) -> Column:
     """Text of one value in the typed dialect, ``null`` for a null value.
 
@@ -184,7 +201,7 @@ def typed_value(c: Column, dtype: T.DataType, mode: str, hints: Hints, path: str
             text = _tagged("$numberDecimal", inner)
         return F.when(c.isNull(), _null_text()).otherwise(text)
     elif isinstance(dtype, T.StringType):
-        return scalar_json(c)
+        return json_string(c)
     elif isinstance(dtype, T.BinaryType):
         quoted = scalar_json(c)
         if mode == "shell":
@@ -243,7 +260,7 @@ def _map_text(c: Column, dtype: T.MapType, mode: str, hints: Hints, path: str) -
     check_map_key(dtype.keyType, path)
 
     def member(e: Column) -> Column:
-        name = scalar_json(plain_key_text(e.getField("key"), dtype.keyType).cast("string"))
+        name = json_string(plain_key_text(e.getField("key"), dtype.keyType).cast("string"))
         return F.concat(name, _lit(": "), typed_value(e.getField("value"), dtype.valueType, mode, hints, path))
 
     items = F.transform(F.map_entries(c), member)

@@ -109,11 +109,15 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
     folder = run_folder(spark, "resume_from_committed_offsets")
     records = order_records(spark, data_dir)
     commits = read_table(spark, data_dir, "consumer_offsets").dropDuplicates(["group_id", "topic", "partition"])
-    groups = commits.select("group_id", "topic").distinct().join(records.select("topic").distinct(), "topic", "left_semi")
+    # Groups and commits have a row per consumer group and partition, never
+    # per record; they are broadcast once their size is checked, so a topic
+    # holding most records never lands in one task of a shuffled join.
+    groups = tables.broadcast_if_small(
+        commits.select("group_id", "topic").distinct().join(records.select("topic").distinct(), "topic", "left_semi"))
+    positions = tables.broadcast_if_small(commits.select("group_id", "topic", "partition", "committed_offset"))
     taken = (
         records.join(groups, "topic")
-        .join(commits.select("group_id", "topic", "partition", "committed_offset"),
-              ["group_id", "topic", "partition"], "left")
+        .join(positions, ["group_id", "topic", "partition"], "left")
         .where(F.col("committed_offset").isNull() | (F.col("committed_offset") < 0)
                | (F.col("offset") >= F.col("committed_offset")))
     )

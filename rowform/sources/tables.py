@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,8 +115,15 @@ def upsert(
 
 
 def _latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    """The row with the greatest ``order_by`` per key.
+
+    ``max_by`` aggregates partially before the shuffle, so a key with a
+    large share of the rows reaches the reducer as one row per task.
+    """
+    others = [c for c in df.columns if c not in keys]
+    picked = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by]))
+    out = df.groupBy(*keys).agg(picked.alias("_latest"))
+    return out.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in others]).select(*df.columns)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -137,6 +144,15 @@ def insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
     fresh.write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first, so only a side of proven size is copied to
+    every executor; a larger one is left to a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
