@@ -52,6 +52,18 @@ def telemetry_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, rows, join(run_folder(spark, "telemetry_to_table"), "telemetry"), reject_nested=False)
 
 
+def topic_key_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders topic keys into a table: the key step of a chain, typed relaxed with ``order_id`` included.
+
+    Columns are the envelope and the key's fields; a null key leaves them NULL.
+    """
+    keyed = flatten_key(order_records(spark, data_dir), "relaxed", include="order_id")
+    rows = keyed.select("topic", "partition", "offset", "timestamp",
+                        *[F.col("key").getField(f.name).alias("key_" + f.name)
+                          for f in keyed.schema["key"].dataType.fields])
+    return load_table(spark, rows, join(run_folder(spark, "topic_key_to_table"), "order_keys"))
+
+
 def key_and_value_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """EU orders through two chained steps: the key in relaxed mode, then the value in shell mode."""
     df = order_records(spark, data_dir).where(F.col("topic") == "shop.orders.eu")
