@@ -150,21 +150,9 @@ def decimal_text(d: Column, dtype: T.DecimalType) -> Column:
     )
 
 
-# Characters that JSON requires to be escaped inside a string.
-_NEEDS_ESCAPE = r'["\\\x00-\x1f]'
-
-
 def json_string(c: Column) -> Column:
-    """A string as a JSON string literal, ``null`` for NULL.
-
-    Most texts need no escaping and are only quoted; the rest go through
-    ``to_json``, which escapes quotes, backslashes and control characters.
-    """
-    return (
-        F.when(c.isNull(), _null_text())
-        .when(c.rlike(_NEEDS_ESCAPE), scalar_json(c))
-        .otherwise(F.concat(_lit('"'), c, _lit('"')))
-    )
+    """A string as a JSON string literal (escaped by ``to_json``), ``null`` for NULL."""
+    return scalar_json(c)
 
 
 def typed_value(c: Column, dtype: T.DataType, mode: str, hints: Hints, path: str) -> Column:

@@ -20,9 +20,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[
     """For each key, the ``keep`` columns of the row with the greatest ``order``.
 
     ``keys`` may be expressions; they must be aliased. Ties on ``order`` keep
-    any one of the tied rows, which is exact when tied rows are copies.
+    any one of the tied rows, which is exact when tied rows are copies (with
+    one ordering column, each kept column is picked on its own, so tied rows
+    must be copies).
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    if len(order) == 1:
+        # One ordering column: one max_by per kept column. With fixed-width
+        # types these run as hash aggregates.
+        picked = [F.max_by(F.col(c), F.col(order[0])).alias(c) for c in keep]
+        return df.groupBy(*key_cols).agg(*picked)
     picked = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(*[F.col(c) for c in order]))
     out = df.groupBy(*key_cols).agg(picked.alias("_latest"))
     return out.select(*[c for c in out.columns if c != "_latest"], "_latest.*")

@@ -151,6 +151,41 @@ def flatten_column(
     )
 
 
+def payload_columns(
+    df: DataFrame,
+    column: str,
+    dialect: str = DEFAULT_DIALECT,
+    include: Names = None,
+    exclude: Names = None,
+    wrapper: str | None = None,
+    hints: Hints | None = None,
+    names: Iterable[str] | None = None,
+    prefix: str = "",
+) -> list[Column]:
+    """The payload's fields as top-level columns, flattened as ``flatten_column`` would.
+
+    Selecting these columns gives the same values as flattening the payload
+    and then selecting its fields, but each column reads only the leaves it
+    needs, so nested column pruning reaches the scan even when several
+    fields are selected. All columns are NULL for a null payload. ``names``
+    picks fields, in that order; by default all, in schema order.
+    """
+    check_dialect(dialect)
+    field = df.schema[column]
+    if not isinstance(field.dataType, T.StructType):
+        raise TypeError(f"payload {column!r} must be a struct; got {field.dataType.simpleString()}")
+    hints = hints or Hints.of_field(field)
+    payload = F.col(_quoted(column))
+    changed = encode_fields(payload, field.dataType, hints, dialect, include, exclude, wrapper)
+    picked = list(names) if names is not None else field.dataType.fieldNames()
+    out = []
+    for name in picked:
+        value = changed.get(name)
+        c = payload.getField(name) if value is None else F.when(payload.isNotNull(), value)
+        out.append(c.alias(prefix + name))
+    return out
+
+
 def flatten_value(df: DataFrame, dialect: str = DEFAULT_DIALECT, include: Names = None,
                   exclude: Names = None, wrapper: str | None = None, column: str = "value",
                   hints: Hints | None = None) -> DataFrame:

@@ -33,6 +33,25 @@ def envelope_rows(df: DataFrame, key_prefix: str = "key_", value: str = "value",
     return df.select(*cols)
 
 
+def flat_envelope_rows(df: DataFrame, dialect: str = "relaxed", include=None, exclude=None,
+                       wrapper: str | None = None, hints=None, key_prefix: str = "key_",
+                       envelope: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``envelope_rows`` of the value-flattened records, projected field by field."""
+    from rowform.operators.flatten import payload_columns
+
+    key_type = df.schema["key"].dataType if "key" in df.schema.fieldNames() else None
+    cols: list[Column] = [F.col(c) for c in envelope]
+    if isinstance(key_type, T.StructType):
+        cols += [F.col("key").getField(f.name).alias(key_prefix + f.name) for f in key_type.fields]
+    elif key_type is not None:
+        cols.append(F.col("key"))
+    if isinstance(df.schema["value"].dataType, T.StructType):
+        cols += payload_columns(df, "value", dialect, include, exclude, wrapper, hints)
+    else:
+        cols.append(F.col("value"))
+    return df.select(*cols)
+
+
 def utc_date(ts: Column, dtype: T.DataType = T.TimestampType()) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     us = epoch_micros(ts, dtype)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rowform.functions.encode import json_column
 from rowform.functions.hints import Hints
-from rowform.operators.flatten import Names, flatten_value
+from rowform.operators.flatten import Names, payload_columns
 from rowform.sources.records import COORDINATES, read_table, registry_hints
 
 
@@ -31,8 +31,7 @@ def value_fields(
     leading: Sequence[str] = COORDINATES,
 ) -> DataFrame:
     """Flatten the value side, then keep ``leading`` columns and the named value fields."""
-    out = flatten_value(df, dialect, include, exclude, wrapper, hints=hints)
-    return out.select(*leading, *[F.col("value").getField(f).alias(f) for f in fields])
+    return df.select(*leading, *payload_columns(df, "value", dialect, include, exclude, wrapper, hints, fields))
 
 
 def field_text(df: DataFrame, name: str, dialect: str, wrapper: str | None = None,

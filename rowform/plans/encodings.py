@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowform.functions.decode import from_parsed, parse_extended
-from rowform.operators.flatten import flatten, flatten_value
+from rowform.operators.flatten import flatten, flatten_value, payload_columns
 from rowform.plans.common import (
     device_readings, field_text, order_records, profile_changes, subject_hints, value_fields,
 )
@@ -105,18 +105,17 @@ def exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry values with nested fields as relaxed text and every other field untouched."""
     df = device_readings(spark, data_dir)
-    out = flatten_value(df, "relaxed", exclude="channel_counts,daily_uptime")
-    return out.select(*COORDINATES, "value.*")
+    return df.select(*COORDINATES, *payload_columns(df, "value", "relaxed", exclude="channel_counts,daily_uptime"))
 
 
 def tombstone_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile records with deletions kept as null values, distinct from values of nulls."""
-    out = flatten_value(profile_changes(spark, data_dir), "plain")
-    return out.select(
+    df = profile_changes(spark, data_dir)
+    return df.select(
         *COORDINATES,
         F.col("key.user_id").alias("key_user_id"),
         F.col("value").isNull().alias("tombstone"),
-        *[F.col("value").getField(f).alias(f) for f in ["email", "preferences", "addresses", "phone_numbers"]],
+        *payload_columns(df, "value", "plain", names=["email", "preferences", "addresses", "phone_numbers"]),
     )
 
 
@@ -142,8 +141,8 @@ def schema_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_pass_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same relaxed step, including ``priority``, applied twice in a chain."""
     once = flatten_value(order_records(spark, data_dir), "relaxed", include="priority")
-    twice = flatten_value(once, "relaxed", include="priority")
-    return twice.select(*COORDINATES, "value.priority", "value.lines")
+    return once.select(*COORDINATES, *payload_columns(once, "value", "relaxed", include="priority",
+                                                      names=["priority", "lines"]))
 
 
 # Typed dialect --------------------------------------------------------------
@@ -211,11 +210,9 @@ def extended_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode nested order fields in extended mode and read them back to their types."""
     df = order_records(spark, data_dir)
     value_type = df.schema["value"].dataType
-    encoded = flatten_value(df, "extended")
+    encoded = df.select(*COORDINATES, *payload_columns(df, "value", "extended", names=ORDERS_NESTED))
     parsed = encoded.select(
-        *COORDINATES,
-        *[parse_extended(F.col("value").getField(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED],
-    )
+        *COORDINATES, *[parse_extended(F.col(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED])
     return parsed.select(
         *COORDINATES, *[from_parsed(F.col(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED])
 

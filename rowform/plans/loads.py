@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowform.functions.typed import decimal_fits
-from rowform.operators.flatten import flatten, flatten_key, flatten_value
-from rowform.operators.rows import envelope_rows, utc_date
+from rowform.operators.flatten import flatten, flatten_key, flatten_value, payload_columns
+from rowform.operators.rows import envelope_rows, flat_envelope_rows, utc_date
 from rowform.plans.common import device_readings, order_records, profile_changes
 from rowform.sources import tables
 from rowform.sources.records import COORDINATES, read_table
@@ -28,7 +28,7 @@ UTC = dt.timezone.utc
 
 def topic_rows(df: DataFrame, dialect: str = "relaxed", include=None, exclude=None) -> DataFrame:
     """Orders-like records as flat rows: envelope, key fields, flattened value fields."""
-    return envelope_rows(flatten_value(df, dialect, include, exclude))
+    return flat_envelope_rows(df, dialect, include, exclude)
 
 
 def load_table(spark: SparkSession, rows: DataFrame, path: str, reject_nested: bool = True) -> DataFrame:
@@ -68,8 +68,7 @@ def key_and_value_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """EU orders through two chained steps: the key in relaxed mode, then the value in shell mode."""
     df = order_records(spark, data_dir).where(F.col("topic") == "shop.orders.eu")
     keyed = flatten_key(df, "relaxed", include="order_id")
-    both = flatten_value(keyed, "shell", include="note, total", exclude="shipping,lines")
-    rows = envelope_rows(both)
+    rows = flat_envelope_rows(keyed, "shell", include="note, total", exclude="shipping,lines")
     return load_table(spark, rows, join(run_folder(spark, "key_and_value_chain"), "orders_eu"), reject_nested=False)
 
 
@@ -86,11 +85,11 @@ PROFILE_EXCLUDE = "phone_numbers"
 
 def profile_updates(df: DataFrame) -> DataFrame:
     """Profile changes as upsert rows: user_id from the key, value fields, offset, deletion flag."""
-    flat = flatten_value(df.where(F.col("key").isNotNull()), "plain", PROFILE_INCLUDE, PROFILE_EXCLUDE)
-    value_type = flat.schema["value"].dataType
-    return flat.select(
+    keyed = df.where(F.col("key").isNotNull())
+    names = [f.name for f in keyed.schema["value"].dataType.fields if f.name != "user_id"]
+    return keyed.select(
         F.col("key.user_id").alias("user_id"),
-        *[F.col("value").getField(f.name).alias(f.name) for f in value_type.fields if f.name != "user_id"],
+        *payload_columns(keyed, "value", "plain", PROFILE_INCLUDE, PROFILE_EXCLUDE, names=names),
         F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"),
         F.col("value").isNull().alias("_tombstone"),
@@ -133,8 +132,8 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
         .where(F.col("committed_offset").isNull() | (F.col("committed_offset") < 0)
                | (F.col("offset") >= F.col("committed_offset")))
     )
-    rows = envelope_rows(flatten_value(taken.drop("committed_offset"), "relaxed"),
-                         envelope=("group_id", "topic", "partition", "offset", "timestamp"))
+    rows = flat_envelope_rows(taken.drop("committed_offset"), "relaxed",
+                              envelope=("group_id", "topic", "partition", "offset", "timestamp"))
     rows_path = join(folder, "loads")
     tables.write_parquet(rows, rows_path, partition_by=["group_id"])
     loaded = tables.read_parquet(spark, rows_path, schema=rows.schema)
@@ -301,8 +300,8 @@ def typed_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     balance_type = df.schema["value"].dataType["credit_balance"].dataType
     fits = decimal_fits(F.col("value.credit_balance"), balance_type)
     flagged = df.withColumn("_fits", F.coalesce(fits, F.lit(True)))
-    accepted = flatten_value(flagged.where("_fits").drop("_fits"), "relaxed", include="credit_balance")
-    load_table(spark, envelope_rows(accepted), join(folder, "profiles"), reject_nested=False)
+    accepted = flat_envelope_rows(flagged.where("_fits").drop("_fits"), "relaxed", include="credit_balance")
+    load_table(spark, accepted, join(folder, "profiles"), reject_nested=False)
     rejected = flagged.where(~F.col("_fits")).select(
         *COORDINATES,
         F.col("key.user_id").alias("key_user_id"),

@@ -14,12 +14,12 @@ from rowform.functions.hints import Hints
 from rowform.operators.compaction import latest_per_key
 from rowform.operators.flatten import chosen_fields
 from rowform.plans.common import subject_hints
-from rowform.sources.records import RECORD_TABLES, read_table
+from rowform.sources.records import RECORD_TABLES, read_for_null_checks, read_table
 
 
 def log_compaction_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest record per topic and key by offset; keys whose latest record is a tombstone are dropped."""
-    df = read_table(spark, data_dir, "order_records").where(F.col("key").isNotNull())
+    df = read_for_null_checks(spark, data_dir, "order_records", ("value",)).where(F.col("key").isNotNull())
     rows = df.select("topic", "partition", "offset", "timestamp",
                      F.col("key.order_id").alias("key_order_id"), F.col("key.account_id").alias("key_account_id"),
                      F.col("value").isNull().alias("tombstone"))
@@ -32,24 +32,30 @@ def log_compaction_view(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_INSTANT = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
-def profile_state(df: DataFrame, instant: dt.datetime) -> DataFrame:
-    """Each user's profile record in force at ``instant``, by record time then offset."""
+def profile_state(df: DataFrame, instant: dt.datetime, fields: list[str]) -> DataFrame:
+    """Each user's profile record in force at ``instant``, by record time then offset.
+
+    Only the named value fields travel through the aggregation; users whose
+    record in force is a deletion are dropped.
+    """
     known = df.where(F.col("timestamp").isNotNull() & (F.col("timestamp") <= F.lit(instant))
                      & F.col("key").isNotNull())
-    rows = known.select(F.col("key.user_id").alias("user_id"), "partition", "offset", "timestamp", "value")
-    latest = latest_per_key(rows, ["user_id"], ["timestamp", "offset"], ["partition", "offset", "timestamp", "value"])
-    return latest.where(F.col("value").isNotNull())
+    rows = known.select(F.col("key.user_id").alias("user_id"), "partition", "offset", "timestamp",
+                        F.col("value").isNull().alias("_tombstone"),
+                        *[F.col("value").getField(f).alias(f) for f in fields])
+    latest = latest_per_key(rows, ["user_id"], ["timestamp", "offset"],
+                            ["partition", "offset", "timestamp", "_tombstone", *fields])
+    return latest.where(~F.col("_tombstone")).drop("_tombstone")
 
 
 def profile_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles as they stood at 2026-03-01T00:00:00Z, with preferences as plain JSON."""
     df = read_table(spark, data_dir, "profile_changes")
-    state = profile_state(df, STATE_INSTANT)
+    state = profile_state(df, STATE_INSTANT, ["email", "display_name", "preferences"])
     prefs = df.schema["value"].dataType["preferences"]
     return state.select(
-        "user_id", "partition", "offset", "timestamp",
-        F.col("value.email").alias("email"), F.col("value.display_name").alias("display_name"),
-        json_column(F.col("value.preferences"), prefs, "plain").alias("preferences"),
+        "user_id", "partition", "offset", "timestamp", "email", "display_name",
+        json_column(F.col("preferences"), prefs, "plain").alias("preferences"),
     )
 
 
@@ -57,7 +63,7 @@ def transform_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a value-side step does per table, topic and partition: passed, converted, counted."""
     parts = []
     for name in RECORD_TABLES:
-        df = read_table(spark, data_dir, name)
+        df = read_for_null_checks(spark, data_dir, name)
         schemaless = not isinstance(df.schema["value"].dataType, T.StructType)
         parts.append(df.select(
             F.lit(name).alias("source_table"), "topic", "partition", "offset",

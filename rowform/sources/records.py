@@ -67,6 +67,36 @@ def declared_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructTy
     return read_table(spark, data_dir, name).schema
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.DateType, T.LongType,
+                T.FloatType, T.DoubleType, T.TimestampType, T.TimestampNTZType)
+
+
+def narrowed(schema: T.StructType, columns: tuple[str, ...]) -> T.StructType:
+    """``schema`` with each named struct column cut down to one narrow member.
+
+    Parquet rebuilds a struct's nulls from the definition levels of any
+    member it reads, so ``IS NULL`` on the cut-down struct is exact while the
+    scan reads one small column instead of the whole payload.
+    """
+    fields = []
+    for f in schema.fields:
+        t = f.dataType
+        if f.name in columns and isinstance(t, T.StructType) and t.fields:
+            members = [m for m in t.fields if isinstance(m.dataType, _FIXED_WIDTH)] or \
+                      [m for m in t.fields if not isinstance(m.dataType, (T.StructType, T.ArrayType, T.MapType))]
+            if members:
+                t = T.StructType([members[0]])
+        fields.append(T.StructField(f.name, t, f.nullable, f.metadata))
+    return T.StructType(fields)
+
+
+def read_for_null_checks(spark: SparkSession, data_dir: str, name: str,
+                         columns: tuple[str, ...] = ("key", "value")) -> DataFrame:
+    """A record table whose named payloads can only be tested for NULL, read cheaply."""
+    path = table_path(data_dir, name)
+    return spark.read.schema(narrowed(spark.read.parquet(path).schema, columns)).parquet(path)
+
+
 def stream_source_path(path: str) -> str:
     """A path a file stream source accepts for one file or a folder.
 
