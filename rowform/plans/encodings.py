@@ -303,3 +303,28 @@ SELECT topic, "partition", "offset",
        END AS reading_time
 FROM device_readings
 """
+
+SHIPPING_AS_PLAIN_JSON_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(to_json(value.shipping)::VARCHAR, 'null') END AS shipping
+FROM order_records
+"""
+
+TELEMETRY_MAPS_AS_PLAIN_JSON_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(to_json(value.channel_counts)::VARCHAR, 'null') END
+           AS channel_counts,
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(to_json(value.calibration)::VARCHAR, 'null') END
+           AS calibration
+FROM device_readings
+"""
+
+PROFILE_TOMBSTONES_AND_PLAIN_FIELDS_SQL = """
+SELECT topic, "partition", "offset", key.user_id AS key_user_id, value IS NULL AS tombstone, value.email AS email,
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(to_json(value.preferences)::VARCHAR, 'null') END
+           AS preferences,
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(to_json(value.addresses)::VARCHAR, 'null') END AS addresses,
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(to_json(value.phone_numbers)::VARCHAR, 'null') END
+           AS phone_numbers
+FROM profile_changes
+"""

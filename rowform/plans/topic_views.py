@@ -176,3 +176,16 @@ SELECT source_table, topic, "partition",
 FROM r
 GROUP BY source_table, topic, "partition"
 """
+
+PROFILE_STATE_AT_INSTANT_SQL = """
+SELECT user_id, "partition", "offset", "timestamp", email, display_name, preferences
+FROM (
+    SELECT key.user_id AS user_id, "partition", "offset", "timestamp", value IS NULL AS tombstone,
+           value.email AS email, value.display_name AS display_name,
+           coalesce(to_json(value.preferences)::VARCHAR, 'null') AS preferences,
+           row_number() OVER (PARTITION BY key.user_id ORDER BY "timestamp" DESC, "offset" DESC) AS rn
+    FROM profile_changes
+    WHERE key IS NOT NULL AND "timestamp" IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+)
+WHERE rn = 1 AND NOT tombstone
+"""

@@ -24,6 +24,10 @@ CASES = {
     "plain_time": (encodings.plain_time, encodings.LOCAL_TIME_AS_PLAIN_TEXT_SQL),
     "plain_timestamp": (encodings.plain_timestamp, encodings.READING_TIME_AS_PLAIN_TEXT_SQL),
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
+    "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
+    "plain_map": (encodings.plain_map, encodings.TELEMETRY_MAPS_AS_PLAIN_JSON_SQL),
+    "tombstone_passthrough": (encodings.tombstone_passthrough, encodings.PROFILE_TOMBSTONES_AND_PLAIN_FIELDS_SQL),
+    "profile_state_as_of": (topic_views.profile_state_as_of, topic_views.PROFILE_STATE_AT_INSTANT_SQL),
 }
 
 
