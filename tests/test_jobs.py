@@ -173,3 +173,23 @@ def test_stream_jobs_equal_batch_jobs(spark, folder):
     routed = streams.stream_multi_topic_routing(spark, folder)
     assert bag(routed.drop("dest_table").collect()) == bag(loads.topic_value_to_table(spark, folder).collect())
     assert routed.where(F.col("dest_table") != F.regexp_replace("topic", r"\.", "_")).count() == 0
+
+
+def test_config_driven_load_matches_direct_encoding(spark, sf0001):
+    from rowform.functions.encode import json_column
+
+    report = settings_reports.config_driven_topic_load(spark, sf0001)
+    assert report.where("connector in ('audit-sink', 'telemetry-keys', 'clicks-raw')").count() == 0
+    records = read_table(spark, sf0001, "order_records")
+    us = records.where("topic = 'shop.orders.us' and value is not null")
+    both = report.where("connector = 'orders-both'")
+    assert both.where("chain_position = 1").count() == 0
+    assert sorted(r.field for r in both.select("field").distinct().collect()) == ["attributes", "lines", "shipping", "tags"]
+    assert both.count() == us.count() * 4
+    apac = records.where("topic = 'shop.orders.apac' and value is not null")
+    value_type = apac.schema["value"].dataType
+    expected = apac.select("partition", "offset", json_column(F.col("value.priority"), value_type["priority"],
+                                                              "extended", "value").alias("text"))
+    got = report.where("connector = 'orders-sink-apac' and field = 'priority'").select("partition", "offset", "text")
+    assert bag(got.collect()) == bag(expected.collect())
+    assert report.where("connector = 'orders-sink-apac' and field = 'tags'").count() == 0
