@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowform.functions.decode import from_parsed, parse_extended
-from rowform.operators.flatten import flatten, flatten_value, payload_columns
+from rowform.operators.flatten import flatten, flatten_key, flatten_value, payload_columns
+from rowform.operators.rows import flat_envelope_rows
 from rowform.plans.common import (
     device_readings, field_text, order_records, profile_changes, subject_hints, value_fields,
 )
-from rowform.sources.records import COORDINATES
+from rowform.sources.records import COORDINATES, read_table
 
 ORDERS_NESTED = ["lines", "shipping", "attributes", "tags"]
 
@@ -328,3 +329,28 @@ SELECT topic, "partition", "offset", key.user_id AS key_user_id, value IS NULL A
            AS phone_numbers
 FROM profile_changes
 """
+
+
+# Whole envelopes ---------------------------------------------------------------
+
+def telemetry_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry records with the value side flattened in the default dialect; key fields copied."""
+    return flat_envelope_rows(device_readings(spark, data_dir))
+
+
+def profile_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile records with the key side flattened (``user_id`` included) and the value untouched.
+
+    Only the envelope and the key text are returned; a step on the key
+    leaves the value as it was, which ``key_and_value_chain`` shows for a
+    chain of both sides.
+    """
+    keyed = flatten_key(profile_changes(spark, data_dir), "relaxed", include="user_id")
+    return keyed.select("topic", "partition", "offset", "timestamp", F.col("key.user_id").alias("key_user_id"),
+                        F.col("value").isNull().alias("tombstone"))
+
+
+def raw_passthrough_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schemaless records through the value step: text payloads come back untouched."""
+    df = read_table(spark, data_dir, "raw_messages")
+    return flatten_value(df).select("topic", "partition", "offset", "timestamp", "key", "value")

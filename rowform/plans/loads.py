@@ -289,6 +289,13 @@ def order_items_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(nested, "plain")
 
 
+def order_items_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with their line items loaded into a relational table that rejects nested columns."""
+    nested = order_items(read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem"))
+    rows = flatten(nested, "plain")
+    return load_table(spark, rows, join(run_folder(spark, "order_items_table_load"), "orders"))
+
+
 def typed_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles whose balance a typed decimal cannot hold go to a dead-letter table.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowform.operators.flatten import flatten_value
+from rowform.operators.rows import flat_envelope_rows
 from rowform.plans.loads import apply_profile_updates, profile_updates, read_profiles, topic_rows
 from rowform.sources import tables
 from rowform.sources.records import COORDINATES, read_stream, table_path
@@ -38,6 +39,15 @@ def stream_value_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_telemetry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry streamed through the value step (default dialect) into a Parquet table."""
+    folder = run_folder(spark, "stream_telemetry_rows")
+    path, checkpoint = join(folder, "telemetry"), join(folder, "checkpoint")
+    for _ in range(RESTARTS):
+        run_to_files(flat_envelope_rows(_stream(spark, data_dir, "device_readings")), path, checkpoint)
+    return spark.read.parquet(path)
+
+
 def stream_raw_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemaless topics streamed into a table unchanged."""
     folder = run_folder(spark, "stream_raw_passthrough")
