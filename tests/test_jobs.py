@@ -170,6 +170,8 @@ def test_stream_jobs_equal_batch_jobs(spark, folder):
     assert bag(streams.stream_raw_passthrough(spark, folder).collect()) == bag(loads.schemaless_topic_load(spark, folder).collect())
     union = loads.schema_version_union_load(spark, folder)
     assert bag(streams.stream_schema_change_restart(spark, folder).collect()) == bag(union.collect())
+    assert bag(streams.stream_telemetry_rows(spark, folder).collect()) == bag(
+        encodings.telemetry_value_rows(spark, folder).collect())
     routed = streams.stream_multi_topic_routing(spark, folder)
     assert bag(routed.drop("dest_table").collect()) == bag(loads.topic_value_to_table(spark, folder).collect())
     assert routed.where(F.col("dest_table") != F.regexp_replace("topic", r"\.", "_")).count() == 0
