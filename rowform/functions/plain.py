@@ -127,6 +127,9 @@ def plain_json(c: Column, dtype: T.DataType, hints: Hints | None = None, path: s
     value = prepare(with_defaults(c, dtype, hints, path), dtype, hints, path)
     if isinstance(dtype, NESTED_TYPES):
         return F.coalesce(F.to_json(value, JSON_OPTIONS), F.lit("null"))
+    if isinstance(dtype, T.DecimalType) and dtype.scale <= 6:
+        # Up to six fraction digits the exact text needs no exponent: a cast gives it.
+        return F.coalesce(value.cast("string"), F.lit("null"))
     return scalar_json(value)
 
 

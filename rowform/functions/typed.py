@@ -135,7 +135,12 @@ def decimal_text(d: Column, dtype: T.DecimalType) -> Column:
     value is kept only if trailing zeros can be dropped to reach 34 digits,
     which lowers the scale by as many digits.
     """
-    exact = strip_brackets(F.to_json(F.array(d)))
+    if dtype.scale <= 6:
+        # With at most six fraction digits the exponent form never applies,
+        # so the plain text is the exact text.
+        exact = d.cast("string")
+    else:
+        exact = strip_brackets(F.to_json(F.array(d)))
     if dtype.precision <= DECIMAL128_DIGITS:
         return exact
     digits = decimal_digits(d)
