@@ -202,3 +202,29 @@ SELECT subject, version, field_path, sql_type_direct,
        CASE WHEN avro_type IN ('record', 'array', 'map') THEN 'TEXT' ELSE sql_type_direct END AS sql_type_flattened
 FROM typed
 """
+
+RESOLVED_TRANSFORM_SETTINGS_SQL = """
+WITH c AS (
+    SELECT *,
+           side IN ('key', 'value') AS side_ok,
+           lower(coalesce(json_writer, 'bson')) AS writer_name,
+           string_split(coalesce(include_field_names, ''), ',') AS inc,
+           string_split(coalesce(exclude_field_names, ''), ',') AS exc
+    FROM transform_configs
+),
+v AS (SELECT *, writer_name IN ('bson', 'mjson') AS writer_ok, side_ok AND writer_name IN ('bson', 'mjson') AS ok FROM c)
+SELECT config_id,
+       ok AS valid,
+       CASE WHEN ok THEN side END AS side,
+       CASE WHEN ok THEN writer_name END AS writer,
+       CASE WHEN ok AND writer_name = 'bson'
+            THEN CASE WHEN output_mode IN ('RELAXED', 'EXTENDED', 'SHELL') THEN output_mode ELSE 'RELAXED' END
+       END AS mode,
+       CASE WHEN ok AND writer_name = 'bson' AND string_field_name <> '' THEN string_field_name END AS wrapper,
+       list_filter(inc, lambda x, i: x <> '' AND list_position(inc, x) = i) AS include_names,
+       list_filter(exc, lambda x, i: x <> '' AND list_position(exc, x) = i) AS exclude_names,
+       CASE WHEN NOT ok THEN concat_ws('; ',
+            CASE WHEN NOT side_ok THEN 'side must be key or value, got ' || coalesce(side, 'null') END,
+            CASE WHEN NOT writer_ok THEN 'unknown JSON writer ' || json_writer END) END AS problem
+FROM v
+"""
