@@ -116,8 +116,9 @@ def config_driven_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for step in steps:
         by_connector.setdefault(step["connector"], []).append(step)
     reports = []
+    hints_by_subject: dict[str, Hints] = {}
     for connector, chain in by_connector.items():
-        report = _run_chain(spark, data_dir, connector, chain)
+        report = _run_chain(spark, data_dir, connector, chain, hints_by_subject)
         if report is None:
             continue
         path = join(folder, "connectors", connector)
@@ -136,7 +137,8 @@ _REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _run_chain(spark: SparkSession, data_dir: str, connector: str, chain: list) -> DataFrame | None:
+def _run_chain(spark: SparkSession, data_dir: str, connector: str, chain: list,
+               hints_by_subject: dict[str, Hints]) -> DataFrame | None:
     topics = {s["topic"] for s in chain}
     family = family_of(next(iter(topics)))
     if family is None or family.subject is None:
@@ -148,7 +150,10 @@ def _run_chain(spark: SparkSession, data_dir: str, connector: str, chain: list)
         payload_type = df.schema[side].dataType
         if not isinstance(payload_type, T.StructType):
             continue
-        hints = Hints.of_field(df.schema[side]).merged(subject_hints(spark, data_dir, f"{family.subject}-{side}"))
+        subject = f"{family.subject}-{side}"
+        if subject not in hints_by_subject:
+            hints_by_subject[subject] = subject_hints(spark, data_dir, subject)
+        hints = Hints.of_field(df.schema[side]).merged(hints_by_subject[subject])
         include, exclude = split_names(step["include_field_names"]), split_names(step["exclude_field_names"])
         chosen = chosen_fields(payload_type, include, exclude)
         dialect = dialect_of(step["writer"], step["mode"])
