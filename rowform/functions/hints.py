@@ -62,11 +62,6 @@ class Hints:
     def get(self, path: str) -> dict[str, Any]:
         return dict(self._by_path.get(path, {}))
 
-    def child(self, prefix: str) -> "Hints":
-        """Hints of the fields under ``prefix``, re-rooted there."""
-        start = prefix + "."
-        return Hints({k[len(start):]: v for k, v in self._by_path.items() if k.startswith(start)})
-
     def under(self, prefix: str) -> "Hints":
         """The same hints with every path moved below ``prefix``."""
         return Hints({join_path(prefix, k): v for k, v in self._by_path.items()})

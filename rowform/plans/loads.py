@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rowform.functions.typed import decimal_fits
 from rowform.operators.flatten import flatten, flatten_key, flatten_value, payload_columns
-from rowform.operators.rows import envelope_rows, flat_envelope_rows, utc_date
+from rowform.operators.rows import flat_envelope_rows, utc_date
 from rowform.plans.common import device_readings, order_records, profile_changes
 from rowform.sources import tables
 from rowform.sources.records import COORDINATES, read_table

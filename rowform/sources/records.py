@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from rowform.functions.hints import DEFAULT, LOGICAL_TYPE, Hints
 
-ENVELOPE = ("topic", "partition", "offset", "timestamp")
 COORDINATES = ("topic", "partition", "offset")
 
 
@@ -62,11 +61,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def declared_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
-    """The schema stored with a table's files (reads only the file footers)."""
-    return read_table(spark, data_dir, name).schema
-
-
 _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.DateType, T.LongType,
                 T.FloatType, T.DoubleType, T.TimestampType, T.TimestampNTZType)
 
@@ -146,20 +140,3 @@ def registry_hints(
             by_path[row["field_path"]] = hint
     return Hints(by_path)
 
-
-def payload_rows(df: DataFrame, key_fields: bool = True, value: str = "value", key_prefix: str = "key_",
-                 envelope: tuple[str, ...] = ENVELOPE) -> DataFrame:
-    """Envelope columns, then the key's fields prefixed, then the value's fields.
-
-    A null key or a tombstone value leaves its fields NULL.
-    """
-    schema = df.schema
-    cols = [F.col(c) for c in envelope]
-    if key_fields and isinstance(schema["key"].dataType, T.StructType):
-        cols += [F.col("key").getField(f.name).alias(key_prefix + f.name) for f in schema["key"].dataType.fields]
-    value_type = schema[value].dataType
-    if isinstance(value_type, T.StructType):
-        cols += [F.col(value).getField(f.name).alias(f.name) for f in value_type.fields]
-    else:
-        cols.append(F.col(value))
-    return df.select(*cols)

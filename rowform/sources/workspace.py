@@ -40,10 +40,6 @@ def _join(root: str, *parts: str) -> str:
     return root.rstrip("/") + "/" + "/".join(parts)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
