@@ -1,9 +1,9 @@
 """Streaming loads of the topic tables: the batch loads, run as restartable streams.
 
 Every job streams its table with ``availableNow`` into a sink table under a
-fresh run folder, then starts the same query again from its checkpoint, as
-a restarted job would; the second run finds nothing new and changes
-nothing. The result is the sink table read back.
+fresh run folder and returns the sink table read back. ``runs`` starts the
+same query again from its checkpoint that many times in all, as a restarted
+job would; a later run finds nothing new and changes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from rowform.sources.records import COORDINATES, read_stream, table_path
 from rowform.sources.workspace import join, run_folder
 from rowform.streaming.runner import run_batches, run_to_files
 
-RESTARTS = 2
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -30,29 +29,29 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType
     return read_stream(spark, path, schema or spark.read.parquet(path).schema)
 
 
-def stream_value_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_value_to_table(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Orders topic streamed into the typed relaxed table through the exactly-once file sink."""
     folder = run_folder(spark, "stream_value_to_table")
     path, checkpoint = join(folder, "orders"), join(folder, "checkpoint")
-    for _ in range(RESTARTS):
+    for _ in range(runs):
         run_to_files(topic_rows(_stream(spark, data_dir, "order_records")), path, checkpoint)
     return spark.read.parquet(path)
 
 
-def stream_telemetry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_telemetry_rows(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Telemetry streamed through the value step (default dialect) into a Parquet table."""
     folder = run_folder(spark, "stream_telemetry_rows")
     path, checkpoint = join(folder, "telemetry"), join(folder, "checkpoint")
-    for _ in range(RESTARTS):
+    for _ in range(runs):
         run_to_files(flat_envelope_rows(_stream(spark, data_dir, "device_readings")), path, checkpoint)
     return spark.read.parquet(path)
 
 
-def stream_raw_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_passthrough(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Schemaless topics streamed into a table unchanged."""
     folder = run_folder(spark, "stream_raw_passthrough")
     path, checkpoint = join(folder, "raw"), join(folder, "checkpoint")
-    for _ in range(RESTARTS):
+    for _ in range(runs):
         rows = flatten_value(_stream(spark, data_dir, "raw_messages"))
         run_to_files(rows.select("topic", "partition", "offset", "timestamp", "key", "value"), path, checkpoint)
     return spark.read.parquet(path)
@@ -63,7 +62,7 @@ def table_name(topic: F.Column) -> F.Column:
     return F.regexp_replace(topic, r"\.", "_")
 
 
-def stream_multi_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_multi_topic_routing(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Orders streamed into one table per topic, each batch written idempotently by batch id."""
     folder = run_folder(spark, "stream_multi_topic_routing")
     root, checkpoint = join(folder, "tables"), join(folder, "checkpoint")
@@ -78,7 +77,7 @@ def stream_multi_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             rows.unpersist()
 
-    for _ in range(RESTARTS):
+    for _ in range(runs):
         run_batches(_stream(spark, data_dir, "order_records"), route, checkpoint)
     return read_routed(spark, root)
 
@@ -96,7 +95,7 @@ def _subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
 
-def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profile_upsert(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Profile changes streamed into the profile table with upserts and deletes by offset."""
     folder = run_folder(spark, "stream_profile_upsert")
     path, checkpoint = join(folder, "profiles"), join(folder, "checkpoint")
@@ -104,12 +103,12 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def merge(batch: DataFrame, _batch_id: int) -> None:
         apply_profile_updates(spark, path, profile_updates(batch))
 
-    for _ in range(RESTARTS):
+    for _ in range(runs):
         run_batches(_stream(spark, data_dir, "profile_changes"), merge, checkpoint)
     return read_profiles(spark, path)
 
 
-def stream_coordinate_dedupe_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coordinate_dedupe_sink(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Orders streamed into the coordinate-keyed table; replayed batches add nothing."""
     folder = run_folder(spark, "stream_coordinate_dedupe_sink")
     path, checkpoint = join(folder, "orders"), join(folder, "checkpoint")
@@ -117,7 +116,7 @@ def stream_coordinate_dedupe_sink(spark: SparkSession, data_dir: str) -> DataFra
     def insert(batch: DataFrame, _batch_id: int) -> None:
         tables.insert_new(spark, path, topic_rows(batch), COORDINATES)
 
-    for _ in range(RESTARTS):
+    for _ in range(runs):
         run_batches(_stream(spark, data_dir, "order_records"), insert, checkpoint)
     return tables.read_keyed(spark, path)
 
@@ -159,7 +158,7 @@ def _align(rows: DataFrame, target: T.StructType) -> DataFrame:
                          for f in target.fields])
 
 
-def stream_schema_change_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_schema_change_restart(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Orders streamed across a value schema change: stop, widen the sink, restart, carry on.
 
     The stream reads both record tables, file by file, with the running
@@ -196,19 +195,20 @@ def stream_schema_change_restart(spark: SparkSession, data_dir: str) -> DataFram
         rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
         tables.append_batch(_align(rows, sink_schema(spark, state["running"])), path, batch_id)
 
-    restarts = 0
-    while True:
-        stream = read_stream(spark, source, state["running"], max_files_per_trigger=1)
-        try:
-            run_batches(stream.withColumn("_file", F.col("_metadata.file_path")), write, checkpoint)
-        except Exception:
-            if state["pending"] is None or restarts > len(state["known"]) + 1:
-                raise
-            # The stopped query committed nothing for the new files: widen and restart.
-            state["running"], state["pending"] = state["pending"], None
-            restarts += 1
-            continue
-        break
+    for _ in range(runs):
+        restarts = 0
+        while True:
+            stream = read_stream(spark, source, state["running"], max_files_per_trigger=1)
+            try:
+                run_batches(stream.withColumn("_file", F.col("_metadata.file_path")), write, checkpoint)
+            except Exception:
+                if state["pending"] is None or restarts > len(state["known"]) + 1:
+                    raise
+                # The stopped query committed nothing for the new files: widen and restart.
+                state["running"], state["pending"] = state["pending"], None
+                restarts += 1
+                continue
+            break
     target = sink_schema(spark, state["running"])
     with_batch = T.StructType([*target.fields, T.StructField(tables.BATCH, T.IntegerType())])
     return spark.read.schema(with_batch).parquet(path).select(*target.fieldNames())

@@ -163,16 +163,17 @@ def test_stream_restart_loses_and_adds_nothing(spark, folder):
 
 
 def test_stream_jobs_equal_batch_jobs(spark, folder):
-    assert bag(streams.stream_value_to_table(spark, folder).collect()) == bag(loads.topic_value_to_table(spark, folder).collect())
-    assert bag(streams.stream_coordinate_dedupe_sink(spark, folder).collect()) == bag(
+    """Each stream job, run twice from one checkpoint, leaves the batch job's rows."""
+    assert bag(streams.stream_value_to_table(spark, folder, runs=2).collect()) == bag(loads.topic_value_to_table(spark, folder).collect())
+    assert bag(streams.stream_coordinate_dedupe_sink(spark, folder, runs=2).collect()) == bag(
         loads.coordinate_keyed_load(spark, folder).collect())
-    assert bag(streams.stream_profile_upsert(spark, folder).collect()) == bag(loads.profile_upsert_load(spark, folder).collect())
-    assert bag(streams.stream_raw_passthrough(spark, folder).collect()) == bag(loads.schemaless_topic_load(spark, folder).collect())
+    assert bag(streams.stream_profile_upsert(spark, folder, runs=2).collect()) == bag(loads.profile_upsert_load(spark, folder).collect())
+    assert bag(streams.stream_raw_passthrough(spark, folder, runs=2).collect()) == bag(loads.schemaless_topic_load(spark, folder).collect())
     union = loads.schema_version_union_load(spark, folder)
-    assert bag(streams.stream_schema_change_restart(spark, folder).collect()) == bag(union.collect())
-    assert bag(streams.stream_telemetry_rows(spark, folder).collect()) == bag(
+    assert bag(streams.stream_schema_change_restart(spark, folder, runs=2).collect()) == bag(union.collect())
+    assert bag(streams.stream_telemetry_rows(spark, folder, runs=2).collect()) == bag(
         encodings.telemetry_value_rows(spark, folder).collect())
-    routed = streams.stream_multi_topic_routing(spark, folder)
+    routed = streams.stream_multi_topic_routing(spark, folder, runs=2)
     assert bag(routed.drop("dest_table").collect()) == bag(loads.topic_value_to_table(spark, folder).collect())
     assert routed.where(F.col("dest_table") != F.regexp_replace("topic", r"\.", "_")).count() == 0
 
