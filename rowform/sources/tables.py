@@ -111,7 +111,8 @@ def upsert(
         merged = merged.checkpoint(eager=True)
     else:
         merged = newest
-    replace_partitions(merged, path, [BUCKET])
+    # One row per key is left, so buckets are even: one task writes each.
+    replace_partitions(merged.repartition(BUCKET), path, [BUCKET])
 
 
 def _latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -141,7 +142,7 @@ def insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
     if exists(spark, path):
         current = spark.read.parquet(path).select(*keys)
         fresh = fresh.join(current, list(keys), "left_anti")
-    fresh.write.mode("append").partitionBy(BUCKET).parquet(path)
+    fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
