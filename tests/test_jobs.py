@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
+from decimal import Context, Decimal, localcontext
 
 import pandas as pd
 import pytest
@@ -196,3 +198,53 @@ def test_config_driven_load_matches_direct_encoding(spark, sf0001):
     got = report.where("connector = 'orders-sink-apac' and field = 'priority'").select("partition", "offset", "text")
     assert bag(got.collect()) == bag(expected.collect())
     assert report.where("connector = 'orders-sink-apac' and field = 'tags'").count() == 0
+
+
+def test_plain_decimal_text_matches_decimal_rules(spark, folder):
+    got = {(r.partition, r.offset): r.credit_balance for r in encodings.plain_decimal(spark, folder).collect()}
+    src = read_table(spark, folder, "profile_changes").select("partition", "offset", "value").collect()
+    for r in src:
+        text = got[(r.partition, r.offset)]
+        if r.value is None:
+            assert text is None
+        elif r.value.credit_balance is None:
+            assert text == "null"
+        else:
+            with localcontext(Context(prec=100)):
+                assert text == str(r.value.credit_balance.quantize(Decimal(1).scaleb(-10)))
+
+
+def test_dead_letters_are_the_balances_beyond_34_digits(spark, folder):
+    got = {(r.partition, r.offset) for r in loads.typed_dead_letter(spark, folder).collect()}
+    src = read_table(spark, folder, "profile_changes").select("partition", "offset", "value.credit_balance").collect()
+    expected = set()
+    for r in src:
+        if r.credit_balance is not None:
+            with localcontext(Context(prec=100)):
+                digits = str(abs(r.credit_balance.scaleb(10).to_integral_exact())).rstrip("0")
+            if len(digits) > 34:
+                expected.add((r.partition, r.offset))
+    assert got == expected
+
+
+def test_schema_defaults_fill_nulls(spark, folder):
+    rows = encodings.schema_defaults(spark, folder).collect()
+    src = {(r.topic, r.partition, r.offset): r for r in read_table(spark, folder, "order_records").collect()}
+    for r in rows:
+        value = src[(r.topic, r.partition, r.offset)].value
+        if value is None:
+            assert r.status is None and r.lines is None
+            continue
+        assert r.status == (value.status if value.status is not None else "CREATED")
+        assert r.is_gift == (value.is_gift if value.is_gift is not None else False)
+        lines = json.loads(r.lines)
+        if value.lines is None:
+            assert lines is None
+        else:
+            for line, parsed in zip(value.lines, lines):
+                assert (parsed is None) == (line is None)
+                if line is not None:
+                    assert parsed["qty"] == (line.qty if line.qty is not None else 1)
+        shipping = json.loads(r.shipping)
+        if value.shipping is not None:
+            assert shipping["country"] == (value.shipping.country if value.shipping.country is not None else "ZZ")
