@@ -137,3 +137,20 @@ def test_errors_are_raised_when_the_plan_is_built(spark):
         json_column(F.col("f"), T.StructField("f", T.MapType(T.ArrayType(T.IntegerType()), T.IntegerType())), "plain")
     with pytest.raises(ValueError, match="unknown dialect"):
         json_column(F.col("f"), T.StructField("f", T.IntegerType()), "RELAXED")
+
+
+def test_binary_map_keys_are_base64(spark):
+    out = plain(spark, T.MapType(T.BinaryType(), T.IntegerType()), [{bytes([4, 2]): 1}])
+    assert json.loads(out[0]) == {"BAI=": 1}
+
+
+def test_texts_that_look_like_separators_or_instants(spark):
+    texts = ['a": "b', "2022-08-22T03:14:15.000Z", "x, y", "[1]"]
+    assert [json.loads(t) for t in plain(spark, T.StringType(), texts)] == texts
+    array_text = plain(spark, T.ArrayType(T.StringType()), [texts])[0]
+    assert json.loads(array_text) == texts
+
+
+def test_exponent_doubles_are_valid_json_numbers(spark):
+    out = plain(spark, T.DoubleType(), [1e7, 1e-4, 1.5e300, 5e-324])
+    assert [json.loads(t) for t in out] == [1e7, 1e-4, 1.5e300, 5e-324]

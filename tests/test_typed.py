@@ -95,3 +95,17 @@ def test_maps_are_documents(spark):
                 name="preferences")
     assert json.loads(out[0]) == {"preferences": {"email": {"enabled": True, "level": {"$numberInt": "2"}}, "sms": None}}
     assert out[1:] == ['{"preferences": {}}', '{"preferences": null}']
+
+
+def test_texts_that_look_like_separators_keep_their_value(spark):
+    texts = ['a": "b', "2022-08-22T03:14:15.000Z", 'quote " and \\ backslash']
+    for mode in ("relaxed", "extended", "shell"):
+        out = typed(spark, T.ArrayType(T.StringType()), [texts], mode, name="tags")
+        assert json.loads(out[0]) == {"tags": texts}
+
+
+def test_exponent_doubles_in_relaxed_and_extended(spark):
+    out = typed(spark, T.DoubleType(), [1e7, 1e-4])
+    assert [json.loads(t)["f"] for t in out] == [1e7, 1e-4]
+    ext = typed(spark, T.DoubleType(), [1e7], "extended")
+    assert float(json.loads(ext[0])["f"]["$numberDouble"]) == 1e7
