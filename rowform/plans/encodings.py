@@ -354,3 +354,51 @@ def raw_passthrough_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemaless records through the value step: text payloads come back untouched."""
     df = read_table(spark, data_dir, "raw_messages")
     return flatten_value(df).select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
+def _json_text_sql(expr: str) -> str:
+    return f"coalesce(to_json({expr})::VARCHAR, 'null')"
+
+
+def _string_map_relaxed_sql(m: str) -> str:
+    member = "to_json(e.key)::VARCHAR || ': ' || " + _json_text_sql("e.value")
+    return (f"CASE WHEN {m} IS NULL THEN 'null' ELSE '{{' || "
+            f"array_to_string(list_transform(map_entries({m}), lambda e: {member}), ', ') || '}}' END")
+
+
+def _line_relaxed_sql(line: str) -> str:
+    price = (f"CASE WHEN {line}.unit_price IS NULL THEN 'null' "
+             f"ELSE '{{\"$numberDecimal\": \"' || {line}.unit_price::VARCHAR || '\"}}' END")
+    return (f"CASE WHEN {line} IS NULL THEN 'null' ELSE '{{\"sku\": ' || {_json_text_sql(line + '.sku')}"
+            f" || ', \"qty\": ' || coalesce({line}.qty::VARCHAR, 'null')"
+            f" || ', \"unit_price\": ' || {price}"
+            f" || ', \"options\": ' || {_string_map_relaxed_sql(line + '.options')} || '}}' END")
+
+
+def _list_relaxed_sql(items: str, element) -> str:
+    return (f"CASE WHEN {items} IS NULL THEN 'null' ELSE '[' || "
+            f"array_to_string(list_transform({items}, lambda x: {element('x')}), ', ') || ']' END")
+
+
+def _shipping_relaxed_sql(s: str) -> str:
+    members = " || ', ' || ".join(
+        f"'\"{f}\": ' || {_json_text_sql(s + '.' + f)}" for f in ("recipient", "street", "city", "postcode", "country"))
+    geo = (f"CASE WHEN {s}.geo IS NULL THEN 'null' ELSE '{{\"lat\": ' || coalesce({s}.geo.lat::VARCHAR, 'null')"
+           f" || ', \"lon\": ' || coalesce({s}.geo.lon::VARCHAR, 'null') || '}}' END")
+    return f"CASE WHEN {s} IS NULL THEN 'null' ELSE '{{' || {members} || ', \"geo\": ' || {geo} || '}}' END"
+
+
+def _order_documents_sql(wrapper: str | None) -> str:
+    bodies = {
+        "lines": _list_relaxed_sql("value.lines", _line_relaxed_sql),
+        "shipping": _shipping_relaxed_sql("value.shipping"),
+        "attributes": _string_map_relaxed_sql("value.attributes"),
+        "tags": _list_relaxed_sql("value.tags", _json_text_sql),
+    }
+    parts = [f"CASE WHEN value IS NULL THEN NULL ELSE '{{\"{wrapper or name}\": ' || {body} || '}}' END AS {name}"
+             for name, body in bodies.items()]
+    return 'SELECT topic, "partition", "offset",\n       ' + ",\n       ".join(parts) + "\nFROM order_records"
+
+
+ORDER_NESTED_FIELDS_AS_RELAXED_DOCUMENTS_SQL = _order_documents_sql(None)
+ORDER_NESTED_FIELDS_UNDER_ONE_WRAPPER_SQL = _order_documents_sql("value")

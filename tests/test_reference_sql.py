@@ -25,6 +25,8 @@ CASES = {
     "plain_timestamp": (encodings.plain_timestamp, encodings.READING_TIME_AS_PLAIN_TEXT_SQL),
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
+    "typed_relaxed": (encodings.typed_relaxed, encodings.ORDER_NESTED_FIELDS_AS_RELAXED_DOCUMENTS_SQL),
+    "typed_wrapper_name": (encodings.typed_wrapper_name, encodings.ORDER_NESTED_FIELDS_UNDER_ONE_WRAPPER_SQL),
     "transform_config_validation": (settings_reports.transform_config_validation,
                                     settings_reports.RESOLVED_TRANSFORM_SETTINGS_SQL),
     "schemaless_passthrough": (encodings.raw_passthrough_rows, loads.SCHEMALESS_PASSTHROUGH_SQL),
