@@ -402,3 +402,46 @@ def _order_documents_sql(wrapper: str | None) -> str:
 
 ORDER_NESTED_FIELDS_AS_RELAXED_DOCUMENTS_SQL = _order_documents_sql(None)
 ORDER_NESTED_FIELDS_UNDER_ONE_WRAPPER_SQL = _order_documents_sql("value")
+
+
+def _line_plain_sql(line: str) -> str:
+    return (f"CASE WHEN {line} IS NULL THEN 'null' ELSE '{{\"sku\":' || {_json_text_sql(line + '.sku')}"
+            f" || ',\"qty\":' || coalesce({line}.qty::VARCHAR, 'null')"
+            f" || ',\"unit_price\":' || coalesce({line}.unit_price::VARCHAR, 'null')"
+            f" || ',\"options\":' || {_json_text_sql(line + '.options')} || '}}' END")
+
+
+def _null_or(body: str) -> str:
+    return f"CASE WHEN value IS NULL THEN NULL ELSE {body} END"
+
+
+ORDER_LINES_AND_TAGS_AS_PLAIN_JSON_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or("CASE WHEN value.lines IS NULL THEN 'null' ELSE '[' || array_to_string(list_transform(value.lines, lambda x: " + _line_plain_sql("x") + "), ',') || ']' END")} AS lines,
+       {_null_or(_json_text_sql("value.tags"))} AS tags
+FROM order_records
+"""
+
+ORDER_NULL_FIELDS_PLAIN_AND_RELAXED_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or(_json_text_sql("value.shipping"))} AS shipping_plain,
+       {_null_or("'{\"shipping\": ' || " + _shipping_relaxed_sql("value.shipping") + " || '}'")} AS shipping_relaxed,
+       {_null_or(_json_text_sql("value.tags"))} AS tags_plain,
+       {_null_or("'{\"tags\": ' || " + _list_relaxed_sql("value.tags", _json_text_sql) + " || '}'")} AS tags_relaxed
+FROM order_records
+"""
+
+_PLACED_AT_MS = _MS.format(ts="value.placed_at")
+
+ORDER_INCLUDED_SCALARS_AS_RELAXED_DOCUMENTS_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or("'{\"priority\": ' || coalesce(value.priority::VARCHAR, 'null') || '}'")} AS priority,
+       {_null_or("'{\"is_gift\": ' || coalesce(value.is_gift::VARCHAR, 'null') || '}'")} AS is_gift,
+       {_null_or("'{\"total\": ' || CASE WHEN value.total IS NULL THEN 'null' ELSE '{\"$numberDecimal\": \"' || value.total::VARCHAR || '\"}' END || '}'")} AS total,
+       {_null_or("'{\"placed_at\": ' || CASE WHEN value.placed_at IS NULL THEN 'null' WHEN " + _PLACED_AT_MS + " BETWEEN 0 AND 253402300799999 THEN '{\"$date\": \"' || " + _iso_sql("value.placed_at") + " || '\"}' ELSE '{\"$date\": {\"$numberLong\": \"' || (" + _PLACED_AT_MS + ")::VARCHAR || '\"}}' END || '}'")} AS placed_at,
+       {_null_or("'{\"lines\": ' || " + _list_relaxed_sql("value.lines", _line_relaxed_sql) + " || '}'")} AS lines,
+       {_null_or("'{\"shipping\": ' || " + _shipping_relaxed_sql("value.shipping") + " || '}'")} AS shipping,
+       {_null_or("'{\"attributes\": ' || " + _string_map_relaxed_sql("value.attributes") + " || '}'")} AS attributes,
+       {_null_or("'{\"tags\": ' || " + _list_relaxed_sql("value.tags", _json_text_sql) + " || '}'")} AS tags
+FROM order_records
+"""

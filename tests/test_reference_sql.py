@@ -25,6 +25,9 @@ CASES = {
     "plain_timestamp": (encodings.plain_timestamp, encodings.READING_TIME_AS_PLAIN_TEXT_SQL),
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
+    "plain_array": (encodings.plain_array, encodings.ORDER_LINES_AND_TAGS_AS_PLAIN_JSON_SQL),
+    "null_fields": (encodings.null_fields, encodings.ORDER_NULL_FIELDS_PLAIN_AND_RELAXED_SQL),
+    "include_fields": (encodings.include_fields, encodings.ORDER_INCLUDED_SCALARS_AS_RELAXED_DOCUMENTS_SQL),
     "typed_relaxed": (encodings.typed_relaxed, encodings.ORDER_NESTED_FIELDS_AS_RELAXED_DOCUMENTS_SQL),
     "typed_wrapper_name": (encodings.typed_wrapper_name, encodings.ORDER_NESTED_FIELDS_UNDER_ONE_WRAPPER_SQL),
     "transform_config_validation": (settings_reports.transform_config_validation,
