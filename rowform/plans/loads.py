@@ -340,3 +340,61 @@ SELECT o.o_orderkey, o.o_custkey, o.o_orderstatus, o.o_totalprice, o.o_orderdate
        coalesce(i.items, 'null') AS items
 FROM orders o LEFT JOIN items i ON o.o_orderkey = i.l_orderkey
 """
+
+
+def _orders_row_sql(source: str, documents: dict[str, str], extra_first: str = "", extra_last: str = "",
+                    where: str = "") -> str:
+    """The flat orders row: envelope, key fields, value fields with nested ones as given texts."""
+    value_fields = ["order_id", "account_id", "status", "currency", "total", "placed_at", "ship_date",
+                    "pickup_time_ms", "is_gift", "priority", "line_count", "weight_kg", "discount_rate", "note"]
+    cols = [f"{extra_first}topic", '"partition"', '"offset"', '"timestamp"',
+            "key.order_id AS key_order_id", "key.account_id AS key_account_id"]
+    cols += [f"value.{f} AS {f}" for f in value_fields]
+    cols += [f"CASE WHEN value IS NULL THEN NULL ELSE {body} END AS {name}" for name, body in documents.items()]
+    cols.append("value.signature AS signature")
+    select = ",\n       ".join(cols) + extra_last
+    return f"SELECT {select}\nFROM {source}{where}"
+
+
+def _relaxed_documents() -> dict[str, str]:
+    from rowform.plans import encodings as e
+    return {
+        "lines": "'{\"lines\": ' || " + e._list_relaxed_sql("value.lines", e._line_relaxed_sql) + " || '}'",
+        "shipping": "'{\"shipping\": ' || " + e._shipping_relaxed_sql("value.shipping") + " || '}'",
+        "attributes": "'{\"attributes\": ' || " + e._string_map_relaxed_sql("value.attributes") + " || '}'",
+        "tags": "'{\"tags\": ' || " + e._list_relaxed_sql("value.tags", e._json_text_sql) + " || '}'",
+    }
+
+
+def _plain_documents() -> dict[str, str]:
+    from rowform.plans import encodings as e
+    return {
+        "lines": "CASE WHEN value.lines IS NULL THEN 'null' ELSE '[' || array_to_string(list_transform("
+                 "value.lines, lambda x: " + e._line_plain_sql("x") + "), ',') || ']' END",
+        "shipping": e._json_text_sql("value.shipping"),
+        "attributes": e._json_text_sql("value.attributes"),
+        "tags": e._json_text_sql("value.tags"),
+    }
+
+
+ORDERS_AS_FLAT_RELAXED_ROWS_SQL = _orders_row_sql("order_records", _relaxed_documents())
+
+ORDERS_ONE_ROW_PER_COORDINATE_SQL = f"SELECT DISTINCT * FROM ({ORDERS_AS_FLAT_RELAXED_ROWS_SQL})"
+
+ORDERS_IN_BACKFILL_WINDOW_SQL = _orders_row_sql(
+    "order_records", _relaxed_documents(),
+    where="\nWHERE \"timestamp\" >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND \"timestamp\" < TIMESTAMPTZ '2026-02-08 00:00:00+00'")
+
+ORDERS_ROUTED_TO_TOPIC_TABLES_SQL = _orders_row_sql(
+    "order_records", _relaxed_documents(), extra_first="replace(topic, '.', '_') AS dest_table, ")
+
+ORDERS_BY_RECORD_DATE_PLAIN_SQL = _orders_row_sql(
+    "order_records", _plain_documents(), extra_first="(\"timestamp\" AT TIME ZONE 'UTC')::DATE AS record_date, ")
+
+ORDERS_FROM_COMMITTED_OFFSETS_SQL = _orders_row_sql(
+    "(SELECT DISTINCT group_id, topic AS group_topic FROM consumer_offsets) g "
+    "JOIN order_records r ON r.topic = g.group_topic "
+    "LEFT JOIN (SELECT DISTINCT group_id AS cg, topic AS ct, \"partition\" AS cp, committed_offset FROM consumer_offsets) c "
+    "ON c.cg = g.group_id AND c.ct = r.topic AND c.cp = r.\"partition\"",
+    _relaxed_documents(), extra_first="g.group_id, ",
+    where="\nWHERE c.committed_offset IS NULL OR c.committed_offset < 0 OR r.\"offset\" >= c.committed_offset")

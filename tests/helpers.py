@@ -9,9 +9,13 @@ from collections import Counter
 from decimal import Decimal
 from typing import Any
 
+from pyspark.sql import Row
+
 
 def normal(value: Any) -> Any:
     """A value in a form that compares equal across Spark and DuckDB results."""
+    if isinstance(value, Row):
+        return normal(value.asDict())
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float) and math.isnan(value):

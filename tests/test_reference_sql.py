@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from rowform.plans import encodings, loads, settings_reports, topic_views
+from rowform.plans import encodings, loads, settings_reports, streams, topic_views
 from tests.helpers import bag
 
 CASES = {
@@ -25,6 +25,14 @@ CASES = {
     "plain_timestamp": (encodings.plain_timestamp, encodings.READING_TIME_AS_PLAIN_TEXT_SQL),
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
+    "topic_value_to_table": (loads.topic_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "stream_value_to_table": (streams.stream_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "coordinate_keyed_load": (loads.coordinate_keyed_load, loads.ORDERS_ONE_ROW_PER_COORDINATE_SQL),
+    "stream_coordinate_dedupe_sink": (streams.stream_coordinate_dedupe_sink, loads.ORDERS_ONE_ROW_PER_COORDINATE_SQL),
+    "time_range_backfill": (loads.time_range_backfill, loads.ORDERS_IN_BACKFILL_WINDOW_SQL),
+    "stream_multi_topic_routing": (streams.stream_multi_topic_routing, loads.ORDERS_ROUTED_TO_TOPIC_TABLES_SQL),
+    "daily_partitioned_export": (loads.daily_partitioned_export, loads.ORDERS_BY_RECORD_DATE_PLAIN_SQL),
+    "resume_from_committed_offsets": (loads.resume_from_committed_offsets, loads.ORDERS_FROM_COMMITTED_OFFSETS_SQL),
     "plain_array": (encodings.plain_array, encodings.ORDER_LINES_AND_TAGS_AS_PLAIN_JSON_SQL),
     "null_fields": (encodings.null_fields, encodings.ORDER_NULL_FIELDS_PLAIN_AND_RELAXED_SQL),
     "include_fields": (encodings.include_fields, encodings.ORDER_INCLUDED_SCALARS_AS_RELAXED_DOCUMENTS_SQL),
