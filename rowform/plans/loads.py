@@ -398,3 +398,46 @@ ORDERS_FROM_COMMITTED_OFFSETS_SQL = _orders_row_sql(
     "ON c.cg = g.group_id AND c.ct = r.topic AND c.cp = r.\"partition\"",
     _relaxed_documents(), extra_first="g.group_id, ",
     where="\nWHERE c.committed_offset IS NULL OR c.committed_offset < 0 OR r.\"offset\" >= c.committed_offset")
+
+
+def _coupons_relaxed_sql() -> str:
+    from rowform.plans import encodings as e
+
+    def coupon(c: str) -> str:
+        price = (f"CASE WHEN {c}.percent_off IS NULL THEN 'null' "
+                 f"ELSE '{{\"$numberDecimal\": \"' || {c}.percent_off::VARCHAR || '\"}}' END")
+        return (f"CASE WHEN {c} IS NULL THEN 'null' ELSE '{{\"code\": ' || {e._json_text_sql(c + '.code')}"
+                f" || ', \"percent_off\": ' || {price} || '}}' END")
+    return "'{\"coupons\": ' || " + e._list_relaxed_sql("value.coupons", coupon) + " || '}'"
+
+
+ORDERS_OF_BOTH_SCHEMA_VERSIONS_SQL = (
+    _orders_row_sql("order_records", _relaxed_documents(), extra_first="1 AS schema_version, ",
+                    extra_last=",\n       NULL::VARCHAR AS channel,\n       NULL::VARCHAR AS coupons")
+    + "\nUNION ALL\n"
+    + _orders_row_sql(
+        "order_records_v2", _relaxed_documents(), extra_first="2 AS schema_version, ",
+        extra_last=",\n       value.channel AS channel,\n       CASE WHEN value IS NULL THEN NULL ELSE "
+                   + _coupons_relaxed_sql() + " END AS coupons")
+    .replace("value.weight_kg AS weight_kg", "NULL::FLOAT AS weight_kg")
+    .replace("value.note AS note", "NULL::VARCHAR AS note")
+)
+
+
+def _key_value_chain_sql() -> str:
+    from rowform.plans import encodings as e
+    docs = {
+        "attributes": "'{\"attributes\": ' || " + e._string_map_relaxed_sql("value.attributes") + " || '}'",
+        "tags": "'{\"tags\": ' || " + e._list_relaxed_sql("value.tags", e._json_text_sql) + " || '}'",
+    }
+    sql = _orders_row_sql("order_records", docs, where="\nWHERE topic = 'shop.orders.eu'")
+    sql = sql.replace("key.order_id AS key_order_id",
+                      "CASE WHEN key IS NULL THEN NULL ELSE '{\"order_id\": ' || coalesce(key.order_id::VARCHAR, 'null') "
+                      "|| '}' END AS key_order_id")
+    note = "CASE WHEN value IS NULL THEN NULL ELSE '{\"note\": ' || " + e._json_text_sql("value.note") + " || '}' END"
+    sql = sql.replace("value.note AS note", f"{note} AS note,\n       value.lines AS lines,\n       value.shipping AS shipping")
+    return sql
+
+
+# The shell text of strings, string maps and string arrays equals their relaxed text.
+ORDERS_EU_KEY_THEN_VALUE_STEPS_SQL = _key_value_chain_sql()

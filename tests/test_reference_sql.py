@@ -26,6 +26,9 @@ CASES = {
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
     "topic_value_to_table": (loads.topic_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "schema_version_union_load": (loads.schema_version_union_load, loads.ORDERS_OF_BOTH_SCHEMA_VERSIONS_SQL),
+    "stream_schema_change_restart": (streams.stream_schema_change_restart, loads.ORDERS_OF_BOTH_SCHEMA_VERSIONS_SQL),
+    "key_and_value_chain": (loads.key_and_value_chain, loads.ORDERS_EU_KEY_THEN_VALUE_STEPS_SQL),
     "stream_value_to_table": (streams.stream_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
     "coordinate_keyed_load": (loads.coordinate_keyed_load, loads.ORDERS_ONE_ROW_PER_COORDINATE_SQL),
     "stream_coordinate_dedupe_sink": (streams.stream_coordinate_dedupe_sink, loads.ORDERS_ONE_ROW_PER_COORDINATE_SQL),
