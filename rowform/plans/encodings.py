@@ -445,3 +445,22 @@ SELECT topic, "partition", "offset",
        {_null_or("'{\"tags\": ' || " + _list_relaxed_sql("value.tags", _json_text_sql) + " || '}'")} AS tags
 FROM order_records
 """
+
+
+def _decimal_text_sql(d: str, scale: int) -> str:
+    """SQL for the exact decimal text: plain digits at the scale, or d.dddE-n when the
+    adjusted exponent is below -6."""
+    digits = f"coalesce(nullif(ltrim(replace(abs({d})::VARCHAR, '.', ''), '0'), ''), '0')"
+    adjusted = f"(length({digits}) - 1 - {scale})"
+    sign = f"CASE WHEN {d} < 0 THEN '-' ELSE '' END"
+    scientific = (f"substr({digits}, 1, 1) || CASE WHEN length({digits}) > 1 THEN '.' || substr({digits}, 2) ELSE '' END"
+                  f" || 'E' || {adjusted}::VARCHAR")
+    return f"({sign} || CASE WHEN {adjusted} >= -6 THEN abs({d})::VARCHAR ELSE {scientific} END)"
+
+
+BALANCE_AS_PLAIN_DECIMAL_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN value.credit_balance IS NULL THEN 'null'
+            ELSE {_decimal_text_sql("value.credit_balance", 10)} END AS credit_balance
+FROM profile_changes
+"""

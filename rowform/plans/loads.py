@@ -441,3 +441,30 @@ def _key_value_chain_sql() -> str:
 
 # The shell text of strings, string maps and string arrays equals their relaxed text.
 ORDERS_EU_KEY_THEN_VALUE_STEPS_SQL = _key_value_chain_sql()
+
+
+def _profile_table_sql() -> str:
+    from rowform.plans import encodings as e
+    birth = "CASE WHEN value.birth_date IS NULL THEN 'null' ELSE '\"' || strftime(value.birth_date, '%Y-%m-%d') || '\"' END"
+    balance = ("CASE WHEN value.credit_balance IS NULL THEN 'null' ELSE "
+               + e._decimal_text_sql("value.credit_balance", 10) + " END")
+    return f"""
+SELECT user_id, email, display_name, birth_date, locale, marketing_opt_in, loyalty_points, credit_balance,
+       preferences, addresses, phone_numbers, updated_at
+FROM (
+    SELECT key.user_id AS user_id, value IS NULL AS tombstone,
+           value.email AS email, value.display_name AS display_name, {birth} AS birth_date,
+           value.locale AS locale, value.marketing_opt_in AS marketing_opt_in,
+           value.loyalty_points AS loyalty_points, {balance} AS credit_balance,
+           {e._json_text_sql("value.preferences")} AS preferences,
+           {e._json_text_sql("value.addresses")} AS addresses,
+           value.phone_numbers AS phone_numbers, value.updated_at AS updated_at,
+           row_number() OVER (PARTITION BY key.user_id ORDER BY "offset" DESC) AS rn
+    FROM profile_changes
+    WHERE key IS NOT NULL
+)
+WHERE rn = 1 AND NOT tombstone
+"""
+
+
+PROFILES_AFTER_LAST_CHANGE_SQL = _profile_table_sql()

@@ -26,6 +26,10 @@ CASES = {
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
     "topic_value_to_table": (loads.topic_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "plain_decimal": (encodings.plain_decimal, encodings.BALANCE_AS_PLAIN_DECIMAL_SQL),
+    "profile_upsert_load": (loads.profile_upsert_load, loads.PROFILES_AFTER_LAST_CHANGE_SQL),
+    "stream_profile_upsert": (streams.stream_profile_upsert, loads.PROFILES_AFTER_LAST_CHANGE_SQL),
+    "stream_raw_passthrough": (streams.stream_raw_passthrough, loads.SCHEMALESS_PASSTHROUGH_SQL),
     "schema_version_union_load": (loads.schema_version_union_load, loads.ORDERS_OF_BOTH_SCHEMA_VERSIONS_SQL),
     "stream_schema_change_restart": (streams.stream_schema_change_restart, loads.ORDERS_OF_BOTH_SCHEMA_VERSIONS_SQL),
     "key_and_value_chain": (loads.key_and_value_chain, loads.ORDERS_EU_KEY_THEN_VALUE_STEPS_SQL),
