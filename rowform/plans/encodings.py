@@ -464,3 +464,85 @@ SELECT topic, "partition", "offset",
             ELSE {_decimal_text_sql("value.credit_balance", 10)} END AS credit_balance
 FROM profile_changes
 """
+
+
+def _relaxed_date_sql(ms: str) -> str:
+    iso = _ISO.format(ms=ms)
+    return (f"CASE WHEN ({ms}) BETWEEN 0 AND 253402300799999 THEN '{{\"$date\": \"' || {iso} || '\"}}' "
+            f"ELSE '{{\"$date\": {{\"$numberLong\": \"' || ({ms})::VARCHAR || '\"}}}}' END")
+
+
+def _doc_sql(name: str, field: str, body: str) -> str:
+    return (f"CASE WHEN value IS NULL THEN NULL ELSE '{{\"{name}\": ' || "
+            f"CASE WHEN {field} IS NULL THEN 'null' ELSE {body} END || '}}' END AS {name}")
+
+
+ORDER_LOGICAL_TYPES_AS_RELAXED_DOCUMENTS_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_doc_sql("ship_date", "value.ship_date", _relaxed_date_sql("(value.ship_date - DATE '1970-01-01')::BIGINT * 86400000"))},
+       {_doc_sql("pickup_time_ms", "value.pickup_time_ms", _relaxed_date_sql("value.pickup_time_ms::BIGINT"))},
+       {_doc_sql("placed_at", "value.placed_at", _relaxed_date_sql(_MS.format(ts="value.placed_at")))},
+       {_doc_sql("total", "value.total", "'{\"$numberDecimal\": \"' || value.total::VARCHAR || '\"}'")},
+       {_doc_sql("signature", "value.signature", "'{\"$binary\": {\"base64\": \"' || base64(value.signature) || '\", \"subType\": \"00\"}}'")}
+FROM order_records
+"""
+
+_PREFERENCE_EXTENDED = (
+    "CASE WHEN e.value IS NULL THEN 'null' ELSE '{\"enabled\": ' || coalesce(e.value.enabled::VARCHAR, 'null')"
+    " || ', \"level\": ' || CASE WHEN e.value.level IS NULL THEN 'null'"
+    " ELSE '{\"$numberInt\": \"' || e.value.level::VARCHAR || '\"}' END || '}' END"
+)
+
+PREFERENCES_AS_EXTENDED_DOCUMENT_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_doc_sql("preferences", "value.preferences",
+                 "'{' || array_to_string(list_transform(map_entries(value.preferences), lambda e: "
+                 "to_json(e.key)::VARCHAR || ': ' || " + _PREFERENCE_EXTENDED + "), ', ') || '}'")}
+FROM profile_changes
+"""
+
+ORDER_EXCLUSIONS_KEEP_NESTED_TYPES_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or("coalesce(value.priority::VARCHAR, 'null')")} AS priority,
+       value.lines AS lines,
+       {_null_or(_json_text_sql("value.shipping"))} AS shipping,
+       value.attributes AS attributes,
+       value.tags AS tags
+FROM order_records
+"""
+
+ORDER_PRIORITY_ENCODED_TWICE_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or("'{\"priority\": ' || to_json('{\"priority\": ' || coalesce(value.priority::VARCHAR, 'null') || '}')::VARCHAR || '}'")} AS priority,
+       {_null_or("'{\"lines\": ' || " + _list_relaxed_sql("value.lines", _line_relaxed_sql) + " || '}'")} AS lines
+FROM order_records
+"""
+
+
+def _line_with_default_qty_sql(line: str) -> str:
+    return _line_plain_sql(line).replace(f"coalesce({line}.qty::VARCHAR, 'null')", f"coalesce({line}.qty, 1)::VARCHAR")
+
+
+ORDERS_WITH_REGISTERED_DEFAULTS_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or("coalesce(value.status, 'CREATED')")} AS status,
+       {_null_or("coalesce(value.currency, 'EUR')")} AS currency,
+       {_null_or("coalesce(value.is_gift, false)")} AS is_gift,
+       {_null_or("CASE WHEN value.lines IS NULL THEN 'null' ELSE '[' || array_to_string(list_transform(value.lines, lambda x: " + _line_with_default_qty_sql("x") + "), ',') || ']' END")} AS lines,
+       {_null_or("CASE WHEN value.shipping IS NULL THEN 'null' ELSE to_json({'recipient': value.shipping.recipient, 'street': value.shipping.street, 'city': value.shipping.city, 'postcode': value.shipping.postcode, 'country': coalesce(value.shipping.country, 'ZZ'), 'geo': value.shipping.geo})::VARCHAR END")} AS shipping
+FROM order_records
+"""
+
+ORDER_NESTED_FIELDS_AS_STORED_SQL = """
+SELECT topic, "partition", "offset", value.lines AS lines, value.shipping AS shipping,
+       value.attributes AS attributes, value.tags AS tags
+FROM order_records
+"""
+
+PROFILE_KEYS_AS_RELAXED_DOCUMENTS_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN key IS NULL THEN NULL ELSE '{"user_id": ' || coalesce(key.user_id::VARCHAR, 'null') || '}' END
+           AS key_user_id,
+       value IS NULL AS tombstone
+FROM profile_changes
+"""

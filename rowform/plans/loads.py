@@ -468,3 +468,24 @@ WHERE rn = 1 AND NOT tombstone
 
 
 PROFILES_AFTER_LAST_CHANGE_SQL = _profile_table_sql()
+
+
+ORDER_KEYS_AS_RELAXED_DOCUMENTS_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN key IS NULL THEN NULL ELSE '{"order_id": ' || coalesce(key.order_id::VARCHAR, 'null') || '}' END
+           AS key_order_id,
+       key.account_id AS key_account_id
+FROM order_records
+"""
+
+ORDERS_AS_CSV_ROWS_SQL = _orders_row_sql("order_records", _plain_documents()).replace(
+    "value.signature AS signature",
+    "CASE WHEN value IS NULL THEN NULL WHEN value.signature IS NULL THEN 'null' "
+    "ELSE '\"' || base64(value.signature) || '\"' END AS signature")
+
+BALANCES_BEYOND_34_DIGITS_SQL = """
+SELECT topic, "partition", "offset", key.user_id AS key_user_id, value.credit_balance AS credit_balance
+FROM profile_changes
+WHERE value.credit_balance IS NOT NULL
+  AND length(rtrim(ltrim(replace(abs(value.credit_balance)::VARCHAR, '.', ''), '0'), '0')) > 34
+"""

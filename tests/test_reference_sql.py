@@ -26,6 +26,16 @@ CASES = {
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
     "topic_value_to_table": (loads.topic_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "typed_logical": (encodings.typed_logical, encodings.ORDER_LOGICAL_TYPES_AS_RELAXED_DOCUMENTS_SQL),
+    "typed_map": (encodings.typed_map, encodings.PREFERENCES_AS_EXTENDED_DOCUMENT_SQL),
+    "exclude_fields": (encodings.exclude_fields, encodings.ORDER_EXCLUSIONS_KEEP_NESTED_TYPES_SQL),
+    "second_pass_flatten": (encodings.second_pass_flatten, encodings.ORDER_PRIORITY_ENCODED_TWICE_SQL),
+    "schema_defaults": (encodings.schema_defaults, encodings.ORDERS_WITH_REGISTERED_DEFAULTS_SQL),
+    "extended_json_roundtrip": (encodings.extended_json_roundtrip, encodings.ORDER_NESTED_FIELDS_AS_STORED_SQL),
+    "flatten_key": (encodings.profile_key_rows, encodings.PROFILE_KEYS_AS_RELAXED_DOCUMENTS_SQL),
+    "topic_key_to_table": (loads.topic_key_to_table, loads.ORDER_KEYS_AS_RELAXED_DOCUMENTS_SQL),
+    "csv_export": (loads.csv_export, loads.ORDERS_AS_CSV_ROWS_SQL),
+    "typed_dead_letter": (loads.typed_dead_letter, loads.BALANCES_BEYOND_34_DIGITS_SQL),
     "plain_decimal": (encodings.plain_decimal, encodings.BALANCE_AS_PLAIN_DECIMAL_SQL),
     "profile_upsert_load": (loads.profile_upsert_load, loads.PROFILES_AFTER_LAST_CHANGE_SQL),
     "stream_profile_upsert": (streams.stream_profile_upsert, loads.PROFILES_AFTER_LAST_CHANGE_SQL),
