@@ -546,3 +546,186 @@ SELECT topic, "partition", "offset", "timestamp",
        value IS NULL AS tombstone
 FROM profile_changes
 """
+
+
+def _java_number_sql(v: str, float32: bool = False) -> str:
+    """SQL for a double's (or a float's) text as the JVM prints it.
+
+    DuckDB prints the same shortest digits; they are re-laid out: plain
+    notation for 1e-3 <= |v| < 1e7, else one digit, a point, the rest and
+    ``E`` with the exponent. NaN and infinities are spelled out.
+    """
+    text = f"abs({v})::{'FLOAT' if float32 else 'DOUBLE'}::VARCHAR"
+    parsed = (
+        "CASE WHEN contains(t, 'e') THEN {'d': rtrim(replace(split_part(t, 'e', 1), '.', ''), '0'), "
+        "'e': split_part(t, 'e', 2)::INT} "
+        "WHEN split_part(t, '.', 1) <> '0' THEN {'d': rtrim(split_part(t, '.', 1) || split_part(t, '.', 2), '0'), "
+        "'e': length(split_part(t, '.', 1)) - 1} "
+        "ELSE {'d': rtrim(ltrim(split_part(t, '.', 2), '0'), '0'), "
+        "'e': -(length(split_part(t, '.', 2)) - length(ltrim(split_part(t, '.', 2), '0')) + 1)} END"
+    )
+    rendered = (
+        "CASE WHEN p.e BETWEEN 0 AND 6 THEN rpad(substr(p.d, 1, p.e + 1), (p.e + 1)::INTEGER, '0') || '.' || "
+        "coalesce(nullif(substr(p.d, p.e + 2), ''), '0') "
+        "WHEN p.e BETWEEN -3 AND -1 THEN '0.' || repeat('0', (-p.e - 1)::INTEGER) || p.d "
+        "ELSE substr(p.d, 1, 1) || '.' || coalesce(nullif(substr(p.d, 2), ''), '0') || 'E' || p.e::VARCHAR END"
+    )
+    body = f"list_transform([list_transform([{text}], lambda t: {parsed})[1]], lambda p: {rendered})[1]"
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN isnan({v}) THEN 'NaN' "
+            f"WHEN isinf({v}) THEN CASE WHEN {v} > 0 THEN 'Infinity' ELSE '-Infinity' END "
+            f"WHEN {v} = 0 THEN CASE WHEN {v}::VARCHAR LIKE '-%' THEN '-0.0' ELSE '0.0' END "
+            f"ELSE CASE WHEN {v} < 0 THEN '-' ELSE '' END || {body} END")
+
+
+def _plain_number_sql(v: str, float32: bool = False) -> str:
+    j = _java_number_sql(v, float32)
+    return f"CASE WHEN {v} IS NULL THEN 'null' WHEN isnan({v}) OR isinf({v}) THEN '\"' || {j} || '\"' ELSE {j} END"
+
+
+ORDER_SCALARS_AS_PLAIN_JSON_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or("coalesce(value.order_id::VARCHAR, 'null')")} AS order_id,
+       {_null_or("coalesce(value.priority::VARCHAR, 'null')")} AS priority,
+       {_null_or("coalesce(value.line_count::VARCHAR, 'null')")} AS line_count,
+       {_null_or(_plain_number_sql("value.weight_kg", True))} AS weight_kg,
+       {_null_or(_plain_number_sql("value.discount_rate"))} AS discount_rate,
+       {_null_or("coalesce(value.is_gift::VARCHAR, 'null')")} AS is_gift,
+       {_null_or(_json_text_sql("value.status"))} AS status,
+       {_null_or(_json_text_sql("value.note"))} AS note
+FROM order_records
+"""
+
+
+def _line_extended_sql(line: str) -> str:
+    return _line_relaxed_sql(line).replace(
+        f"coalesce({line}.qty::VARCHAR, 'null')",
+        f"CASE WHEN {line}.qty IS NULL THEN 'null' ELSE '{{\"$numberInt\": \"' || {line}.qty::VARCHAR || '\"}}' END")
+
+
+def _tagged_sql(tag: str, v: str) -> str:
+    return f"'{{\"{tag}\": \"' || {v} || '\"}}'"
+
+
+ORDER_FIELDS_IN_EXTENDED_MODE_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_doc_sql("priority", "value.priority", _tagged_sql("$numberInt", "value.priority::VARCHAR"))},
+       {_doc_sql("order_id", "value.order_id", _tagged_sql("$numberLong", "value.order_id::VARCHAR"))},
+       {_doc_sql("discount_rate", "value.discount_rate", _tagged_sql("$numberDouble", _java_number_sql("value.discount_rate")))},
+       {_doc_sql("placed_at", "value.placed_at", "'{\"$date\": ' || " + _tagged_sql("$numberLong", "(" + _MS.format(ts="value.placed_at") + ")::VARCHAR") + " || '}'")},
+       {_doc_sql("lines", "value.lines", "'[' || array_to_string(list_transform(value.lines, lambda x: " + _line_extended_sql("x") + "), ', ') || ']'")}
+FROM order_records
+"""
+
+
+def _relaxed_double_sql(v: str) -> str:
+    j = _java_number_sql(v)
+    return (f"CASE WHEN {v} IS NULL THEN 'null' WHEN isnan({v}) OR isinf({v}) "
+            f"THEN '{{\"$numberDouble\": \"' || {j} || '\"}}' ELSE {j} END")
+
+
+def _shell_double_sql(v: str) -> str:
+    return f"coalesce({_java_number_sql(v)}, 'null')"
+
+
+def _location_sql(number) -> str:
+    loc = "value.location"
+    return (f"'{{\"lat\": ' || {number(loc + '.lat')} || ', \"lon\": ' || {number(loc + '.lon')}"
+            f" || ', \"alt_m\": ' || {number(loc + '.alt_m::DOUBLE')} || '}}'")
+
+
+_SHELL_MS = _MS.format(ts="value.reading_time")
+_SHELL_ISO = _ISO.format(ms=_SHELL_MS).replace(
+    "CASE WHEN ((({ms}) % 1000) + 1000) % 1000 <> 0".format(ms=_SHELL_MS), "CASE WHEN true")
+
+TELEMETRY_FIELDS_IN_SHELL_MODE_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_doc_sql("seq", "value.seq", "CASE WHEN value.seq BETWEEN -2147483648 AND 2147483647 THEN 'NumberLong(' || value.seq::VARCHAR || ')' ELSE 'NumberLong(\"' || value.seq::VARCHAR || '\")' END")},
+       {_doc_sql("temperature_c", "value.temperature_c", _shell_double_sql("value.temperature_c::DOUBLE"))},
+       {_doc_sql("reading_time", "value.reading_time", "CASE WHEN " + _SHELL_MS + " BETWEEN -59014396800000 AND 253399536000000 THEN 'ISODate(\"' || " + _SHELL_ISO + " || '\")' ELSE 'new Date(' || (" + _SHELL_MS + ")::VARCHAR || ')' END")},
+       {_doc_sql("firmware_blob", "value.firmware_blob", "'new BinData(0, \"' || base64(value.firmware_blob) || '\")'")},
+       {_doc_sql("location", "value.location", _location_sql(_shell_double_sql))}
+FROM device_readings
+"""
+
+
+def _map_sql(m: str, key_text, value_text, sep: str, colon: str, var: str = "e") -> str:
+    member = f"to_json({key_text(var + '.key')})::VARCHAR || '{colon}' || " + value_text(var + ".value")
+    return (f"CASE WHEN {m} IS NULL THEN 'null' ELSE '{{' || "
+            f"array_to_string(list_transform(map_entries({m}), lambda {var}: {member}), '{sep}') || '}}' END")
+
+
+def _array_sql(a: str, element, sep: str) -> str:
+    return (f"CASE WHEN {a} IS NULL THEN 'null' ELSE '[' || "
+            f"array_to_string(list_transform({a}, lambda x: {element('x')}), '{sep}') || ']' END")
+
+
+def _telemetry_texts(dialect: str) -> dict[str, str]:
+    """Text of each nested telemetry value field in the plain or relaxed dialect."""
+    if dialect == "plain":
+        sep, colon = ",", ":"
+        dbl = _plain_number_sql
+
+        def flt(x: str) -> str:
+            return _plain_number_sql(x, True)
+
+        def loc(_n) -> str:
+            return _json_text_sql("value.location")
+    else:
+        sep, colon = ", ", ": "
+        dbl = _relaxed_double_sql
+
+        def flt(x: str) -> str:
+            return _relaxed_double_sql(x + "::DOUBLE")
+
+        def loc(n) -> str:
+            return "CASE WHEN value.location IS NULL THEN 'null' ELSE " + _location_sql(n) + " END"
+    return {
+        "metrics": _map_sql("value.metrics", lambda k: k, dbl, sep, colon),
+        "samples": _array_sql("value.samples", flt, sep),
+        "channel_counts": _map_sql("value.channel_counts", lambda k: f"{k}::VARCHAR",
+                                   lambda v: f"coalesce({v}::VARCHAR, 'null')", sep, colon),
+        "daily_uptime": _map_sql("value.daily_uptime", lambda k: f"strftime({k}, '%Y-%m-%d')",
+                                 lambda v: f"coalesce({v}::VARCHAR, 'null')", sep, colon),
+        "calibration": _map_sql("value.calibration", lambda k: k,
+                                lambda inner: _map_sql(inner, lambda k: k, dbl, sep, colon, var="e2"),
+                                sep, colon),
+        "location": loc(dbl),
+        "status_flags": _array_sql("value.status_flags", lambda x: f"coalesce({x}::VARCHAR, 'null')", sep),
+    }
+
+
+_TELEMETRY_FIELDS = ["device_id", "seq", "reading_time", "reading_day", "local_time_ms", "temperature_c",
+                     "humidity_pct", "battery_mv", "rssi_dbm", "metrics", "samples", "channel_counts",
+                     "daily_uptime", "calibration", "firmware_blob", "location", "status_flags"]
+
+
+def _telemetry_rows_sql(dialect: str, encoded: dict[str, str], with_key: bool) -> str:
+    cols = ["topic", '"partition"', '"offset"']
+    if with_key:
+        cols += ['"timestamp"', "key.device_id AS key_device_id", "key.site AS key_site"]
+    for f in _TELEMETRY_FIELDS:
+        if f in encoded:
+            body = encoded[f]
+            if dialect != "plain":
+                body = f"'{{\"{f}\": ' || {body} || '}}'"
+            cols.append(f"CASE WHEN value IS NULL THEN NULL ELSE {body} END AS {f}")
+        else:
+            cols.append(f"value.{f} AS {f}")
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM device_readings"
+
+
+_RELAXED_TELEMETRY = _telemetry_texts("relaxed")
+_PLAIN_TELEMETRY = _telemetry_texts("plain")
+
+TELEMETRY_VALUES_AS_RELAXED_ROWS_SQL = _telemetry_rows_sql("relaxed", _RELAXED_TELEMETRY, with_key=True)
+
+TELEMETRY_NESTED_AS_RELAXED_OTHERS_AS_STORED_SQL = _telemetry_rows_sql(
+    "relaxed", {k: v for k, v in _RELAXED_TELEMETRY.items() if k not in ("channel_counts", "daily_uptime")},
+    with_key=False)
+
+TELEMETRY_TABLE_PLAIN_ROWS_SQL = _telemetry_rows_sql(
+    "plain",
+    {**{k: v for k, v in _PLAIN_TELEMETRY.items() if k != "location"},
+     "temperature_c": _plain_number_sql("value.temperature_c", True),
+     "firmware_blob": "CASE WHEN value.firmware_blob IS NULL THEN 'null' ELSE '\"' || base64(value.firmware_blob) || '\"' END"},
+    with_key=True)

@@ -26,6 +26,13 @@ CASES = {
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
     "topic_value_to_table": (loads.topic_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "flatten_value": (encodings.telemetry_value_rows, encodings.TELEMETRY_VALUES_AS_RELAXED_ROWS_SQL),
+    "stream_flatten": (streams.stream_telemetry_rows, encodings.TELEMETRY_VALUES_AS_RELAXED_ROWS_SQL),
+    "scalar_passthrough": (encodings.scalar_passthrough, encodings.TELEMETRY_NESTED_AS_RELAXED_OTHERS_AS_STORED_SQL),
+    "telemetry_to_table": (loads.telemetry_to_table, encodings.TELEMETRY_TABLE_PLAIN_ROWS_SQL),
+    "plain_scalars": (encodings.plain_scalars, encodings.ORDER_SCALARS_AS_PLAIN_JSON_SQL),
+    "typed_extended": (encodings.typed_extended, encodings.ORDER_FIELDS_IN_EXTENDED_MODE_SQL),
+    "typed_shell": (encodings.typed_shell, encodings.TELEMETRY_FIELDS_IN_SHELL_MODE_SQL),
     "typed_logical": (encodings.typed_logical, encodings.ORDER_LOGICAL_TYPES_AS_RELAXED_DOCUMENTS_SQL),
     "typed_map": (encodings.typed_map, encodings.PREFERENCES_AS_EXTENDED_DOCUMENT_SQL),
     "exclude_fields": (encodings.exclude_fields, encodings.ORDER_EXCLUSIONS_KEEP_NESTED_TYPES_SQL),
