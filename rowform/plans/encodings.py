@@ -729,3 +729,65 @@ TELEMETRY_TABLE_PLAIN_ROWS_SQL = _telemetry_rows_sql(
      "temperature_c": _plain_number_sql("value.temperature_c", True),
      "firmware_blob": "CASE WHEN value.firmware_blob IS NULL THEN 'null' ELSE '\"' || base64(value.firmware_blob) || '\"' END"},
     with_key=True)
+
+
+def _time_text_sql(ms: str) -> str:
+    m = f"(((({ms})::BIGINT % 86400000) + 86400000) % 86400000)"
+    return (f"lpad(({m} // 3600000)::VARCHAR, 2, '0') || ':' || lpad((({m} // 60000) % 60)::VARCHAR, 2, '0')"
+            f" || CASE WHEN {m} % 60000 <> 0 THEN ':' || lpad((({m} // 1000) % 60)::VARCHAR, 2, '0') ELSE '' END"
+            f" || CASE WHEN {m} % 1000 <> 0 THEN '.' || lpad(({m} % 1000)::VARCHAR, 3, '0') ELSE '' END")
+
+
+def _quoted_or_null(v: str, text: str) -> str:
+    return f"CASE WHEN {v} IS NULL THEN 'null' ELSE '\"' || {text} || '\"' END"
+
+
+def _order_value_plain_sql() -> str:
+    v = "value"
+    members = {
+        "order_id": f"coalesce({v}.order_id::VARCHAR, 'null')",
+        "account_id": _json_text_sql(f"{v}.account_id"),
+        "status": _json_text_sql(f"{v}.status"),
+        "currency": _json_text_sql(f"{v}.currency"),
+        "total": f"coalesce({v}.total::VARCHAR, 'null')",
+        "placed_at": _quoted_or_null(f"{v}.placed_at", _iso_sql(f"{v}.placed_at")),
+        "ship_date": _quoted_or_null(f"{v}.ship_date", f"strftime({v}.ship_date, '%Y-%m-%d')"),
+        "pickup_time_ms": _quoted_or_null(f"{v}.pickup_time_ms", _time_text_sql(f"{v}.pickup_time_ms")),
+        "is_gift": f"coalesce({v}.is_gift::VARCHAR, 'null')",
+        "priority": f"coalesce({v}.priority::VARCHAR, 'null')",
+        "line_count": f"coalesce({v}.line_count::VARCHAR, 'null')",
+        "weight_kg": _plain_number_sql(f"{v}.weight_kg", True),
+        "discount_rate": _plain_number_sql(f"{v}.discount_rate"),
+        "note": _json_text_sql(f"{v}.note"),
+        "lines": _array_sql(f"{v}.lines", _line_plain_sql, ","),
+        "shipping": _json_text_sql(f"{v}.shipping"),
+        "attributes": _json_text_sql(f"{v}.attributes"),
+        "tags": _json_text_sql(f"{v}.tags"),
+        "signature": _quoted_or_null(f"{v}.signature", f"base64({v}.signature)"),
+    }
+    body = " || ',' || ".join(f"'\"{k}\":' || {t}" for k, t in members.items())
+    return f"CASE WHEN value IS NULL THEN 'null' ELSE '{{' || {body} || '}}' END"
+
+
+def _header_plain_sql(h: str) -> str:
+    return (f"CASE WHEN {h} IS NULL THEN 'null' ELSE '{{\"key\":' || {_json_text_sql(h + '.key')} || ',\"value\":' || "
+            f"{_quoted_or_null(h + '.value', 'base64(' + h + '.value)')} || '}}' END")
+
+
+ORDER_TABLE_AS_PLAIN_JSON_COLUMNS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN key IS NULL THEN 'null' ELSE '{{"order_id":' || coalesce(key.order_id::VARCHAR, 'null')
+            || ',"account_id":' || {_json_text_sql("key.account_id")} || '}}' END AS key,
+       {_order_value_plain_sql()} AS value,
+       {_array_sql("headers", _header_plain_sql, ",")} AS headers
+FROM order_records
+"""
+
+TELEMETRY_NON_FINITE_FLOATS_AS_PLAIN_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_null_or(_plain_number_sql("value.temperature_c", True))} AS temperature_c,
+       {_null_or(_plain_number_sql("value.humidity_pct"))} AS humidity_pct,
+       {_null_or(_PLAIN_TELEMETRY["metrics"])} AS metrics,
+       {_null_or(_PLAIN_TELEMETRY["samples"])} AS samples
+FROM device_readings
+"""
