@@ -669,7 +669,10 @@ def _telemetry_texts(dialect: str) -> dict[str, str]:
             return _plain_number_sql(x, True)
 
         def loc(_n) -> str:
-            return _json_text_sql("value.location")
+            parts = (f"'{{\"lat\":' || {_plain_number_sql('value.location.lat')} || ',\"lon\":' || "
+                     f"{_plain_number_sql('value.location.lon')} || ',\"alt_m\":' || "
+                     f"{_plain_number_sql('value.location.alt_m', True)} || '}}'")
+            return f"CASE WHEN value.location IS NULL THEN 'null' ELSE {parts} END"
     else:
         sep, colon = ", ", ": "
         dbl = _relaxed_double_sql

@@ -189,3 +189,52 @@ FROM (
 )
 WHERE rn = 1 AND NOT tombstone
 """
+
+
+def _text_widths_sql() -> str:
+    from rowform.plans import encodings as e
+    from rowform.plans import loads
+
+    def wrap(name: str, body: str) -> str:
+        return f"'{{\"{name}\": ' || {body} || '}}'"
+
+    texts = {
+        "order_records": {
+            "plain": loads._plain_documents(),
+            "relaxed": loads._relaxed_documents(),
+        },
+        "profile_changes": {
+            "plain": {f: e._json_text_sql(f"value.{f}") for f in ("preferences", "addresses", "phone_numbers")},
+            "relaxed": {
+                "preferences": wrap("preferences", e._map_sql(
+                    "value.preferences", lambda k: k,
+                    lambda v: (f"CASE WHEN {v} IS NULL THEN 'null' ELSE '{{\"enabled\": ' || coalesce({v}.enabled::VARCHAR, 'null')"
+                               f" || ', \"level\": ' || coalesce({v}.level::VARCHAR, 'null') || '}}' END"), ", ", ": ")),
+                "addresses": wrap("addresses", e._array_sql("value.addresses", _address_relaxed_sql, ", ")),
+                "phone_numbers": wrap("phone_numbers", e._array_sql("value.phone_numbers", e._json_text_sql, ", ")),
+            },
+        },
+        "device_readings": {
+            "plain": e._PLAIN_TELEMETRY,
+            "relaxed": {k: wrap(k, v) for k, v in e._RELAXED_TELEMETRY.items()},
+        },
+    }
+    parts = []
+    for table, by_dialect in texts.items():
+        for dialect, columns in by_dialect.items():
+            for column, text in columns.items():
+                parts.append(f"SELECT '{table}' AS source_table, '{column}' AS \"column\", '{dialect}' AS dialect, "
+                             f"{text} AS text FROM {table} WHERE value IS NOT NULL")
+    union = "\nUNION ALL\n".join(parts)
+    return (f"SELECT source_table, \"column\", dialect, max(length(text)) AS max_chars, "
+            f"max(strlen(text)) AS max_bytes, count(*) AS texts\nFROM (\n{union}\n)\n"
+            f"GROUP BY source_table, \"column\", dialect")
+
+
+def _address_relaxed_sql(a: str) -> str:
+    from rowform.plans import encodings as e
+    members = " || ', ' || ".join(f"'\"{f}\": ' || {e._json_text_sql(a + '.' + f)}" for f in ("kind", "line1", "city", "country"))
+    return f"CASE WHEN {a} IS NULL THEN 'null' ELSE '{{' || {members} || '}}' END"
+
+
+LONGEST_TEXT_PER_FLATTENED_COLUMN_SQL = _text_widths_sql()

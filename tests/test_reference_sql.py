@@ -26,6 +26,7 @@ CASES = {
     "typed_out_of_range_dates": (encodings.typed_out_of_range_dates, encodings.READING_TIME_AS_RELAXED_DATE_SQL),
     "plain_struct": (encodings.plain_struct, encodings.SHIPPING_AS_PLAIN_JSON_SQL),
     "topic_value_to_table": (loads.topic_value_to_table, loads.ORDERS_AS_FLAT_RELAXED_ROWS_SQL),
+    "text_column_width_max": (topic_views.text_column_width_max, topic_views.LONGEST_TEXT_PER_FLATTENED_COLUMN_SQL),
     "flatten_table": (encodings.flatten_table, encodings.ORDER_TABLE_AS_PLAIN_JSON_COLUMNS_SQL),
     "plain_nonfinite_floats": (encodings.plain_nonfinite_floats, encodings.TELEMETRY_NON_FINITE_FLOATS_AS_PLAIN_SQL),
     "flatten_value": (encodings.telemetry_value_rows, encodings.TELEMETRY_VALUES_AS_RELAXED_ROWS_SQL),
