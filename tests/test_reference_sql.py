@@ -95,3 +95,19 @@ def test_job_equals_reference_sql(spark, tables_root, name, scale):
     expected = duck(folder).execute(sql)
     assert [d[0] for d in expected.description] == got.columns
     assert bag(got.collect()) == bag(expected.fetchall())
+
+
+ZONE_SENSITIVE = ["plain_timestamp", "plain_time", "typed_logical", "typed_out_of_range_dates", "typed_shell",
+                  "flatten_table", "daily_partitioned_export", "time_range_backfill", "profile_state_as_of"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_time_jobs_ignore_the_session_time_zone(spark, tables_root, name):
+    folder = os.path.join(tables_root, "sf0.01")
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = job(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert bag(got) == bag(duck(folder).execute(sql).fetchall())
