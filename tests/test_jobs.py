@@ -248,3 +248,85 @@ def test_schema_defaults_fill_nulls(spark, folder):
         shipping = json.loads(r.shipping)
         if value.shipping is not None:
             assert shipping["country"] == (value.shipping.country if value.shipping.country is not None else "ZZ")
+
+
+def test_output_schema_by_config_matches_a_python_walk(spark, sf0001):
+    from pyspark.sql import types as T
+
+    configs = read_table(spark, sf0001, "transform_configs").collect()
+    tables_by_prefix = {"shop.orders": "order_records", "crm.profiles": "profile_changes",
+                        "iot.telemetry": "device_readings", "legacy": "raw_messages"}
+
+    def table_of(topic):
+        for prefix, name in tables_by_prefix.items():
+            if topic == prefix or topic.startswith(prefix + "."):
+                return name
+        return None
+
+    def names(text):
+        out = []
+        for item in (text or "").split(","):
+            if item and item not in out:
+                out.append(item)
+        return out
+
+    def valid(c):
+        return c.side in ("key", "value") and (c.json_writer or "bson").lower() in ("bson", "mjson")
+
+    runs = {}
+    for c in configs:
+        runs[c.connector] = runs.get(c.connector, True) and valid(c)
+    expected = set()
+    by_connector = {}
+    for c in sorted(configs, key=lambda c: c.chain_position):
+        by_connector.setdefault(c.connector, []).append(c)
+    for connector, chain in by_connector.items():
+        if not runs[connector]:
+            continue
+        state = {}
+        for c in chain:
+            payload = read_table(spark, sf0001, table_of(c.topic)).schema[c.side].dataType
+            if not isinstance(payload, T.StructType):
+                continue
+            fields = state.setdefault(c.side, [(f.name, f.dataType.simpleString(),
+                                                isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)))
+                                               for f in payload.fields])
+            inc, exc = names(c.include_field_names), names(c.exclude_field_names)
+            new = []
+            for pos, (name, dtype, nested) in enumerate(fields, start=1):
+                encoded = (nested or name in inc) and name not in exc
+                out_type = "string" if encoded else dtype
+                expected.add((c.config_id, pos, name, out_type, encoded))
+                new.append((name, out_type, nested and not encoded))
+            state[c.side] = new
+    got = {tuple(r) for r in settings_reports.output_schema_by_config(spark, sf0001).collect()}
+    assert got == expected
+
+
+def test_field_list_check_matches_a_python_walk(spark, sf0001):
+    from pyspark.sql import types as T
+
+    configs = read_table(spark, sf0001, "transform_configs").collect()
+    tables_by_prefix = {"shop.orders": "order_records", "crm.profiles": "profile_changes",
+                        "iot.telemetry": "device_readings", "legacy": "raw_messages"}
+    expected = set()
+    for c in configs:
+        name = next(t for p, t in tables_by_prefix.items() if c.topic == p or c.topic.startswith(p + "."))
+        payload = read_table(spark, sf0001, name).schema[c.side.lower()].dataType if c.side.lower() in ("key", "value") else None
+        fields = ({f.name: isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) for f in payload.fields}
+                  if isinstance(payload, T.StructType) else {})
+        inc = [x for x in (c.include_field_names or "").split(",") if x]
+        exc = [x for x in (c.exclude_field_names or "").split(",") if x]
+        for which, items in (("include", inc), ("exclude", exc)):
+            for item in set(items):
+                if item not in fields:
+                    problem = "unknown"
+                elif item in inc and item in exc:
+                    problem = "in_both"
+                elif (which == "include" and fields[item]) or (which == "exclude" and not fields[item]):
+                    problem = "no_effect"
+                else:
+                    continue
+                expected.add((c.config_id, which, item, problem))
+    got = {tuple(r) for r in settings_reports.field_list_check(spark, sf0001).collect()}
+    assert got == expected
