@@ -330,3 +330,12 @@ def test_field_list_check_matches_a_python_walk(spark, sf0001):
                 expected.add((c.config_id, which, item, problem))
     got = {tuple(r) for r in settings_reports.field_list_check(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_width_quantiles_are_ordered_and_end_at_the_maximum(spark, sf0001):
+    quantiles = {(r.source_table, r.column, r.dialect): r for r in topic_views.text_column_width_quantiles(spark, sf0001).collect()}
+    maxima = {(r.source_table, r.column, r.dialect): r for r in topic_views.text_column_width_max(spark, sf0001).collect()}
+    assert set(quantiles) == set(maxima)
+    for key, q in quantiles.items():
+        assert q.p50 <= q.p90 <= q.p99 <= q.p999 <= q.max_chars == maxima[key].max_chars
+        assert q.texts == maxima[key].texts
