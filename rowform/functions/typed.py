@@ -244,7 +244,19 @@ def _joined(items: Column, element_type: T.DataType, opening: str, closing: str)
     return body
 
 
+def _bare_elements(element: T.DataType, mode: str, hints: Hints, path: str) -> bool:
+    """Whether array elements print as their plain text cast, so no per-element lambda is needed."""
+    if is_time_millis(element, hints.get(path)):
+        return False
+    if isinstance(element, (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType)):
+        return mode != "extended" or isinstance(element, T.BooleanType)
+    return isinstance(element, T.LongType) and mode == "relaxed"
+
+
 def _array_text(c: Column, dtype: T.ArrayType, mode: str, hints: Hints, path: str) -> Column:
+    if _bare_elements(dtype.elementType, mode, hints, path):
+        body = F.concat(_lit("["), F.array_join(c.cast("array<string>"), ", ", "null"), _lit("]"))
+        return F.when(c.isNull(), _null_text()).otherwise(body)
     items = F.transform(c, lambda x: typed_value(x, dtype.elementType, mode, hints, path))
     return F.when(c.isNull(), _null_text()).otherwise(_joined(items, dtype.elementType, "[", "]"))
 

@@ -144,6 +144,21 @@ def test_plain_and_relaxed_text_parse_back_to_the_input(spark, case):
         assert list(doc) == ["v"] and same_relaxed(value, doc["v"], dtype), (dtype, value, row["relaxed"])
 
 
+def floored(value, dtype):
+    """The input as extended text holds it: timestamps floored to the millisecond."""
+    if value is None:
+        return None
+    if isinstance(dtype, T.TimestampType):
+        return value.replace(microsecond=value.microsecond - value.microsecond % 1000)
+    if isinstance(dtype, T.ArrayType):
+        return [floored(v, dtype.elementType) for v in value]
+    if isinstance(dtype, T.MapType):
+        return {k: floored(v, dtype.valueType) for k, v in value.items()}
+    if isinstance(dtype, T.StructType):
+        return tuple(floored(v, f.dataType) for v, f in zip(value, dtype.fields))
+    return value
+
+
 @PROPERTY_SETTINGS
 @given(typed_rows())
 def test_extended_text_decodes_to_the_input(spark, case):
@@ -152,6 +167,8 @@ def test_extended_text_decodes_to_the_input(spark, case):
         return
     df, field = frame(spark, dtype, rows)
     text = json_column(F.col("v"), field, "extended")
-    back = df.select("id", "v", from_extended_json(text, dtype, "v").alias("back")).orderBy("id").collect()
+    expected = spark.createDataFrame([(i, floored(r, dtype)) for i, r in enumerate(rows)],
+                                     T.StructType([T.StructField("id", T.IntegerType()), T.StructField("v", dtype)]))
+    back = df.select("id", from_extended_json(text, dtype, "v").alias("back")).join(expected, "id").orderBy("id").collect()
     for row in back:
         assert row["back"] == row["v"], (dtype, row["v"], row["back"])

@@ -109,3 +109,11 @@ def test_exponent_doubles_in_relaxed_and_extended(spark):
     assert [json.loads(t)["f"] for t in out] == [1e7, 1e-4]
     ext = typed(spark, T.DoubleType(), [1e7], "extended")
     assert float(json.loads(ext[0])["f"]["$numberDouble"]) == 1e7
+
+
+def test_scalar_arrays(spark):
+    assert typed(spark, T.ArrayType(T.BooleanType()), [[True, None, False]], name="a") == ['{"a": [true, null, false]}']
+    assert typed(spark, T.ArrayType(T.IntegerType()), [[1, None]], "shell", name="a") == ['{"a": [1, null]}']
+    assert typed(spark, T.ArrayType(T.IntegerType()), [[1]], "extended", name="a") == ['{"a": [{"$numberInt": "1"}]}']
+    assert typed(spark, T.ArrayType(T.LongType()), [[3_000_000_000]], name="a") == ['{"a": [3000000000]}']
+    assert typed(spark, T.ArrayType(T.LongType()), [[1]], "shell", name="a") == ['{"a": [NumberLong(1)]}']
