@@ -167,3 +167,16 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", proper
     """
     require_flat(df, allow=[f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)])
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str] | None = None):
+    """A ``foreachBatch`` function that appends each micro-batch to a JDBC table.
+
+    Appends are at-least-once: a replayed batch is written again unless the
+    table's key rejects the copies.
+    """
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        write_jdbc(batch, url, table, "append", properties)
+
+    return write
