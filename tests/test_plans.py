@@ -54,3 +54,17 @@ def test_aggregations_combine_before_the_shuffle(spark, sf0001, job):
 def test_null_tests_read_one_member_of_the_payload(spark, sf0001):
     plan = physical(topic_views.transform_counts_by_topic(spark, sf0001))
     assert "value:struct<order_id:bigint>" in plan and "key:struct<order_id:bigint>" in plan
+
+
+def test_order_items_shuffle_each_side_once(spark, sf0001):
+    from rowform.plans import loads
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(loads.order_items_json_export(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_collect_list" in plan
