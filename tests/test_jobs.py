@@ -339,3 +339,23 @@ def test_width_quantiles_are_ordered_and_end_at_the_maximum(spark, sf0001):
     for key, q in quantiles.items():
         assert q.p50 <= q.p90 <= q.p99 <= q.p999 <= q.max_chars == maxima[key].max_chars
         assert q.texts == maxima[key].texts
+
+
+def test_upsert_deletes_revives_and_ignores_older_replays(spark):
+    path = scratch(spark, "upsert-rules")
+    schema = "user_id long, email string, _offset long, _tombstone boolean"
+
+    def apply(rows):
+        tables.upsert(spark, path, spark.createDataFrame(rows, schema), ["user_id"], ["_offset"], deleted="_tombstone")
+
+    def live():
+        return sorted((r.user_id, r.email) for r in tables.read_current(spark, path).drop("_offset").collect())
+
+    apply([(1, "a@x", 1, False), (2, "b@x", 2, False), (1, "a2@x", 3, False)])
+    assert live() == [(1, "a2@x"), (2, "b@x")]
+    apply([(1, None, 4, True)])
+    assert live() == [(2, "b@x")]
+    apply([(1, "a2@x", 3, False), (2, "b0@x", 0, False)])
+    assert live() == [(2, "b@x")]
+    apply([(1, "a3@x", 5, False)])
+    assert live() == [(1, "a3@x"), (2, "b@x")]
