@@ -359,3 +359,20 @@ def test_upsert_deletes_revives_and_ignores_older_replays(spark):
     assert live() == [(2, "b@x")]
     apply([(1, "a3@x", 5, False)])
     assert live() == [(1, "a3@x"), (2, "b@x")]
+
+
+def test_batch_appends_are_idempotent_per_batch_id(spark):
+    path = scratch(spark, "batches")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, s string")
+    second = spark.createDataFrame([(3, "c")], "id int, s string")
+    tables.append_batch(first, path, 0)
+    tables.append_batch(second, path, 1)
+    tables.append_batch(second, path, 1)
+    assert sorted(tuple(r) for r in tables.read_batches(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_insert_new_keeps_the_first_row_per_key(spark):
+    path = scratch(spark, "insert-new")
+    tables.insert_new(spark, path, spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, s string"), ["k"])
+    tables.insert_new(spark, path, spark.createDataFrame([(2, "b"), (3, "c")], "k int, s string"), ["k"])
+    assert sorted(tuple(r) for r in tables.read_keyed(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
