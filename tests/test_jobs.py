@@ -376,3 +376,25 @@ def test_insert_new_keeps_the_first_row_per_key(spark):
     tables.insert_new(spark, path, spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, s string"), ["k"])
     tables.insert_new(spark, path, spark.createDataFrame([(2, "b"), (3, "c")], "k int, s string"), ["k"])
     assert sorted(tuple(r) for r in tables.read_keyed(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_relational_tables_reject_nested_columns(spark):
+    ok = spark.createDataFrame([(1, ["a"])], "id int, tags array<string>")
+    assert tables.require_flat(ok) is ok
+    for ddl in ("id int, s struct<a: int>", "id int, m map<string, int>", "id int, l array<struct<a: int>>"):
+        with pytest.raises(TypeError):
+            tables.require_flat(spark.createDataFrame([], ddl))
+
+
+def test_null_tests_read_one_fixed_width_member():
+    from pyspark.sql import types as T
+
+    from rowform.sources.records import narrowed
+
+    schema = T.StructType([
+        T.StructField("key", T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])),
+        T.StructField("value", T.StructType([T.StructField("tags", T.ArrayType(T.StringType()))])),
+    ])
+    cut = narrowed(schema, ("key", "value"))
+    assert cut["key"].dataType.fieldNames() == ["n"]
+    assert cut["value"].dataType == schema["value"].dataType
