@@ -103,14 +103,14 @@ def assess_documents(
     spread = template.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     found = (
         held.alias("d")
-        .join(spread.alias("t"), (F.col("d.hash") == F.col("t.hash")) & (F.col("d.salt") == F.col("t.salt")) & F.col("d.host").eqNullSafe(F.col("t.host")))
+        .join(spread.hint("merge").alias("t"), (F.col("d.hash") == F.col("t.hash")) & (F.col("d.salt") == F.col("t.salt")) & F.col("d.host").eqNullSafe(F.col("t.host")))
         .groupBy("key").agg(F.collect_set(F.struct("at", "d.hash", "chars")).alias("found"))
         .select("key", F.array_distinct("found.hash").alias("template_lines"), _sum(F.col("found.chars")).alias("removed"))
     )
     n_words = F.col("n_words")
     most_removed = (1 - least_left) * _sum(F.col("lines.chars"))
     return (
-        measured.join(found, "key", "left")
+        measured.join(found.hint("merge"), "key", "left")
         .withColumn("base_failed", (n_words < 50) | (100 * F.col("n_repeat_words") > 50 * n_words))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("removed", F.lit(0)) <= most_removed))
         .select("key", F.col("key.id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -121,7 +121,7 @@ def assess_documents(
 def clean_documents(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
     """The documents kept, with their columns, without template lines. ``n_chars``, if present, follows the text."""
     verdicts = assess_documents(docs, host, **limits).where("kept").select("key", "template_lines").dropDuplicates(["key"])
-    joined = docs.select(F.struct("*").alias("doc"), text_key(F.col("doc_id"), F.col("text")).alias("key")).join(verdicts, "key")
+    joined = docs.select(F.struct("*").alias("doc"), text_key(F.col("doc_id"), F.col("text")).alias("key")).join(verdicts.hint("merge"), "key")
     left = F.array_join(
         F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("template_lines", _line_hash(line))), "\n"
     )

@@ -119,7 +119,7 @@ def find_secrets(docs: DataFrame, level: float = 0.001) -> DataFrame:
     random = F.struct("start", F.lit(KINDS.index("random")).alias("kind"), "end")
     picked = tokens.where(F.col("random") & passes).groupBy("key").agg(F.collect_set(random).alias("more"))
     spans = F.sort_array(F.concat("known", F.coalesce("more", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
-    return found.join(picked, "key", "left").select("key", F.col("key.id").alias("doc_id"), spans.alias("spans"))
+    return found.join(picked.hint("merge"), "key", "left").select("key", F.col("key.id").alias("doc_id"), spans.alias("spans"))
 
 
 def _listed(spans: Column) -> Column:

@@ -191,7 +191,7 @@ def drop_near_duplicates(docs: DataFrame, length: int = 3, most: int = 2) -> Dat
     groups = near_duplicates(docs, length, most)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("key").distinct()
     keyed = docs.select(F.struct("*").alias("doc"), text_key(F.col("doc_id"), F.col("text")).alias("key"))
-    return keyed.join(first, "key").groupBy("key").agg(F.first("doc").alias("doc")).select("doc.*")
+    return keyed.join(first.hint("merge"), "key").groupBy("key").agg(F.first("doc").alias("doc")).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

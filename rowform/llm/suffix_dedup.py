@@ -305,7 +305,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, hot_anchor: int
         .groupBy("id").agg(F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("end")).alias("end"))).alias("spans"))
     )
     left = F.arrow_udf(_kept, "n_bytes long, n_removed long, n_spans long, kept binary")(F.col("text"), F.col("spans"))
-    return keyed.join(spans, "id", "left").select(F.col("id.id").alias("doc_id"), left.alias("left")).select("doc_id", "left.*")
+    return keyed.join(spans.hint("merge"), "id", "left").select(F.col("id.id").alias("doc_id"), left.alias("left")).select("doc_id", "left.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
