@@ -196,8 +196,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         docs.select(key, _covered_runs(F.col("text"), bitmap, length, least).alias("found")).select("key", "found.*"), "covered-runs"
     )
     runs = scanned.select("key", F.explode("runs").alias("run")).select("key", "run.words")
-    distinct = stored(runs.groupBy("words").agg(F.count("*").alias("n")), "covered-runs")
-    held = distinct.select("words", "n", F.explode(_shingled("words", length)).alias("s")).select("words", "n", "s.*")
+    distinct = runs.groupBy("words").agg(F.count("*").alias("n")).withColumn("run", F.monotonically_increasing_id())
+    distinct = stored(distinct, "covered-runs")
+    held = distinct.select("run", "n", F.size("words").alias("size"), F.explode(_shingled("words", length)).alias("s")).select("run", "n", "size", "s.*")
     rarity = held.groupBy("shingle").agg(F.sum("n").alias("n"))
     prefixes = (
         windows.select("window", "items", F.explode(_shingled("window", length)).alias("s")).select("window", "items", "s.*")
@@ -207,23 +208,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         .select("window", "items", "prefix.shingle", F.col("prefix.at").alias("offset"))
     )
     start = F.col("at") - F.col("offset")
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
+    fits = (start >= 0) & (start + F.size("window") <= F.col("size"))
     matches = stored(
-        held.join(prefixes, "shingle").where(fits).where(F.slice("words", F.greatest(F.lit(0), start) + 1, F.size("window")) == F.col("window"))
-        .groupBy("words").agg(
-            F.sort_array(F.collect_set(F.struct(start.alias("start"), (start + F.size("window")).alias("end")))).alias("spans"),
+        held.join(prefixes, "shingle").where(fits).select("run", start.alias("start"), "window", "items")
+        .join(distinct.select("run", "words").hint("merge"), "run").where(F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window"))
+        .groupBy("run").agg(
+            F.first("words").alias("words"),
+            F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.size("window")).alias("end")))).alias("spans"),
             F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         ).select("words", _union_length(F.col("spans")).alias("hit"), "items"),
         "benchmark-matches",
     )
     runs = scanned.select("key", F.posexplode("runs").alias("at", "run")).select("key", "at", "run.words")
     found = (
-        runs.join(matches, "words").groupBy("key")
+        runs.join(matches.hint("merge"), "words").groupBy("key")
         .agg(F.collect_set(F.struct("at", "hit", "items")).alias("found"))
         .select("key", F.aggregate("found.hit", F.lit(0).cast("long"), lambda n, hit: n + hit).alias("n_hit"),
                 F.sort_array(F.array_distinct(F.flatten("found.items"))).alias("items"))
     )
-    return scanned.join(found, "key", "left").select(
+    return scanned.join(found.hint("merge"), "key", "left").select(
         "key", F.col("key.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
@@ -233,7 +236,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """The documents without those that consist of benchmark windows to a twentieth or more."""
     bad = benchmark_hits(docs, benchmark, window).where("contaminated").select("key").distinct()
     keyed = docs.select(F.struct("*").alias("doc"), text_key(F.col("doc_id"), F.col("text")).alias("key"))
-    return keyed.join(bad, "key", "left_anti").select("doc.*")
+    return keyed.join(bad.hint("merge"), "key", "left_anti").select("doc.*")
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
