@@ -223,7 +223,7 @@ def _bitmap(anchors: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
-PIECE = "id struct<id:long,content:long>, at long, route long, piece long, lead int, copies long, text binary"
+PIECE = "id struct<id:long,content:long>, at array<long>, route long, piece long, lead int, copies long, text binary"
 
 
 def _pieces(docs: DataFrame, length: int, repeated: Broadcast, hot: Broadcast) -> DataFrame:
@@ -250,13 +250,18 @@ def _pieces(docs: DataFrame, length: int, repeated: Broadcast, hot: Broadcast) -
                 bytes_ = [raw[x : y + length] for x, y in zip(a.tolist(), b.tolist())]
                 piece = np.array([xxhash.xxh3_64_intdigest(t, int(n)) for t, n in zip(bytes_, lead)], dtype=np.uint64).view(np.int64)
                 alone = np.arange(len(index)) >= len(kept) - single.sum()
-                _, head, copies = np.unique(piece, return_index=True, return_counts=True)
-                count = np.zeros(len(piece), dtype=np.int64)
-                count[head] = copies
-                texts = [t if n and not s else None for t, n, s in zip(bytes_, count, alone)]
+                order = np.lexsort((piece, text[index]))  # places of one piece in one text go into one row
+                new = np.diff(piece[order], prepend=0) != 0
+                new |= np.diff(text[index][order], prepend=-1) != 0
+                places = pa.ListArray.from_arrays(pa.array(np.append(np.flatnonzero(new), len(order)), pa.int32()), pa.array((a + shift[index])[order]))
+                rows = order[new]
+                _, head, which = np.unique(piece[rows], return_index=True, return_inverse=True)
+                count = np.zeros(len(rows), dtype=np.int64)
+                count[head] = np.bincount(which, weights=np.diff(np.append(np.flatnonzero(new), len(order))))
+                texts = [bytes_[i] if n and not alone[i] else None for i, n in zip(rows, count)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(text[index])).cast(key), pa.array(a + shift[index]), pa.array(np.where(alone, piece, anchor[index])),
-                    pa.array(piece), pa.array(lead.astype(np.int32)), pa.array(count), pa.array(texts, pa.binary()),
+                    batch.column(0).take(pa.array(text[index[rows]])).cast(key), places, pa.array(np.where(alone, piece, anchor[index])[rows]),
+                    pa.array(piece[rows]), pa.array(lead[rows].astype(np.int32)), pa.array(count), pa.array(texts, pa.binary()),
                 ], names=["id", "at", "route", "piece", "lead", "copies", "text"])
 
     return docs.mapInArrow(cut, PIECE)
@@ -302,7 +307,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, hot_anchor: int
     ranges = stored(ranges, "repeated-ranges")
     spans = (
         pieces.select("id", "at", "piece").join(ranges, "piece")
-        .groupBy("id").agg(F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("end")).alias("end"))).alias("spans"))
+        .select("id", F.transform("at", lambda at: F.struct((at + F.col("first")).alias("first"), (at + F.col("end")).alias("end"))).alias("spans"))
+        .groupBy("id").agg(F.flatten(F.collect_set("spans")).alias("spans"))
     )
     left = F.arrow_udf(_kept, "n_bytes long, n_removed long, n_spans long, kept binary")(F.col("text"), F.col("spans"))
     return keyed.join(spans.hint("merge"), "id", "left").select(F.col("id.id").alias("doc_id"), left.alias("left")).select("doc_id", "left.*")
