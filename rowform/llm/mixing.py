@@ -94,7 +94,7 @@ def mix_plan(
         told.alias("t").join(held.alias("h"), F.col("t.source").eqNullSafe(F.col("h.source")))
         .select("t.source", "source_size", "target", "passes", "blocks", _fitting_blocks(F.col("blocks"), F.col("rest")).alias("more"))
         .select("source", "source_size", "target", F.explode("blocks.block").alias("block"), "passes", "more")
-        .withColumn("copies", F.col("passes") + F.array_contains("more", F.col("block")).cast("int"))
+        .withColumn("copies", F.least(F.lit(most), F.col("passes") + F.array_contains("more", F.col("block")).cast("int")))
         .drop("passes", "more"),
         "mix-draws",
     )
