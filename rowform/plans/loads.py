@@ -111,15 +111,25 @@ def profile_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_profiles(spark, path)
 
 
-def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group loads the order records at or after its committed offsets.
+def _with_run(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(tables.BATCH, T.IntegerType())])
+
+
+def load_from_commits(spark: SparkSession, records: DataFrame, first_commits: DataFrame, folder: str) -> DataFrame:
+    """Load each group's records from its last commits in ``folder`` on, then commit; returns the rows of this run.
 
-    New commits (one past the greatest loaded offset per partition, or the
-    old commit where nothing was loaded) are written after the rows.
+    ``first_commits`` counts only while the folder has no commits. New commits
+    (one past the greatest loaded offset per partition, or the old commit where
+    nothing was loaded) are written after the rows, under the same run number,
+    so a run that stopped in between is repeated and replaces its own rows.
     """
-    folder = run_folder(spark, "resume_from_committed_offsets")
-    records = order_records(spark, data_dir)
-    commits = read_table(spark, data_dir, "consumer_offsets").dropDuplicates(["group_id", "topic", "partition"])
+    rows_path, commits_path = join(folder, "loads"), join(folder, "consumer_offsets")
+    run, commits = 1, first_commits
+    if tables.exists(spark, commits_path):
+        history = tables.read_parquet(spark, commits_path, schema=_with_run(first_commits.schema))
+        run = (history.agg(F.max(tables.BATCH)).first()[0] or 0) + 1
+        commits = history.where(F.col(tables.BATCH) == run - 1).drop(tables.BATCH) if run > 1 else first_commits
+    commits = commits.dropDuplicates(["group_id", "topic", "partition"])
     # Groups and commits have a row per consumer group and partition, never
     # per record; they are broadcast once their size is checked, so a topic
     # holding most records never lands in one task of a shuffled join.
@@ -134,9 +144,9 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
     )
     rows = flat_envelope_rows(taken.drop("committed_offset"), "relaxed",
                               envelope=("group_id", "topic", "partition", "offset", "timestamp"))
-    rows_path = join(folder, "loads")
-    tables.write_parquet(rows, rows_path, partition_by=["group_id"])
-    loaded = tables.read_parquet(spark, rows_path, schema=rows.schema)
+    tables.append_batch(rows, rows_path, run, ["group_id"])
+    loaded = tables.read_parquet(spark, rows_path, schema=_with_run(rows.schema))
+    loaded = loaded.where(F.col(tables.BATCH) == run).select(*rows.columns)
     progress = loaded.groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("loaded_next"))
     new_commits = (
         commits.join(progress, ["group_id", "topic", "partition"], "full")
@@ -146,8 +156,14 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
                 .otherwise(F.col("committed_at")).alias("committed_at"),
                 "metadata")
     )
-    tables.write_parquet(new_commits, join(folder, "consumer_offsets"))
-    return loaded.select(*rows.columns)
+    tables.append_batch(new_commits, commits_path, run)
+    return loaded
+
+
+def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer group loads the order records at or after its committed offsets, then commits new ones."""
+    folder = run_folder(spark, "resume_from_committed_offsets")
+    return load_from_commits(spark, order_records(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"), folder)
 
 
 def _v2_columns(v1: DataFrame, v2: DataFrame) -> list[str]:
@@ -215,7 +231,11 @@ def backfill_window(spark: SparkSession, rows: DataFrame, path: str, start: dt.d
         current = tables.read_parquet(spark, path, schema=fresh.schema)
         kept = current.where(F.col("record_date").between(first_day, last_day)
                              & ~in_window(F.col("timestamp"), start, end))
+        held = current.select("record_date").where(F.col("record_date").between(first_day, last_day)).distinct()
         fresh = kept.unionByName(fresh).checkpoint(eager=True)
+        emptied = [r["record_date"] for r in held.join(fresh.select("record_date").distinct(), "record_date", "left_anti").collect()]
+        for day in emptied:  # a partition without new rows is not overwritten with the others
+            fresh.limit(0).drop("record_date").write.mode("overwrite").parquet(join(path, f"record_date={day}"))
     tables.replace_partitions(fresh, path, ["record_date"])
 
 
@@ -224,8 +244,9 @@ def time_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     path = join(run_folder(spark, "time_range_backfill"), "orders")
     rows = topic_rows(order_records(spark, data_dir))
     backfill_window(spark, rows, path, BACKFILL_START, BACKFILL_END)
-    table = tables.read_parquet(spark, path).drop("record_date")
-    return table.where(in_window(F.col("timestamp"), BACKFILL_START, BACKFILL_END)).select(*rows.columns)
+    table = tables.read_parquet(spark, path, schema=with_record_date(rows).schema)
+    days = F.col("record_date").between(BACKFILL_START.date(), BACKFILL_END.date())
+    return table.where(days & in_window(F.col("timestamp"), BACKFILL_START, BACKFILL_END)).select(*rows.columns)
 
 
 CSV_OPTIONS = {
@@ -242,9 +263,11 @@ CSV_OPTIONS = {
 
 # Written files hold NULL as an unquoted empty field and the empty string as
 # a quoted one (""). When reading, the parser turns an unquoted empty field
-# into its null marker, so the marker must be a text no value holds; quoted
+# into its null marker. Texts that start like the marker get one more of its
+# first character when written and lose it when read, so none equals it; quoted
 # fields, empty ones included, are read as they are.
-CSV_READ_NULL_MARKER = "\u0001null\u0001"
+CSV_MARK = "\u0001"
+CSV_READ_NULL_MARKER = CSV_MARK + "null" + CSV_MARK
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -252,11 +275,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     for f in rows.schema.fields:
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType, T.BinaryType)):
             raise TypeError(f"column {f.name!r} of type {f.dataType.simpleString()} cannot be written to CSV")
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    marked = {
+        f.name: F.when(F.col(f.name).startswith(CSV_MARK), F.concat(F.lit(CSV_MARK), f.name)).otherwise(F.col(f.name))
+        for f in rows.schema.fields if isinstance(f.dataType, T.StringType)
+    }
+    rows.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue=CSV_READ_NULL_MARKER, emptyValue="").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, nullValue=CSV_READ_NULL_MARKER, emptyValue="").csv(path)
+    plain = {
+        f.name: F.when(F.col(f.name).startswith(CSV_MARK), F.substring(f.name, 2, 2**31 - 1)).otherwise(F.col(f.name))
+        for f in schema.fields if isinstance(f.dataType, T.StringType)
+    }
+    return rows.withColumns(plain)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

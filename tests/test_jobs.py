@@ -105,6 +105,38 @@ def test_resume_takes_rows_at_or_after_commits(spark, folder):
     assert sorted(map(tuple, got.itertuples(index=False))) == sorted(expected)
 
 
+def test_resume_continues_from_the_last_commit(spark, folder):
+    path = scratch(spark, "resume")
+    records, commits = read_table(spark, folder, "order_records"), read_table(spark, folder, "consumer_offsets")
+    early = records.where("offset % 2 = 0 OR offset < 50")
+    top = {(r.topic, r.partition): r.top for r in early.groupBy("topic", "partition").agg(F.max("offset").alias("top")).collect()}
+    first = loads.load_from_commits(spark, early, commits, path)
+    loaded = {(r.group_id, r.topic, r.partition) for r in first.collect()}
+    second = loads.load_from_commits(spark, records, commits, path).collect()
+    assert all(r.offset > top[(r.topic, r.partition)] for r in second if (r.group_id, r.topic, r.partition) in loaded)
+    assert loads.load_from_commits(spark, records, commits, path).count() == 0
+
+
+def test_backfill_clears_days_without_new_rows(spark, folder):
+    path = scratch(spark, "emptied")
+    rows = topic_rows(read_table(spark, folder, "order_records"))
+    tables.replace_partitions(loads.with_record_date(rows), path, ["record_date"])
+    start, end = dt.datetime(2026, 2, 1, tzinfo=UTC), dt.datetime(2026, 2, 3, tzinfo=UTC)
+    inside = loads.in_window(F.col("timestamp"), start, end)
+    outside = rows.where(~inside | F.col("timestamp").isNull()).count()
+    backfill_window(spark, rows.limit(0), path, start, end)
+    table = tables.read_parquet(spark, path, schema=loads.with_record_date(rows).schema)
+    assert outside < rows.count() and table.count() == outside
+
+
+def test_csv_keeps_texts_that_look_like_its_null_marker(spark):
+    texts = [None, "", loads.CSV_READ_NULL_MARKER, loads.CSV_MARK, loads.CSV_MARK * 2 + "x", "null"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    path = scratch(spark, "marked")
+    loads.write_csv(rows, path)
+    assert bag(loads.read_csv(spark, path, rows.schema).collect()) == bag(rows.collect())
+
+
 def test_backfill_replaces_only_the_window(spark, folder):
     path = scratch(spark, "backfill")
     rows = topic_rows(read_table(spark, folder, "order_records"))
@@ -132,7 +164,7 @@ def test_settings_checks(spark, sf0001):
     assert checks[(105, "include", " total")] == "unknown"
     assert checks[(114, "include", "status")] == "in_both" and checks[(114, "exclude", "status")] == "in_both"
     assert checks[(114, "exclude", "Attributes")] == "unknown"
-    assert checks[(103, "exclude", "tags")] != "no_effect" if (103, "exclude", "tags") in checks else True
+    assert (103, "exclude", "tags") not in checks
     valid = {r.config_id: r for r in settings_reports.transform_config_validation(spark, sf0001).collect()}
     assert not valid[109].valid and not valid[111].valid and valid[106].writer == "mjson"
     assert valid[107].mode == "RELAXED" and valid[107].wrapper == "payload" and valid[104].wrapper is None
