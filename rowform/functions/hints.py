@@ -17,7 +17,8 @@ mapping from path to hint.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column
@@ -28,6 +29,7 @@ FIELD_HINTS_KEY = "rowform.fieldHints"
 LOGICAL_TYPE = "logicalType"
 DEFAULT = "default"
 TIME_MILLIS = "time-millis"
+MICROS = ("timestamp-micros", "local-timestamp-micros")
 
 
 class Hints:
@@ -73,10 +75,16 @@ class Hints:
         return Hints(combined)
 
     def has_defaults_below(self, path: str) -> bool:
-        start = path + "." if path else ""
-        return any(
-            DEFAULT in v and (k == path or k.startswith(start)) for k, v in self._by_path.items()
-        )
+        """Whether a member below ``path`` (not ``path`` itself) has a default."""
+        return any(DEFAULT in v and k.startswith(path + "." if path else "") for k, v in self._by_path.items())
+
+    def without(self, names: Collection[str]) -> "Hints":
+        """The hints of all fields but the top-level ones in ``names`` and their members."""
+        return Hints({k: v for k, v in self._by_path.items() if k.split(".")[0] not in names})
+
+    def tags(self) -> "Hints":
+        """Only the logical types, without defaults."""
+        return Hints({k: {LOGICAL_TYPE: v[LOGICAL_TYPE]} for k, v in self._by_path.items() if LOGICAL_TYPE in v})
 
     def as_metadata(self) -> dict[str, Any]:
         return {FIELD_HINTS_KEY: self._by_path}
@@ -109,45 +117,63 @@ def is_time_millis(dtype: T.DataType, hint: Mapping[str, Any]) -> bool:
     return isinstance(dtype, T.IntegerType) and hint.get(LOGICAL_TYPE) == TIME_MILLIS
 
 
-def default_literal(hint: Mapping[str, Any], dtype: T.DataType) -> Column | None:
-    """The declared default of a scalar field as a typed literal, or None."""
-    text = hint.get(DEFAULT)
-    if text is None:
-        return None
-    value = json.loads(text) if isinstance(text, str) else text
-    if value is None or isinstance(value, (dict, list)):
-        return None
+def _literal(value: Any, dtype: T.DataType, hints: Hints, path: str) -> Column:
+    """A default as schemas declare it in JSON, as a value of ``dtype``.
+
+    Dates count days and timestamps milli- or microseconds from 1970. Each character of
+    a default for bytes is one byte; a decimal's bytes are its unscaled integer.
+    """
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.StructType):
+        members = [_literal(value.get(f.name), f.dataType, hints, join_path(path, f.name)).alias(f.name) for f in dtype.fields]
+        return F.struct(*members)
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[_literal(v, dtype.elementType, hints, path) for v in value]).cast(dtype)
+    if isinstance(dtype, T.MapType):
+        entries = [c for k, v in value.items() for c in (F.lit(k).cast(dtype.keyType), _literal(v, dtype.valueType, hints, path))]
+        return F.create_map(*entries).cast(dtype)
+    if isinstance(dtype, T.BinaryType):
+        return F.lit(value.encode("latin-1"))
+    if isinstance(dtype, T.DecimalType) and isinstance(value, str):
+        unscaled = int.from_bytes(value.encode("latin-1"), "big", signed=True)
+        return F.lit(Decimal(f"{unscaled}E-{dtype.scale}")).cast(dtype)
+    if isinstance(dtype, T.DateType) and isinstance(value, int):
+        return F.date_from_unix_date(F.lit(value))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)) and isinstance(value, int):
+        instant = (F.timestamp_micros if hints.get(path).get(LOGICAL_TYPE) in MICROS else F.timestamp_millis)(F.lit(value))
+        if isinstance(dtype, T.TimestampType):
+            return instant
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast(dtype))
     return F.lit(value).cast(dtype)
 
 
+def default_literal(dtype: T.DataType, hints: Hints, path: str) -> Column | None:
+    """The declared default of the field at ``path`` as a typed literal, or None."""
+    text = hints.get(path).get(DEFAULT)
+    value = json.loads(text) if isinstance(text, str) else text
+    return None if value is None else _literal(value, dtype, hints, path)
+
+
 def with_defaults(c: Column, dtype: T.DataType, hints: Hints, path: str) -> Column:
     """Replace nulls by declared defaults at ``path`` and below it.
 
-    A null struct, array or map with no default of its own stays null; so does
-    a null array element. Unchanged subtrees are returned as they are.
+    A null struct, array or map with no default of its own stays null; so do
+    null elements and null map values. Unchanged subtrees are returned as they are.
     """
-    if not _needs_defaults(dtype, hints, path):
+    value = _with_member_defaults(c, dtype, hints, path)
+    literal = default_literal(dtype, hints, path)
+    return value if literal is None else F.coalesce(value, literal)
+
+
+def _with_member_defaults(c: Column, dtype: T.DataType, hints: Hints, path: str) -> Column:
+    if not hints.has_defaults_below(path):
         return c
-    hint = hints.get(path)
     if isinstance(dtype, T.StructType):
-        rebuilt = F.struct(
-            *[
-                with_defaults(c.getField(f.name), f.dataType, hints, join_path(path, f.name)).alias(f.name)
-                for f in dtype.fields
-            ]
-        )
-        return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(rebuilt)
+        members = [with_defaults(c.getField(f.name), f.dataType, hints, join_path(path, f.name)).alias(f.name) for f in dtype.fields]
+        return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(F.struct(*members))
     if isinstance(dtype, T.ArrayType):
-        return F.transform(c, lambda x: with_defaults(x, dtype.elementType, hints, path))
+        return F.transform(c, lambda x: _with_member_defaults(x, dtype.elementType, hints, path))
     if isinstance(dtype, T.MapType):
-        return F.transform_values(c, lambda _k, v: with_defaults(v, dtype.valueType, hints, path))
-    literal = default_literal(hint, dtype)
-    return c if literal is None else F.coalesce(c, literal)
-
-
-def _needs_defaults(dtype: T.DataType, hints: Hints, path: str) -> bool:
-    if DEFAULT in hints.get(path) and not isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
-        return True
-    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
-        return hints.has_defaults_below(path)
-    return False
+        return F.transform_values(c, lambda _k, v: _with_member_defaults(v, dtype.valueType, hints, path))
+    return c

@@ -128,12 +128,13 @@ def _bigdecimal_text(negative: Column, digits: Column, scale: Column) -> Column:
     return F.concat(F.when(negative, _lit("-")).otherwise(_lit("")), body)
 
 
-def decimal_text(d: Column, dtype: T.DecimalType) -> Column:
-    """Decimal text as a typed decimal prints it; NULL when it cannot hold the value.
+def decimal_text(d: Column, dtype: T.DecimalType, path: str) -> Column:
+    """Decimal text as a typed decimal prints it.
 
     Up to 34 digits this is the plain text at the column's scale. Beyond, the
     value is kept only if trailing zeros can be dropped to reach 34 digits,
-    which lowers the scale by as many digits.
+    which lowers the scale by as many digits. Any other value stops the job with
+    an error that names the field; ``decimal_fits`` finds such rows beforehand.
     """
     if dtype.scale <= 6:
         # With at most six fraction digits the exponent form never applies,
@@ -151,7 +152,8 @@ def decimal_text(d: Column, dtype: T.DecimalType) -> Column:
     return (
         F.when(extra == 0, exact)
         .when(F.regexp_replace(dropped, "0", "") == "", clamped)
-        .otherwise(F.lit(None).cast("string"))
+        .when(d.isNotNull(), F.raise_error(F.concat(
+            _lit(f"field '{path}': more than {DECIMAL128_DIGITS} significant digits in "), d.cast("string"))).cast("string"))
     )
 
 
@@ -161,10 +163,7 @@ def json_string(c: Column) -> Column:
 
 
 def typed_value(c: Column, dtype: T.DataType, mode: str, hints: Hints, path: str) -> Column:
-    """Text of one value in the typed dialect, ``null`` for a null value.
-
-    Returns SQL NULL only for a decimal that a typed decimal cannot hold.
-    """
+    """Text of one value in the typed dialect, ``null`` for a null value."""
     hint = hints.get(path)
     if isinstance(dtype, T.NullType):
         return _null_text()
@@ -187,7 +186,7 @@ def typed_value(c: Column, dtype: T.DataType, mode: str, hints: Hints, path: str
     elif isinstance(dtype, (T.FloatType, T.DoubleType)):
         text = double_text(c.cast("double"), mode)
     elif isinstance(dtype, T.DecimalType):
-        inner = decimal_text(c, dtype)
+        inner = decimal_text(c, dtype, path)
         if mode == "shell":
             text = F.concat(_lit('NumberDecimal("'), inner, _lit('")'))
         else:

@@ -143,9 +143,12 @@ def flatten_column(
     rebuilt = payload
     for name, value in changed.items():
         rebuilt = rebuilt.withField(_quoted(name), value)
+    # Fields that were not encoded keep their hints for later steps; defaults are applied by now.
+    later = hints.without(chosen_fields(field.dataType, include, exclude)).tags()
+    metadata = OUTPUT_SCHEMA_METADATA | (later.as_metadata() if later else {})
     return df.select(
         *[
-            rebuilt.alias(column, metadata=OUTPUT_SCHEMA_METADATA) if f.name == column else F.col(_quoted(f.name))
+            rebuilt.alias(column, metadata=metadata) if f.name == column else F.col(_quoted(f.name))
             for f in df.schema.fields
         ]
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowform.functions.decode import from_parsed, parse_extended
+from rowform.functions.decode import from_parsed, parse_typed
 from rowform.operators.flatten import flatten, flatten_key, flatten_value, payload_columns
 from rowform.operators.rows import flat_envelope_rows
 from rowform.plans.common import (
@@ -213,7 +213,7 @@ def extended_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     value_type = df.schema["value"].dataType
     encoded = df.select(*COORDINATES, *payload_columns(df, "value", "extended", names=ORDERS_NESTED))
     parsed = encoded.select(
-        *COORDINATES, *[parse_extended(F.col(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED])
+        *COORDINATES, *[parse_typed(F.col(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED])
     return parsed.select(
         *COORDINATES, *[from_parsed(F.col(f), value_type[f].dataType, f).alias(f) for f in ORDERS_NESTED])
 

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowform.functions.hints import DEFAULT, Hints
+from rowform.functions.temporal import MS_PER_DAY, epoch_micros
 from rowform.functions.typed import decimal_fits
 from rowform.operators.flatten import flatten, flatten_key, flatten_value, payload_columns
 from rowform.operators.rows import flat_envelope_rows, utc_date
-from rowform.plans.common import device_readings, order_records, profile_changes
+from rowform.plans.common import device_readings, order_records, profile_changes, subject_hints
 from rowform.sources import tables
 from rowform.sources.records import COORDINATES, read_table
 from rowform.sources.workspace import join, run_folder
@@ -75,8 +77,9 @@ def key_and_value_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinate_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders into a table keyed by (topic, partition, offset): redelivered copies collapse."""
     path = join(run_folder(spark, "coordinate_keyed_load"), "orders")
-    tables.insert_new(spark, path, topic_rows(order_records(spark, data_dir)), COORDINATES)
-    return tables.read_keyed(spark, path)
+    rows = topic_rows(order_records(spark, data_dir))
+    tables.insert_new(spark, path, rows, batch_id=0)
+    return tables.read_batches(spark, path, rows.schema)
 
 
 PROFILE_INCLUDE = "credit_balance,birth_date"
@@ -84,35 +87,32 @@ PROFILE_EXCLUDE = "phone_numbers"
 
 
 def profile_updates(df: DataFrame) -> DataFrame:
-    """Profile changes as upsert rows: user_id from the key, value fields, offset, deletion flag."""
-    keyed = df.where(F.col("key").isNotNull())
-    names = [f.name for f in keyed.schema["value"].dataType.fields if f.name != "user_id"]
-    return keyed.select(
-        F.col("key.user_id").alias("user_id"),
-        *payload_columns(keyed, "value", "plain", PROFILE_INCLUDE, PROFILE_EXCLUDE, names=names),
-        F.col("partition").alias("_partition"),
+    """The last change of each user by offset: user_id from the key, value fields, offset, deletion flag.
+
+    Changes are reduced before their fields are encoded, so only the last one per user is.
+    """
+    changes = df.where(F.col("key").isNotNull()).select(F.col("key.user_id").alias("user_id"), "offset", "value")
+    last = tables.latest(changes, ["user_id"], ["offset"])
+    names = [f.name for f in df.schema["value"].dataType.fields if f.name != "user_id"]
+    return last.select(
+        "user_id",
+        *payload_columns(last, "value", "plain", PROFILE_INCLUDE, PROFILE_EXCLUDE, names=names),
         F.col("offset").alias("_offset"),
         F.col("value").isNull().alias("_tombstone"),
     )
 
 
-def apply_profile_updates(spark: SparkSession, path: str, updates: DataFrame) -> None:
-    tables.upsert(spark, path, updates, ["user_id"], ["_offset"], deleted="_tombstone")
-
-
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_current(spark, path).drop("_partition", "_offset")
+def read_profiles(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The profile table after all batches of ``profile_updates`` (of ``schema``) appended at ``path``."""
+    return tables.read_latest(spark, path, schema, ["user_id"], ["_offset"], deleted="_tombstone").drop("_offset")
 
 
 def profile_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile table kept current from the change topic: last record per key by offset wins."""
     path = join(run_folder(spark, "profile_upsert_load"), "profiles")
-    apply_profile_updates(spark, path, profile_updates(profile_changes(spark, data_dir)))
-    return read_profiles(spark, path)
-
-
-def _with_run(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(tables.BATCH, T.IntegerType())])
+    updates = profile_updates(profile_changes(spark, data_dir))
+    tables.append_batch(updates, path, 0)
+    return read_profiles(spark, path, updates.schema)
 
 
 def load_from_commits(spark: SparkSession, records: DataFrame, first_commits: DataFrame, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def load_from_commits(spark: SparkSession, records: DataFrame, first_commits: Da
     rows_path, commits_path = join(folder, "loads"), join(folder, "consumer_offsets")
     run, commits = 1, first_commits
     if tables.exists(spark, commits_path):
-        history = tables.read_parquet(spark, commits_path, schema=_with_run(first_commits.schema))
+        history = tables.read_parquet(spark, commits_path, schema=tables.with_batch(first_commits.schema))
         run = (history.agg(F.max(tables.BATCH)).first()[0] or 0) + 1
         commits = history.where(F.col(tables.BATCH) == run - 1).drop(tables.BATCH) if run > 1 else first_commits
     commits = commits.dropDuplicates(["group_id", "topic", "partition"])
@@ -145,7 +145,7 @@ def load_from_commits(spark: SparkSession, records: DataFrame, first_commits: Da
     rows = flat_envelope_rows(taken.drop("committed_offset"), "relaxed",
                               envelope=("group_id", "topic", "partition", "offset", "timestamp"))
     tables.append_batch(rows, rows_path, run, ["group_id"])
-    loaded = tables.read_parquet(spark, rows_path, schema=_with_run(rows.schema))
+    loaded = tables.read_parquet(spark, rows_path, schema=tables.with_batch(rows.schema))
     loaded = loaded.where(F.col(tables.BATCH) == run).select(*rows.columns)
     progress = loaded.groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("loaded_next"))
     new_commits = (
@@ -201,7 +201,8 @@ def with_record_date(rows: DataFrame) -> DataFrame:
 def export_by_day(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a folder partitioned by topic and UTC record date; reruns replace partitions."""
     dated = with_record_date(rows)
-    tables.replace_partitions(dated, path, ["topic", "record_date"])
+    # One writing task per partition; adaptive execution splits the large ones.
+    tables.replace_partitions(dated.hint("rebalance", F.col("topic"), F.col("record_date")), path, ["topic", "record_date"])
     return tables.read_parquet(spark, path, schema=dated.schema).select(*dated.columns)
 
 
@@ -306,11 +307,11 @@ def order_items(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     shuffles once on the order key and the join reuses that partitioning.
     """
     fields = ["l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"]
-    # Sort on (is null, value) pairs so that nulls sort after every value.
-    sort_key = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"{f}_null"), F.col(f))])
-    ordered = F.array_sort(F.collect_list(sort_key))
-    items = lineitem.groupBy("l_orderkey").agg(
-        F.transform(ordered, lambda x: F.struct(*[x.getField(f).alias(f) for f in fields])).alias("items"))
+    # Sort on (is null, value) pairs so that nulls sort after every value; the flags are added after grouping.
+    flagged = lambda x: F.struct(*[c for f in fields for c in (x.getField(f).isNull().alias(f"{f}_null"), x.getField(f).alias(f))])
+    ordered = F.array_sort(F.transform("items", flagged))
+    items = lineitem.groupBy("l_orderkey").agg(F.collect_list(F.struct(*fields)).alias("items")).select(
+        "l_orderkey", F.transform(ordered, lambda x: F.struct(*[x.getField(f).alias(f) for f in fields])).alias("items"))
     return orders.join(items, orders["o_orderkey"] == items["l_orderkey"], "left").drop("l_orderkey")
 
 
@@ -328,6 +329,16 @@ def order_items_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, rows, join(run_folder(spark, "order_items_table_load"), "orders"))
 
 
+BALANCE = "credit_balance"
+
+
+def split_by_balance(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Profile changes whose balance a typed decimal can hold (tombstones included), and the others."""
+    balance_type = df.schema["value"].dataType[BALANCE].dataType
+    fits = F.coalesce(decimal_fits(F.col("value").getField(BALANCE), balance_type), F.lit(True))
+    return df.where(fits), df.where(~fits)
+
+
 def typed_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles whose balance a typed decimal cannot hold go to a dead-letter table.
 
@@ -335,21 +346,100 @@ def typed_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     ``$numberDecimal`` document. Returns the dead letters.
     """
     folder = run_folder(spark, "typed_dead_letter")
-    df = profile_changes(spark, data_dir)
-    balance_type = df.schema["value"].dataType["credit_balance"].dataType
-    fits = decimal_fits(F.col("value.credit_balance"), balance_type)
-    flagged = df.withColumn("_fits", F.coalesce(fits, F.lit(True)))
-    accepted = flat_envelope_rows(flagged.where("_fits").drop("_fits"), "relaxed", include="credit_balance")
+    fitting, others = split_by_balance(profile_changes(spark, data_dir))
+    accepted = flat_envelope_rows(fitting, "relaxed", include=BALANCE)
     load_table(spark, accepted, join(folder, "profiles"), reject_nested=False)
-    rejected = flagged.where(~F.col("_fits")).select(
+    rejected = others.select(
         *COORDINATES,
         F.col("key.user_id").alias("key_user_id"),
-        F.col("value.credit_balance").alias("credit_balance"),
-        F.lit("credit_balance has more than 34 significant digits").alias("reason"),
+        F.col("value").getField(BALANCE).alias(BALANCE),
+        F.lit(f"{BALANCE} has more than 34 significant digits").alias("reason"),
     )
-    dead = join(folder, "dead_letters")
-    tables.write_parquet(rejected, dead)
-    return tables.read_parquet(spark, dead).drop("reason")
+    return load_table(spark, rejected, join(folder, "dead_letters")).drop("reason")
+
+
+def profile_texts(df: DataFrame, writer: str, dialect: str) -> DataFrame:
+    """Coordinates, user and the encoded fields of profile changes, with the writer's name."""
+    names = [BALANCE, "preferences", "addresses", "phone_numbers"]
+    return df.select(*COORDINATES, F.col("key.user_id").alias("key_user_id"), F.lit(writer).alias("writer"),
+                     *payload_columns(df, "value", dialect, BALANCE, names=names))
+
+
+def load_with_replay(spark: SparkSession, changes: DataFrame, table: str, dead_letters: str | None) -> DataFrame:
+    """Load profile changes as typed text; those it cannot encode go through ``dead_letters`` to the plain writer.
+
+    Without a dead-letter table such a record stops the job with an error that names the field.
+    """
+    fitting, others = split_by_balance(changes)
+    rows = profile_texts(fitting if dead_letters else changes, "bson", "relaxed")
+    tables.append_batch(rows, table, 0)
+    if dead_letters:
+        tables.write_parquet(others.withColumn("failed_field", F.lit(BALANCE)), dead_letters)
+        waiting = tables.read_parquet(spark, dead_letters)
+        tables.append_batch(profile_texts(waiting, "mjson", "plain"), table, 1)
+    return tables.read_batches(spark, table, rows.schema)
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile change in one table: typed text where it can hold the balance, else plain text."""
+    folder = run_folder(spark, "dead_letter_replay")
+    return load_with_replay(spark, profile_changes(spark, data_dir), join(folder, "profiles"), join(folder, "dead_letters"))
+
+
+def mixed_writer_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry through two value steps: plain text for maps without string keys, extended text for the rest."""
+    tags = subject_hints(spark, data_dir, "iot.telemetry-value")
+    plain = flatten_value(device_readings(spark, data_dir), "plain", exclude="location,calibration,metrics,samples", hints=tags)
+    rows = flat_envelope_rows(plain, "extended", include="seq,reading_day,local_time_ms")
+    return load_table(spark, rows, join(run_folder(spark, "mixed_writer_chain"), "telemetry"))
+
+
+#: Defaults of order fields, in the JSON form in which payload schemas declare them.
+ORDER_DEFAULTS = {
+    "ship_date": "20454",
+    "placed_at": "1767225600000",
+    "pickup_time_ms": "43200000",
+    "total": r'"\u0004\u00d2"',
+    "signature": r'"\u00ff"',
+    "tags": "[]",
+    "attributes": '{"source": "web"}',
+    "shipping.geo": '{"lat": 0.0, "lon": 0.5}',
+}
+
+
+def declared_defaults_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders as plain text rows in which null fields read as their declared defaults, whatever their type."""
+    hints = subject_hints(spark, data_dir, "shop.orders-value", defaults=True).merged(
+        Hints({path: {DEFAULT: default} for path, default in ORDER_DEFAULTS.items()}))
+    rows = flat_envelope_rows(order_records(spark, data_dir), "plain", include="pickup_time_ms,signature", hints=hints)
+    return load_table(spark, rows, join(run_folder(spark, "declared_defaults_load"), "orders"))
+
+
+def state_spans(changes: DataFrame) -> DataFrame:
+    """Profile changes with the span in which each held: ``valid_from`` to ``valid_to`` (exclusive, or NULL).
+
+    The next change is looked up within the user's day; only the last change
+    of a day needs the next day that has one. So a user with very many changes
+    is spread over as many tasks as there are days. Copies of a record and
+    changes followed at the same instant span no time and are left out.
+    """
+    day = F.floor(epoch_micros(F.col("timestamp"), T.TimestampType()) / (MS_PER_DAY * 1000))
+    dated = changes.select(F.col("key.user_id").alias("user_id"), day.alias("_day"), F.col("timestamp").alias("valid_from"),
+                           "partition", "offset", "value").where("user_id IS NOT NULL AND valid_from IS NOT NULL")
+    days = dated.groupBy("user_id", "_day").agg(F.min("valid_from").alias("_first"))
+    next_day = F.lead("_first").over(Window.partitionBy("user_id").orderBy("_day"))
+    days = days.select("user_id", "_day", next_day.alias("_next_day"))
+    in_day = F.lead("valid_from").over(Window.partitionBy("user_id", "_day").orderBy("valid_from", "offset", "partition"))
+    spans = dated.join(days, ["user_id", "_day"]).withColumn("valid_to", F.coalesce(in_day, "_next_day"))
+    return spans.where("valid_to IS NULL OR valid_to > valid_from").drop("_day", "_next_day")
+
+
+def profile_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History table of the user profiles: one row per state and the span of time in which it held."""
+    states = state_spans(profile_changes(spark, data_dir)).where(F.col("value").isNotNull())
+    names = [f.name for f in states.schema["value"].dataType.fields if f.name != "user_id"]
+    rows = states.select("user_id", "valid_from", "valid_to", "offset", *payload_columns(states, "value", "plain", names=names))
+    return load_table(spark, rows, join(run_folder(spark, "profile_history_load"), "profile_history"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -137,39 +137,49 @@ _REPORT_SCHEMA = T.StructType([
 ])
 
 
+_TEXTS = T.ArrayType(T.StructType([_REPORT_SCHEMA[name] for name in ("chain_position", "side", "field", "text")]))
+
+
 def _run_chain(spark: SparkSession, data_dir: str, connector: str, chain: list,
                hints_by_subject: dict[str, Hints]) -> DataFrame | None:
-    topics = {s["topic"] for s in chain}
-    family = family_of(next(iter(topics)))
-    if family is None or family.subject is None:
-        return None
-    df = read_table(spark, data_dir, family.table).where(F.col("topic").isin(*sorted(topics)))
+    """One connector's report; each step works on the records of its own topic."""
     parts = []
-    for step in chain:
+    for topic in sorted({s["topic"] for s in chain}):
+        family = family_of(topic)
+        if family is None or family.subject is None:
+            continue
+        records = read_table(spark, data_dir, family.table).where(F.col("topic") == topic)
+        steps = [s for s in chain if s["topic"] == topic]
+        parts.append(run_steps(spark, data_dir, records, family.subject, steps, hints_by_subject)
+                     .select(F.lit(connector).alias("connector"), "chain_position", "topic", "partition", "offset",
+                             "side", "field", "text"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def run_steps(spark: SparkSession, data_dir: str, df: DataFrame, subject_prefix: str, steps: list,
+              hints_by_subject: dict[str, Hints]) -> DataFrame:
+    """Apply ``steps`` in order in one pass over ``df``; one row per record, step and field it encoded."""
+    texts = []
+    for step in steps:
         side = step["side"]
         payload_type = df.schema[side].dataType
         if not isinstance(payload_type, T.StructType):
             continue
-        subject = f"{family.subject}-{side}"
+        subject = f"{subject_prefix}-{side}"
         if subject not in hints_by_subject:
             hints_by_subject[subject] = subject_hints(spark, data_dir, subject)
         hints = Hints.of_field(df.schema[side]).merged(hints_by_subject[subject])
         include, exclude = split_names(step["include_field_names"]), split_names(step["exclude_field_names"])
-        chosen = chosen_fields(payload_type, include, exclude)
-        dialect = dialect_of(step["writer"], step["mode"])
-        df = flatten_column(df, side, dialect, include, exclude, step["wrapper"], hints)
-        if not chosen:
-            continue
-        entries = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("field"), F.col(side).getField(name).alias("text")) for name in chosen
-        ]))
-        rows = (df.where(F.col("topic") == step["topic"]).where(F.col(side).isNotNull())
-                .select("topic", "partition", "offset", entries.alias("e")))
-        parts.append(rows.select(
-            F.lit(connector).alias("connector"), F.lit(step["chain_position"]).cast("int").alias("chain_position"),
-            "topic", "partition", "offset", F.lit(side).alias("side"), "e.field", "e.text",
-        ))
-    return reduce(DataFrame.unionByName, parts) if parts else None
+        df = flatten_column(df, side, dialect_of(step["writer"], step["mode"]), include, exclude, step["wrapper"], hints)
+        encoded = F.array(*[
+            F.struct(F.lit(step["chain_position"]).cast("int").alias("chain_position"), F.lit(side).alias("side"),
+                     F.lit(name).alias("field"), F.col(side).getField(name).alias("text"))
+            for name in chosen_fields(payload_type, include, exclude)
+        ]).cast(_TEXTS)
+        texts.append(f"_texts_{len(texts)}")
+        df = df.withColumn(texts[-1], F.when(F.col(side).isNotNull(), encoded).otherwise(F.array().cast(_TEXTS)))
+    found = F.concat(*texts) if texts else F.array().cast(_TEXTS)
+    return df.select("topic", "partition", "offset", F.inline(found))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

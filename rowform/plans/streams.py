@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from rowform.operators.flatten import flatten_value
 from rowform.operators.rows import flat_envelope_rows
-from rowform.plans.loads import apply_profile_updates, profile_updates, read_profiles, topic_rows
+from rowform.plans.loads import profile_updates, read_profiles, topic_rows
 from rowform.sources import tables
-from rowform.sources.records import COORDINATES, read_stream, table_path
-from rowform.sources.workspace import join, run_folder
+from rowform.sources.records import read_stream, read_table, table_path
+from rowform.sources.workspace import exists, join, run_folder
 from rowform.streaming.runner import run_batches, run_to_files
 
 
@@ -79,16 +79,20 @@ def stream_multi_topic_routing(spark: SparkSession, data_dir: str, runs: int = 1
 
     for _ in range(runs):
         run_batches(_stream(spark, data_dir, "order_records"), route, checkpoint)
-    return read_routed(spark, root)
+    return read_routed(spark, root, topic_rows(read_table(spark, data_dir, "order_records")).schema)
 
 
-def read_routed(spark: SparkSession, root: str) -> DataFrame:
-    names = _subfolders(spark, root)
-    parts = [tables.read_batches(spark, join(root, n)).select(F.lit(n).alias("dest_table"), "*") for n in names]
-    return reduce(DataFrame.unionByName, parts)
+def read_routed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of all topic tables below ``root``, each with its table's name."""
+    none = spark.createDataFrame([], schema).select(F.lit("").alias("dest_table"), "*")
+    parts = [tables.read_batches(spark, join(root, n), schema).select(F.lit(n).alias("dest_table"), "*")
+             for n in _subfolders(spark, root)]
+    return reduce(DataFrame.unionByName, parts) if parts else none
 
 
 def _subfolders(spark: SparkSession, root: str) -> list[str]:
+    if not exists(spark, root):
+        return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,12 +104,12 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str, runs: int = 1) ->
     folder = run_folder(spark, "stream_profile_upsert")
     path, checkpoint = join(folder, "profiles"), join(folder, "checkpoint")
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        apply_profile_updates(spark, path, profile_updates(batch))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tables.append_batch(profile_updates(batch), path, batch_id)
 
     for _ in range(runs):
         run_batches(_stream(spark, data_dir, "profile_changes"), merge, checkpoint)
-    return read_profiles(spark, path)
+    return read_profiles(spark, path, profile_updates(read_table(spark, data_dir, "profile_changes")).schema)
 
 
 def stream_coordinate_dedupe_sink(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -113,12 +117,12 @@ def stream_coordinate_dedupe_sink(spark: SparkSession, data_dir: str, runs: int
     folder = run_folder(spark, "stream_coordinate_dedupe_sink")
     path, checkpoint = join(folder, "orders"), join(folder, "checkpoint")
 
-    def insert(batch: DataFrame, _batch_id: int) -> None:
-        tables.insert_new(spark, path, topic_rows(batch), COORDINATES)
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        tables.insert_new(spark, path, topic_rows(batch), batch_id)
 
     for _ in range(runs):
         run_batches(_stream(spark, data_dir, "order_records"), insert, checkpoint)
-    return tables.read_keyed(spark, path)
+    return tables.read_batches(spark, path, topic_rows(read_table(spark, data_dir, "order_records")).schema)
 
 
 def widen(a: T.StructType, b: T.StructType) -> T.StructType:
@@ -133,10 +137,6 @@ def widen(a: T.StructType, b: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def _covers(running: T.StructType, schema: T.StructType) -> bool:
-    return widen(running, schema) == running
-
-
 def _rows_under(batch: DataFrame, own: T.StructType, version: int) -> DataFrame:
     """Flatten records under their own value schema, read through a wider one."""
     own_value = own["value"].dataType
@@ -161,54 +161,40 @@ def _align(rows: DataFrame, target: T.StructType) -> DataFrame:
 def stream_schema_change_restart(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Orders streamed across a value schema change: stop, widen the sink, restart, carry on.
 
-    The stream reads both record tables, file by file, with the running
-    schema. A batch from a file whose schema the running one does not cover
-    stops the query before the batch commits; the sink table is widened and
-    the query restarts from its checkpoint with the wider schema, so that
-    batch runs again. Each record is flattened under its own file's schema,
-    and fields its schema lacks stay SQL NULL.
+    The stream reads both record tables with the running schema. A batch with
+    records of a table whose schema the running one does not cover stops the
+    query before the batch commits; the sink table is widened and the query
+    restarts from its checkpoint with the wider schema, so that batch runs
+    again. Each record is flattened under its own table's schema, and fields
+    its schema lacks stay SQL NULL.
     """
     folder = run_folder(spark, "stream_schema_change_restart")
     path, checkpoint = join(folder, "orders"), join(folder, "checkpoint")
-    source = table_path(data_dir, "order_records{,_v2}")
-    first = spark.read.parquet(table_path(data_dir, "order_records")).schema
-    state: dict = {"running": first, "known": [first], "pending": None, "files": {}}
-
-    def version_of(schema: T.StructType) -> int:
-        if schema not in state["known"]:
-            state["known"].append(schema)
-        return state["known"].index(schema) + 1
+    schemas = {name: spark.read.parquet(table_path(data_dir, name)).schema for name in ("order_records", "order_records_v2")}
+    running = schemas["order_records"]
+    wanted = running
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One file per batch (maxFilesPerTrigger), so this list stays short.
-        files = [r[0] for r in batch.select("_file").distinct().collect()]
-        for f in files:
-            if f not in state["files"]:
-                state["files"][f] = spark.read.parquet(f).schema
-            if not _covers(state["running"], state["files"][f]):
-                state["pending"] = widen(state["running"], state["files"][f])
-                raise RuntimeError("value schema changed; widen the sink and restart")
-        parts = [_rows_under(batch.where(F.col("_file") == f), state["files"][f], version_of(state["files"][f]))
-                 for f in files]
-        if not parts:
-            return
-        rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
-        tables.append_batch(_align(rows, sink_schema(spark, state["running"])), path, batch_id)
-
+        nonlocal wanted
+        present = [name for (name,) in batch.select("_table").distinct().collect()]  # two tables at most
+        wanted = reduce(widen, [schemas[name] for name in present], running)
+        if wanted != running:
+            raise RuntimeError("value schema changed; widen the sink and restart")
+        parts = [_rows_under(batch.where(F.col("_table") == name), schema, version)
+                 for version, (name, schema) in enumerate(schemas.items(), 1) if name in present]
+        if parts:
+            rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+            tables.append_batch(_align(rows, sink_schema(spark, running)), path, batch_id)
+
+    source_table = F.regexp_extract("_metadata.file_path", r"/([^/]+)\.parquet(/[^/]*)?$", 1)
     for _ in range(runs):
-        restarts = 0
         while True:
-            stream = read_stream(spark, source, state["running"], max_files_per_trigger=1)
+            stream = read_stream(spark, table_path(data_dir, "order_records{,_v2}"), running)
             try:
-                run_batches(stream.withColumn("_file", F.col("_metadata.file_path")), write, checkpoint)
+                run_batches(stream.withColumn("_table", source_table), write, checkpoint)
+                break
             except Exception:
-                if state["pending"] is None or restarts > len(state["known"]) + 1:
+                if wanted == running:
                     raise
-                # The stopped query committed nothing for the new files: widen and restart.
-                state["running"], state["pending"] = state["pending"], None
-                restarts += 1
-                continue
-            break
-    target = sink_schema(spark, state["running"])
-    with_batch = T.StructType([*target.fields, T.StructField(tables.BATCH, T.IntegerType())])
-    return spark.read.schema(with_batch).parquet(path).select(*target.fieldNames())
+                running = wanted  # the stopped batch committed nothing and runs again
+    return tables.read_batches(spark, path, sink_schema(spark, running))

@@ -5,14 +5,17 @@ payloads are flattened first. ``require_flat`` checks that before a write.
 Parquet folder tables stand in for a database table where no database is at
 hand; they support the write patterns loads need:
 
-* ``append`` and ``overwrite`` of whole tables;
 * ``replace_partitions``: dynamic partition overwrite, so a rerun replaces
   the partitions it writes and never appends twice;
-* ``upsert``: keep one row per key, the one with the greatest ordering
-  column, over the old rows and a batch. Deletions are kept as marked rows
-  so that a replayed older record cannot bring a deleted key back. The table
-  is partitioned by a hash bucket of the key so a batch rewrites only the
-  buckets it touches.
+* ``append_batch``: each batch has a folder of its own, which a retry of the
+  batch replaces. What a batch costs depends on the batch, not on the table;
+* rows that change by key: append the newest row per key of every batch
+  (``latest``) and read the newest of all (``read_latest``). Deletions stay as
+  marked rows, so a replayed older record cannot bring a deleted key back.
+  ``compact`` writes the newest rows to a new table once batches pile up;
+* ``insert_new``: add records whose coordinates the table lacks.
+
+Tables are read with a known schema, so a table without rows reads as empty.
 """
 
 from __future__ import annotations
@@ -23,11 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowform.sources.workspace import exists
+from rowform.sources.records import COORDINATES
+from rowform.sources.workspace import exists, join
 
-BUCKET = "_bucket"
-DELETED = "_deleted"
 BATCH = "_batch"
+BLOCK = "_block"
+#: Offsets of one topic partition that are written, and looked up, together.
+BLOCK_OFFSETS = 1_000_000
+#: Batch number of compacted rows; stream batches count from 0.
+COMPACTED = -1
 
 
 def require_flat(df: DataFrame, allow: Sequence[str] = ()) -> DataFrame:
@@ -50,10 +57,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The table at ``path``; with a ``schema``, a table never written reads as empty."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -67,55 +74,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Idempotent append of one micro-batch: a replayed batch replaces its own files."""
-    replace_partitions(df.withColumn(BATCH, F.lit(int(batch_id))), path, [BATCH, *partition_by])
+    """Idempotent append of one batch: a retried batch replaces its own folder, and nothing else."""
+    write_parquet(df, join(path, f"{BATCH}={int(batch_id)}"), partition_by=partition_by)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BATCH)
+def with_batch(schema: T.StructType, *extra: T.StructField) -> T.StructType:
+    """Columns of a table of batches: the rows' own, then the partition columns."""
+    return T.StructType([*schema.fields, *extra, T.StructField(BATCH, T.IntegerType())])
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that ``append_batch`` wrote, in the columns of ``schema``."""
+    return read_parquet(spark, path, with_batch(schema)).select(*schema.fieldNames())
 
 
-def upsert(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    deleted: str | None = None,
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the table at ``path``: the greatest ``order_by`` wins per key.
-
-    Rows where the boolean column named ``deleted`` is true are kept as
-    deletion markers (column ``_deleted``); ``read_current`` hides them. Applying the same batch again,
-    or an older one, changes nothing.
-    """
-    if deleted is not None:
-        marked = batch.withColumnRenamed(deleted, DELETED)
-    else:
-        marked = batch.withColumn(DELETED, F.lit(False))
-    marked = marked.withColumn(BUCKET, bucket_of(keys, buckets))
-    newest = _latest(marked, keys, order_by)
-    if exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = newest.select(BUCKET).distinct()
-        old = current.join(touched, BUCKET, "left_semi").select(*newest.columns)
-        merged = _latest(old.unionByName(newest), keys, order_by)
-        # The rewritten buckets are read from the same folder; materialise
-        # them in the checkpoint folder first so the overwrite never reads
-        # files it is replacing.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = newest
-    # One row per key is left, so buckets are even: one task writes each.
-    replace_partitions(merged.repartition(BUCKET), path, [BUCKET])
-
-
-def _latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order_by`` per key.
 
     ``max_by`` aggregates partially before the shuffle, so a key with a
@@ -127,22 +100,37 @@ def _latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Data
     return out.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in others]).select(*df.columns)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """Live rows of an upserted table, without deletion markers or helper columns."""
-    return spark.read.parquet(path).where(~F.col(DELETED)).drop(DELETED, BUCKET)
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                order_by: Sequence[str], deleted: str) -> DataFrame:
+    """The newest row per key over all batches; keys whose newest row is marked ``deleted`` have none."""
+    return latest(read_batches(spark, path, schema), keys, order_by).where(~F.col(deleted)).drop(deleted)
 
 
-def insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], buckets: int = 64) -> None:
-    """Add rows whose key is not in the table yet; copies of a key count once.
+def compact(spark: SparkSession, path: str, new_path: str, schema: T.StructType, keys: Sequence[str],
+            order_by: Sequence[str]) -> None:
+    """Write the newest row per key, deletion markers included, to a table at ``new_path``.
 
-    Use for keys whose rows never change, such as record coordinates: a
-    redelivered or replayed record leaves the table as it is.
+    Later batches, and replays of earlier ones, go on in the new table; the old one stays as it is.
     """
-    fresh = batch.dropDuplicates(list(keys)).withColumn(BUCKET, bucket_of(keys, buckets))
+    append_batch(latest(read_batches(spark, path, schema), keys, order_by), new_path, COMPACTED)
+
+
+def insert_new(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
+    """Add the records whose (topic, partition, offset) no other batch of the table holds; copies count once.
+
+    Rows lie in blocks of offsets. A batch is compared with the keys of the
+    blocks between its first and its last one only.
+    """
+    block = F.floor(F.col("offset") / BLOCK_OFFSETS).cast("int")
+    fresh = batch.withColumn(BLOCK, block)
     if exists(spark, path):
-        current = spark.read.parquet(path).select(*keys)
-        fresh = fresh.join(current, list(keys), "left_anti")
-    fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+        first, last = batch.agg(F.min(block), F.max(block)).first()
+        held = read_parquet(spark, path, with_batch(batch.schema, T.StructField(BLOCK, T.IntegerType())))
+        held = held.where(F.col(BLOCK).between(first, last) & (F.col(BATCH) != batch_id))
+        fresh = fresh.join(held.select(*COORDINATES), list(COORDINATES), "left_anti")
+    # A block of one topic partition holds a bounded number of offsets, so no task gets more than that.
+    blocks = fresh.repartition("topic", "partition", BLOCK).dropDuplicates([*COORDINATES, BLOCK])
+    append_batch(blocks.select(*batch.columns, BLOCK), path, batch_id, [BLOCK])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -154,10 +142,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict[str, str] | None = None) -> None:
     """Write flat rows to a relational table over JDBC.
 

@@ -12,19 +12,19 @@ from pyspark.sql import types as T
 from rowform.operators.flatten import chosen_fields, flatten, flatten_key, flatten_value, output_schema, split_names
 
 SCALARS = T.StructType([
-    T.StructField("boolean", T.BooleanType()), T.StructField("int8", T.ByteType()),
-    T.StructField("int16", T.ShortType()), T.StructField("int32", T.IntegerType()),
-    T.StructField("int64", T.LongType()), T.StructField("float32", T.FloatType()),
-    T.StructField("float64", T.DoubleType()), T.StructField("string", T.StringType()),
-    T.StructField("bytes", T.BinaryType()),
+    T.StructField("paid", T.BooleanType()), T.StructField("floor", T.ByteType()),
+    T.StructField("door", T.ShortType()), T.StructField("visits", T.IntegerType()),
+    T.StructField("serial", T.LongType()), T.StructField("slope", T.FloatType()),
+    T.StructField("area", T.DoubleType()), T.StructField("street", T.StringType()),
+    T.StructField("seal", T.BinaryType()),
 ])
-SCALAR_ROW = (True, 8, 2, 3, 4, 1.0, 2.0, "TestString", b"TestBytes")
+SCALAR_ROW = (False, -5, 310, 70_000, 5_000_000_000, 0.25, 81.5, "Kaivokatu", b"\x00\xfe")
 NESTED = T.StructType([
-    T.StructField("array", T.ArrayType(T.BooleanType())),
-    T.StructField("map", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("record", T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.ByteType())])),
+    T.StructField("alarms", T.ArrayType(T.BooleanType())),
+    T.StructField("labels", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("site", T.StructType([T.StructField("town", T.StringType()), T.StructField("level", T.ByteType())])),
 ])
-NESTED_ROW = ([True, False], {"key": "value"}, ("John", 42))
+NESTED_ROW = ([False, None], {"wing": "north"}, ("Turku", 3))
 
 
 def envelope(spark, payload_type, payload, side="value"):
@@ -35,7 +35,7 @@ def envelope(spark, payload_type, payload, side="value"):
         T.StructField("key", payload_type if side == "key" else other),
         T.StructField("value", payload_type if side == "value" else other),
     ])
-    row = (None, 0, 0, payload, "test") if side == "key" else (None, 0, 0, "test", payload)
+    row = ("rooms", 4, 17, payload, "other side") if side == "key" else ("rooms", 4, 17, "other side", payload)
     return spark.createDataFrame([row], schema)
 
 
@@ -45,13 +45,13 @@ def test_split_names_is_verbatim():
 
 
 def test_chosen_fields_rule():
-    assert chosen_fields(NESTED) == ["array", "map", "record"]
+    assert chosen_fields(NESTED) == ["alarms", "labels", "site"]
     assert chosen_fields(SCALARS) == []
-    assert chosen_fields(NESTED, include="int", exclude="map,Record") == ["array", "record"]
+    assert chosen_fields(NESTED, include="doo", exclude="labels,Site") == ["alarms", "site"]
     both = T.StructType([*SCALARS.fields[:2], *NESTED.fields])
-    assert chosen_fields(both, include="boolean,array", exclude="array") == ["boolean", "map", "record"]
-    assert output_schema(NESTED, exclude="map")["map"].dataType == NESTED["map"].dataType
-    assert output_schema(NESTED)["map"] == T.StructField("map", T.StringType(), False)
+    assert chosen_fields(both, include="paid,alarms", exclude="alarms") == ["paid", "labels", "site"]
+    assert output_schema(NESTED, exclude="labels")["labels"].dataType == NESTED["labels"].dataType
+    assert output_schema(NESTED)["labels"] == T.StructField("labels", T.StringType(), False)
 
 
 @pytest.mark.parametrize("side", ["key", "value"])
@@ -59,11 +59,11 @@ def test_scalars_unchanged_by_default_and_strings_when_included(spark, side):
     df = envelope(spark, SCALARS, SCALAR_ROW, side)
     fn = flatten_key if side == "key" else flatten_value
     assert fn(df).schema[side].dataType == SCALARS
-    included = fn(df, include="boolean,int8,int16,int32,int64,float32,float64,bytes")
+    included = fn(df, include="paid,floor,door,visits,serial,slope,area,seal")
     payload_type = included.schema[side].dataType
     assert all(isinstance(f.dataType, T.StringType) for f in payload_type.fields)
     other = "value" if side == "key" else "key"
-    assert included.first()[other] == "test"
+    assert included.first()[other] == "other side"
 
 
 @pytest.mark.parametrize("side", ["key", "value"])
@@ -71,9 +71,9 @@ def test_nested_fields_become_text_and_exclusion_keeps_them(spark, side):
     df = envelope(spark, NESTED, NESTED_ROW, side)
     fn = flatten_key if side == "key" else flatten_value
     out = fn(df).first()[side]
-    assert out["record"] == '{"record": {"name": "John", "age": 42}}'
-    assert fn(df, "plain").first()[side]["record"] == '{"name":"John","age":42}'
-    kept = fn(df, exclude="array,map,record")
+    assert out["site"] == '{"site": {"town": "Turku", "level": 3}}'
+    assert fn(df, "plain").first()[side]["site"] == '{"town":"Turku","level":3}'
+    kept = fn(df, exclude="alarms,labels,site")
     assert kept.schema[side].dataType == NESTED
 
 
@@ -83,8 +83,8 @@ def test_tombstone_stays_null(spark, side):
     fn = flatten_key if side == "key" else flatten_value
     assert fn(df).first()[side] is None
     nulls = envelope(spark, NESTED, (None, None, None), side)
-    assert fn(nulls).first()[side] == Row(array='{"array": null}', map='{"map": null}', record='{"record": null}')
-    assert fn(nulls, "plain").first()[side] == Row(array="null", map="null", record="null")
+    assert fn(nulls).first()[side] == Row(alarms='{"alarms": null}', labels='{"labels": null}', site='{"site": null}')
+    assert fn(nulls, "plain").first()[side] == Row(alarms="null", labels="null", site="null")
 
 
 def test_schemaless_payload_passes_through(spark):
@@ -94,22 +94,42 @@ def test_schemaless_payload_passes_through(spark):
         flatten_value(spark.createDataFrame([("t", 1)], "topic string, value int"))
 
 
-def test_whole_row_payload_and_readme_example(spark):
-    element = T.StructType([T.StructField("id", T.StringType()), T.StructField("value", T.IntegerType())])
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
-                           T.StructField("subElements", T.ArrayType(element))])
-    df = spark.createDataFrame([("foo", "bar", [("baz", 1), ("qux", 2)])], schema)
-    assert flatten(df, "plain").first() == Row(id="foo", name="bar",
-                                              subElements='[{"id":"baz","value":1},{"id":"qux","value":2}]')
-    assert flatten(df, "extended").first()["subElements"] == (
-        '{"subElements": [{"id": "baz", "value": {"$numberInt": "1"}}, {"id": "qux", "value": {"$numberInt": "2"}}]}')
+def test_whole_row_payload(spark):
+    df = spark.createDataFrame([(9, [("bolt", 4), ("nut", None)])], "box int, parts array<struct<part:string,count:int>>")
+    assert flatten(df, "plain").first() == Row(box=9, parts='[{"part":"bolt","count":4},{"part":"nut","count":null}]')
+    assert flatten(df, "extended").first()["parts"] == (
+        '{"parts": [{"part": "bolt", "count": {"$numberInt": "4"}}, {"part": "nut", "count": null}]}')
+
+
+def test_time_of_day_survives_an_earlier_step(spark):
+    times = T.StructType([T.StructField("opens", T.IntegerType(), metadata={"logicalType": "time-millis"}), *NESTED.fields])
+    df = envelope(spark, times, (11_655_000, *NESTED_ROW))
+    assert flatten_value(flatten_value(df), "plain", include="opens").first()["value"]["opens"] == '"03:14:15"'
+
+
+def test_defaults_are_read_by_type(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType())] + [
+        T.StructField(name, T.DataType.fromDDL(ddl), metadata={"default": default, **more}) for name, ddl, default, more in [
+            ("day", "date", "19226", {}), ("at", "timestamp", "1661138055000", {}),
+            ("fine", "timestamp", "1661138055000001", {"logicalType": "timestamp-micros"}),
+            ("raw", "binary", r'"\u00ff\u0001"', {}), ("cost", "decimal(8,2)", r'"\u0004\u00d2"', {}),
+            ("debt", "decimal(8,2)", r'"\u00ff"', {}), ("none", "array<int>", "[]", {}), ("some", "array<int>", "[1, null]", {}),
+            ("tags", "map<string,int>", '{"a": 1}', {}), ("spot", "struct<x:int,y:string>", '{"x": 4, "y": "b"}', {})]])
+    df = spark.createDataFrame([(1,) + (None,) * 10], schema)
+    kept = flatten(df, "plain", exclude="none,some,tags,spot").first()
+    assert str(kept["day"]) == "2022-08-22" and bytes(kept["raw"]) == b"\xff\x01"
+    assert str(kept["cost"]) == "12.34" and str(kept["debt"]) == "-0.01"
+    assert kept["none"] == [] and kept["some"] == [1, None] and kept["tags"] == {"a": 1} and kept["spot"] == Row(x=4, y="b")
+    text = flatten(df, "plain", include="at,fine").first()
+    assert text["at"] == text["fine"] == '"2022-08-22T03:14:15Z"'
+    assert (text["none"], text["spot"]) == ("[]", '{"x":4,"y":"b"}')
 
 
 def test_second_pass_encodes_included_fields_again(spark):
     df = envelope(spark, T.StructType([*NESTED.fields, T.StructField("n", T.IntegerType())]), (*NESTED_ROW, 5))
     once = flatten_value(df, include="n")
     twice = flatten_value(once, include="n").first()["value"]
-    assert twice["record"] == once.first()["value"]["record"]
+    assert twice["site"] == once.first()["value"]["site"]
     assert json.loads(twice["n"]) == {"n": '{"n": 5}'}
 
 
@@ -125,8 +145,8 @@ def test_odd_field_names(spark):
 def test_plan_is_one_narrow_projection(spark, tmp_path):
     path = str(tmp_path / "records")
     envelope(spark, NESTED, NESTED_ROW).write.parquet(path)
-    df = flatten_value(spark.read.parquet(path), "plain").where(F.col("offset") == 0).select("offset", "value.record")
+    df = flatten_value(spark.read.parquet(path), "plain").where(F.col("offset") == 17).select("offset", "value.site")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "PushedFilters: [IsNotNull(offset), EqualTo(offset,0)]" in plan
-    assert "array" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "PushedFilters: [IsNotNull(offset), EqualTo(offset,17)]" in plan
+    assert "alarms" not in plan.split("ReadSchema:")[1].split("\n")[0]

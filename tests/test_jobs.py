@@ -11,6 +11,7 @@ from decimal import Context, Decimal, localcontext
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowform.plans import encodings, loads, settings_reports, streams, topic_views
 from rowform.plans.loads import backfill_window, topic_rows
@@ -44,14 +45,21 @@ def test_profile_upsert_matches_last_record_by_offset(spark, folder):
     assert all(emails[r.user_id] == r.email for r in got.select("user_id", "email").collect())
 
 
-def test_upsert_rerun_and_replay_change_nothing(spark, folder):
+def test_profile_batches_in_any_order_and_replayed_give_the_batch_table(spark, folder):
     path = scratch(spark, "upsert")
-    updates = loads.profile_updates(read_table(spark, folder, "profile_changes"))
-    loads.apply_profile_updates(spark, path, updates)
-    first = bag(loads.read_profiles(spark, path).collect())
-    loads.apply_profile_updates(spark, path, updates)
-    loads.apply_profile_updates(spark, path, updates.where("_offset < 20"))
-    assert bag(loads.read_profiles(spark, path).collect()) == first
+    changes = read_table(spark, folder, "profile_changes")
+    schema = loads.profile_updates(changes).schema
+    assert loads.read_profiles(spark, path, schema).count() == 0
+    tables.append_batch(loads.profile_updates(changes.limit(0)), path, 0)
+    assert loads.read_profiles(spark, path, schema).count() == 0
+    for batch in (3, 1, 2, 1):
+        tables.append_batch(loads.profile_updates(changes.where((F.col("offset") % 3) + 1 == batch)), path, batch)
+    expected = bag(loads.profile_upsert_load(spark, folder).collect())
+    assert bag(loads.read_profiles(spark, path, schema).collect()) == expected
+    smaller = scratch(spark, "compacted")
+    tables.compact(spark, path, smaller, schema, ["user_id"], ["_offset"])
+    tables.append_batch(loads.profile_updates(changes.where("offset < 20")), smaller, 1)
+    assert bag(loads.read_profiles(spark, smaller, schema).collect()) == expected
 
 
 def test_profile_state_as_of_matches_brute_force(spark, folder):
@@ -70,9 +78,11 @@ def test_coordinate_keyed_load_collapses_copies_and_reruns(spark, folder):
     assert got.count() == src.select("topic", "partition", "offset").distinct().count()
     path = scratch(spark, "coords")
     rows = topic_rows(src)
-    tables.insert_new(spark, path, rows, ["topic", "partition", "offset"])
-    tables.insert_new(spark, path, rows, ["topic", "partition", "offset"])
-    assert bag(tables.read_keyed(spark, path).collect()) == bag(got.collect())
+    tables.insert_new(spark, path, rows.limit(0), 0)
+    tables.insert_new(spark, path, rows.where("offset < 30"), 1)
+    for batch in (2, 2, 3):
+        tables.insert_new(spark, path, rows, batch)
+    assert bag(tables.read_batches(spark, path, rows.schema).collect()) == bag(got.collect())
 
 
 def test_extended_round_trip_is_exact(spark, folder):
@@ -373,24 +383,19 @@ def test_width_quantiles_are_ordered_and_end_at_the_maximum(spark, sf0001):
         assert q.texts == maxima[key].texts
 
 
-def test_upsert_deletes_revives_and_ignores_older_replays(spark):
-    path = scratch(spark, "upsert-rules")
-    schema = "user_id long, email string, _offset long, _tombstone boolean"
+def test_latest_rows_follow_deletions_revivals_and_older_replays(spark):
+    path = scratch(spark, "latest")
+    schema = T._parse_datatype_string("user_id long, email string, _offset long, gone boolean")
 
-    def apply(rows):
-        tables.upsert(spark, path, spark.createDataFrame(rows, schema), ["user_id"], ["_offset"], deleted="_tombstone")
+    def live(batch, rows):
+        tables.append_batch(tables.latest(spark.createDataFrame(rows, schema), ["user_id"], ["_offset"]), path, batch)
+        now = tables.read_latest(spark, path, schema, ["user_id"], ["_offset"], deleted="gone")
+        return sorted((r.user_id, r.email) for r in now.collect())
 
-    def live():
-        return sorted((r.user_id, r.email) for r in tables.read_current(spark, path).drop("_offset").collect())
-
-    apply([(1, "a@x", 1, False), (2, "b@x", 2, False), (1, "a2@x", 3, False)])
-    assert live() == [(1, "a2@x"), (2, "b@x")]
-    apply([(1, None, 4, True)])
-    assert live() == [(2, "b@x")]
-    apply([(1, "a2@x", 3, False), (2, "b0@x", 0, False)])
-    assert live() == [(2, "b@x")]
-    apply([(1, "a3@x", 5, False)])
-    assert live() == [(1, "a3@x"), (2, "b@x")]
+    assert live(0, [(1, "a@x", 1, False), (2, "b@x", 2, False), (1, "a2@x", 3, False)]) == [(1, "a2@x"), (2, "b@x")]
+    assert live(1, [(1, None, 4, True)]) == [(2, "b@x")]
+    assert live(2, [(1, "a2@x", 3, False), (2, "b0@x", 0, False)]) == [(2, "b@x")]
+    assert live(3, [(1, "a3@x", 5, False)]) == [(1, "a3@x"), (2, "b@x")]
 
 
 def test_batch_appends_are_idempotent_per_batch_id(spark):
@@ -400,14 +405,7 @@ def test_batch_appends_are_idempotent_per_batch_id(spark):
     tables.append_batch(first, path, 0)
     tables.append_batch(second, path, 1)
     tables.append_batch(second, path, 1)
-    assert sorted(tuple(r) for r in tables.read_batches(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
-
-
-def test_insert_new_keeps_the_first_row_per_key(spark):
-    path = scratch(spark, "insert-new")
-    tables.insert_new(spark, path, spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, s string"), ["k"])
-    tables.insert_new(spark, path, spark.createDataFrame([(2, "b"), (3, "c")], "k int, s string"), ["k"])
-    assert sorted(tuple(r) for r in tables.read_keyed(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert sorted(tuple(r) for r in tables.read_batches(spark, path, first.schema).collect()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
 def test_relational_tables_reject_nested_columns(spark):

@@ -45,7 +45,7 @@ def test_binary_is_unbroken_padded_base64(spark):
 
 def test_struct_array_map(spark):
     record = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.ByteType())])
-    assert plain(spark, record, [("John", 42)]) == ['{"name":"John","age":42}']
+    assert plain(spark, record, [("Turku", 3)]) == ['{"name":"Turku","age":3}']
     assert plain(spark, record, [(None, None)]) == ['{"name":null,"age":null}']
     assert plain(spark, T.ArrayType(T.StringType()), [["foo", None, "bar"], [], None]) == ['["foo",null,"bar"]', "[]", "null"]
     out = plain(spark, T.MapType(T.StringType(), T.StringType()), [{"foo": "bar", "baz": "bat"}, {}])
@@ -62,16 +62,10 @@ def test_map_keys_are_key_text(spark):
 
 
 def test_deep_nesting(spark):
-    dtype = T.StructType([
-        T.StructField("string", T.StringType()),
-        T.StructField("nestedStruct", T.StructType([
-            T.StructField("array", T.ArrayType(T.IntegerType())), T.StructField("bytes", T.BinaryType())])),
-        T.StructField("map", T.MapType(T.IntegerType(), T.StructType([T.StructField("int", T.IntegerType())]))),
-    ])
-    row = ("foobar", ([4, 2], b"test"), {1: (3,), 2: (None,)})
+    dtype = T.DataType.fromDDL("struct<crate:string,inside:struct<slots:array<int>,seal:binary>,shelves:map<int,struct<load:int>>>")
+    row = ("K-7", ([12, 0], b"\x01\x02"), {5: (90,), 6: (None,)})
     assert json.loads(plain(spark, dtype, [row])[0]) == {
-        "string": "foobar", "nestedStruct": {"array": [4, 2], "bytes": "dGVzdA=="},
-        "map": {"1": {"int": 3}, "2": {"int": None}}}
+        "crate": "K-7", "inside": {"slots": [12, 0], "seal": "AQI="}, "shelves": {"5": {"load": 90}, "6": {"load": None}}}
 
 
 def test_decimal_is_exact_at_column_scale(spark):

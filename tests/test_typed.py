@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,7 @@ def test_golden_strings(spark):
     assert typed(spark, T.StringType(), ["bar"], wrapper="value", name="foo") == ['{"value": "bar"}']
     assert typed(spark, T.LongType(), [42], "extended", name="foo") == ['{"foo": {"$numberLong": "42"}}']
     record = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.ByteType())])
-    assert typed(spark, record, [("John", 42)], name="record") == ['{"record": {"name": "John", "age": 42}}']
+    assert typed(spark, record, [("Turku", 3)], name="record") == ['{"record": {"name": "Turku", "age": 3}}']
     element = T.StructType([T.StructField("id", T.StringType()), T.StructField("value", T.IntegerType())])
     out = typed(spark, T.ArrayType(element), [[("baz", 1), ("qux", 2)]], "extended", name="subElements")
     assert out == ['{"subElements": [{"id": "baz", "value": {"$numberInt": "1"}}, '
@@ -60,10 +61,11 @@ def test_decimals(spark):
     wide = T.DecimalType(38, 10)
     values = [Decimal("1234567890123456789012345678.1234560000"), Decimal("1234567890123456789012345678.1234567800"),
               Decimal(0)]
-    out = typed(spark, wide, values)
+    with pytest.raises(Exception, match="field 'f': more than 34 significant digits"):
+        typed(spark, wide, values)
+    out = typed(spark, wide, [values[0], values[2]])
     assert out[0] == '{"f": {"$numberDecimal": "1234567890123456789012345678.123456"}}'
-    assert out[1] is None
-    assert out[2] == '{"f": {"$numberDecimal": "0E-10"}}'
+    assert out[1] == '{"f": {"$numberDecimal": "0E-10"}}'
     df = spark.createDataFrame([(v,) for v in values + [None]], T.StructType([T.StructField("d", wide)]))
     assert [r[0] for r in df.select(decimal_fits(F.col("d"), wide)).collect()] == [True, False, True, True]
 
