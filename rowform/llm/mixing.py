@@ -21,6 +21,8 @@ from rowform.llm.common import stored, words
 
 #: Blocks that each source is cut into, whatever its size.
 BLOCKS = 1024
+#: Parts that each output shard is shuffled in, so that more tasks than shards can work.
+SLICES = 1024
 #: Rows of the block plan that may be broadcast; larger plans are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -138,8 +140,10 @@ def mix_documents(
     return (
         draws(keyed, plan, plan_rows)
         .select("doc", F.posexplode("mix_shards").alias("copy", "mix_shard"))
-        .repartition("mix_shard")
-        .sortWithinPartitions("mix_shard", F.xxhash64("doc.doc_id", "copy", F.lit(seed)))
+        .withColumn("turn", F.xxhash64("doc.doc_id", "copy", F.lit(seed)))
+        .withColumn("slice", F.pmod("turn", F.lit(SLICES)))
+        .repartition("mix_shard", "slice")
+        .sortWithinPartitions("mix_shard", "slice", "turn")
         .select("doc.*")
     )
 
