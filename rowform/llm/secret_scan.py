@@ -63,9 +63,10 @@ def _tested(tokens: DataFrame) -> DataFrame:
         F.when(is_hex, F.lower("text")).otherwise(F.translate("text", "-_", "+/")).alias("plain"),
     )
     tokens = tokens.withColumn("symbols", F.array_remove(F.split("plain", ""), ""))
-    same = F.transform("symbols", lambda c: (F.col("n") - F.length(F.replace(F.col("plain"), c, F.lit("")))).cast("double"))
+    held = lambda c: (F.col("n") - F.length(F.replace(F.col("plain"), c, F.lit("")))).cast("double")
+    squares = F.transform(F.array_distinct("symbols"), lambda c: held(c) * held(c))
     centred = F.transform("symbols", lambda c: F.position(c, F.col("digits")) - (F.col("size") + 1) / 2)
-    tokens = tokens.select("*", (F.col("size") / F.col("n") * _total(same) - F.col("n")).alias("chi2"), centred.alias("x"))
+    tokens = tokens.select("*", (F.col("size") / F.col("n") * _total(squares) - F.col("n")).alias("chi2"), centred.alias("x"))
     pairs = F.zip_with(F.slice("x", F.lit(1), F.col("n") - 1), F.slice("x", F.lit(2), F.col("n") - 1), lambda a, b: a * b)
     tokens = tokens.withColumn("pairs", pairs)
     free, steps = F.col("size") - 1, F.col("n") - 1
