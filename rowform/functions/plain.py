@@ -89,6 +89,16 @@ def plain_key_text(k: Column, dtype: T.DataType) -> Column:
     return k.cast("string")
 
 
+def _text_keyed(m: Column, dtype: T.DataType) -> Column:
+    """The map with member names for keys. Of instants within one millisecond, which share a name, the last entry stays."""
+    if not isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.transform_keys(m, lambda k, _v: plain_key_text(k, dtype))
+    names = F.transform(F.map_keys(m), lambda k: plain_key_text(k, dtype))
+    entries = F.arrays_zip(names.alias("name"), F.map_values(m).alias("value"))
+    last = F.filter(entries, lambda e, i: F.array_position(F.reverse(names), e["name"]) == F.size(names) - i)
+    return F.map_from_entries(last)
+
+
 def prepare(c: Column, dtype: T.DataType, hints: Hints, path: str) -> Column:
     """Rewrite a value so that ``to_json`` writes it as plain JSON."""
     if not needs_preparing(dtype, hints, path):
@@ -110,7 +120,7 @@ def prepare(c: Column, dtype: T.DataType, hints: Hints, path: str) -> Column:
         check_map_key(dtype.keyType, path)
         m = c
         if _key_needs_text(dtype.keyType):
-            m = F.transform_keys(m, lambda k, _v: plain_key_text(k, dtype.keyType))
+            m = _text_keyed(m, dtype.keyType)
         if needs_preparing(dtype.valueType, hints, path):
             m = F.transform_values(m, lambda _k, v: prepare(v, dtype.valueType, hints, path))
         return m

@@ -52,6 +52,14 @@ def test_struct_array_map(spark):
     assert json.loads(out[0]) == {"baz": "bat", "foo": "bar"} and out[1] == "{}"
 
 
+def test_timestamp_keys_within_a_millisecond_share_a_member(spark):
+    df = spark.sql("""SELECT map(timestamp'2022-08-22 03:00:00.0015', 0, timestamp'2022-08-22 03:00:00.0019', 1,
+                                 timestamp'2022-08-22 03:00:00.002', 2) AS f
+                      UNION ALL SELECT map_from_arrays(array(), array()) UNION ALL SELECT NULL""")
+    out = [r[0] for r in df.select(json_column(F.col("f"), df.schema["f"], "plain")).collect()]
+    assert out == ['{"2022-08-22T03:00:00.001Z":1,"2022-08-22T03:00:00.002Z":2}', "{}", "null"]
+
+
 def test_map_keys_are_key_text(spark):
     out = plain(spark, T.MapType(T.IntegerType(), T.LongType()), [{2: 1, 10: 3_000_000_000}])
     assert json.loads(out[0]) == {"2": 1, "10": 3_000_000_000}
