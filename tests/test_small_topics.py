@@ -76,3 +76,42 @@ def test_revenue_is_exact_and_counts_an_order_once_per_article(spark):
              f'{{"lines": [{line(chr(34) + "a" + chr(34), 2, "null")}]}}', '{"lines": null}', '{"lines": []}', None]
     orders = spark.createDataFrame([("EUR", t) for t in texts], "currency string, lines string")
     assert bag(article_totals(orders).collect()) == bag([("EUR", "a", 2, 6, Decimal("0.40")), ("EUR", None, 1, 0, Decimal("0.00"))])
+
+
+def test_telemetry_rows_hold_plain_text_and_a_struct_location(spark):
+    root = tempfile.mkdtemp()
+    value = "struct<device_id:string,temperature_c:float,metrics:map<string,double>,samples:array<float>,firmware_blob:binary,location:struct<lat:double,lon:double>>"
+    put(spark, root, "device_readings", [
+        ("t", 0, 1, NOON, ("d", "s"), ("d", 21.5, {"volt": 3.0}, [0.5, None], bytearray(b"\x01\x02"), (1.5, None))),
+        ("t", 0, 2, NOON, None, (None, None, None, [], None, None)),
+        ("t", 0, 3, NOON, ("d", None), None),
+    ], RECORD.format(key="struct<device_id:string,site:string>", value=value))
+    assert bag(loads.telemetry_to_table(spark, root).collect()) == bag([
+        ("t", 0, 1, NOON, "d", "s", "d", "21.5", '{"volt":3.0}', "[0.5,null]", '"AQI="', {"lat": 1.5, "lon": None}),
+        ("t", 0, 2, NOON, None, None, None, "null", "null", "[]", "null", None),
+        ("t", 0, 3, NOON, "d", None, None, None, None, None, None, None)])
+
+
+def test_key_step_then_value_step_take_field_lists_as_written(spark):
+    root = tempfile.mkdtemp()
+    put(spark, root, "order_records", [
+        ("shop.orders.eu", 0, 1, NOON, (5, "X"), (Decimal("1.50"), "ring", [("a",)], ["t", None])),
+        ("shop.orders.eu", 0, 2, NOON, None, (None, None, None, None)),
+        ("shop.orders.eu", 0, 3, NOON, (None, "Y"), None),
+        ("shop.orders.us", 0, 1, NOON, (5, "X"), None),
+    ], RECORD.format(key="struct<order_id:long,account_id:string>",
+                     value="struct<total:decimal(12,2),note:string,lines:array<struct<sku:string>>,tags:array<string>>"))
+    assert bag(loads.key_and_value_chain(spark, root).collect()) == bag([
+        ("shop.orders.eu", 0, 1, NOON, '{"order_id": 5}', "X", Decimal("1.50"), '{"note": "ring"}', [{"sku": "a"}], '{"tags": ["t", null]}'),
+        ("shop.orders.eu", 0, 2, NOON, None, None, None, '{"note": null}', None, '{"tags": null}'),
+        ("shop.orders.eu", 0, 3, NOON, '{"order_id": null}', "Y", None, None, None, None)])
+
+
+def test_widths_count_characters_and_bytes_of_the_longest_text(spark):
+    root = tempfile.mkdtemp()
+    put(spark, root, "schema_fields", [], "field_id long, subject string, version int, field_path string, avro_type string, logical_type string, default_json string")
+    for name in topic_views.WIDTH_TABLES:
+        rows = [("a", 0, i, NOON, (1,), v) for i, v in enumerate([(["é"],), (None,), None])] if name == "order_records" else []
+        put(spark, root, name, rows, RECORD.format(key="struct<id:long>", value="struct<tags:array<string>>"))
+    assert bag(topic_views.text_column_width_max(spark, root).collect()) == bag([
+        ("order_records", "tags", "plain", len('["é"]'), 6, 2), ("order_records", "tags", "relaxed", len('{"tags": ["é"]}'), 16, 2)])
