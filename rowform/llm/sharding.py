@@ -6,21 +6,26 @@ shard takes rows up to its capacity; what overflows continues clockwise to the
 next shard with room. Spark counts the rows of each place, the walk around the
 ring runs over those counts alone (one number per place, however large the
 data), and Spark then ranks the rows within their places and looks their shard
-up, so no task holds more than its places' rows.
+up. Places crowded by a very common key are ranked in parts, dealt by a hash of the row.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Places on the ring. The plan has about one row per place, which bounds its size.
 RING_PLACES = 1 << 16
+#: Parts in which the rows of a crowded place are ranked, so that a very common key takes many tasks.
+PARTS = 256
+#: A place is crowded if it holds more than this many rows and more than a thousandth of all.
+CROWD = 10_000
 
 
 def place_owners(shards: int, virtual_nodes: int = 512) -> list[int]:
@@ -78,6 +83,33 @@ def fill(owners: Sequence[int], counts: dict[int, int], room: Sequence[int]) ->
     return plan
 
 
+def _place(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(RING_PLACES)).cast("int")
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """Hash of a row's columns but those that hold maps or variants, which have no hash."""
+    hashed = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema if not re.search(r"\b(map<|variant)", f.dataType.simpleString())]
+    return F.xxhash64(*hashed) if hashed else F.lit(0).cast("long")
+
+
+def _ranked(df: DataFrame, key: str, counts: dict[int, int]) -> DataFrame:
+    """Every row (``row``) with its ``own_place`` and ``rank`` there, from 0; crowded places are ranked part by part."""
+    least = max(CROWD, sum(counts.values()) // 1000)
+    crowded = [place for place, n in counts.items() if n > least]
+    part = F.pmod("hash", F.lit(PARTS)).cast("int")
+    placed = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), _place(key).alias("own_place"), _row_hash(df).alias("hash"))
+    placed = placed.withColumn("part", F.when(F.col("own_place").isin(crowded), part).otherwise(0) if crowded else F.lit(0))
+    in_part = Window.partitionBy("own_place", "part").orderBy(F.xxhash64("key", F.lit(1)), "key", "hash")
+    ranked = placed.withColumn("rank", F.row_number().over(in_part).cast("long") - 1)
+    if not crowded:
+        return ranked
+    sizes = placed.where(F.col("own_place").isin(crowded)).groupBy("own_place", "part").agg(F.count("*").alias("n"))
+    before = sizes.select("own_place", "part", (F.sum("n").over(Window.partitionBy("own_place").orderBy("part")) - F.col("n")).alias("before"))
+    # At most a thousand places are crowded, so this side has at most 256,000 rows.
+    return ranked.join(F.broadcast(before), ["own_place", "part"], "left").withColumn("rank", F.col("rank") + F.coalesce("before", F.lit(0)))
+
+
 def assign_shards(
     df: DataFrame, shards: int, key: str = "doc_id", slack: float = 0.0, virtual_nodes: int = 512
 ) -> DataFrame:
@@ -91,17 +123,13 @@ def assign_shards(
     """
     spark: SparkSession = df.sparkSession
     df = df.drop("shard", "slot")
-    place = F.pmod(F.xxhash64(F.col(key)), F.lit(RING_PLACES)).cast("int")
-    counts = {r["place"]: r["n"] for r in df.groupBy(place.alias("place")).agg(F.count("*").alias("n")).collect()}
+    counts = {r["place"]: r["n"] for r in df.groupBy(_place(key).alias("place")).agg(F.count("*").alias("n")).collect()}
     plan = fill(place_owners(shards, virtual_nodes), counts, capacities(sum(counts.values()), shards, slack))
-    segments = spark.createDataFrame(plan, "_place int, _first long, _end long, shard int, _slot long")
-    in_place = Window.partitionBy("_own_place").orderBy(F.xxhash64(F.col(key), F.lit(1)), F.col(key))
-    ranked = df.withColumn("_own_place", place).withColumn("_rank", F.row_number().over(in_place).cast("long") - 1)
-    found = (F.col("_own_place") == F.col("_place")) & F.col("_rank").between(F.col("_first"), F.col("_end") - 1)
+    segments = spark.createDataFrame(plan, "place int, first long, end long, shard int, first_slot long")
+    found = (F.col("own_place") == F.col("place")) & F.col("rank").between(F.col("first"), F.col("end") - 1)
     return (
-        ranked.join(F.broadcast(segments), found)
-        .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-        .select(*df.columns, "shard", "slot")
+        _ranked(df, key, counts).join(F.broadcast(segments), found)
+        .select("row.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"))
     )
 
 
