@@ -1,7 +1,8 @@
 """Main text of web pages: semantic mark-up first, then removal of site templates.
 
-Pages are parsed once into text blocks. Elements that never hold the article
-(menus, footers, forms, scripts and the like) go at once. What is left of the
+Pages are parsed once into text blocks. Elements beside the article
+(menus, footers, forms, scripts and the like) go at once, unless one is wrapped
+around the article or the whole page. What is left of the
 page is cut into element subtrees, each with a hash of its structure and text.
 Spark counts, for every host, the different pages that hold a subtree; subtrees
 that recur on many pages of a host belong to its template and are deleted.
@@ -29,6 +30,13 @@ DROPPED_NAMES = re.compile(
     r"|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|footer|masthead|comments?|respond|disqus|related|share|social|pagination)([-_].*)?",
     re.IGNORECASE,
 )
+#: Of these, elements and names of parts that often hold articles of their own, such as comments and teasers.
+BESIDE = frozenset("nav header footer aside dialog menu".split())
+BESIDE_NAMES = re.compile(
+    r"(ads?|adverts?|advertisement|banner|sponsor(ed)?|promo|widget|comments?|respond|disqus|related|share|social|newsletter)([-_].*)?", re.IGNORECASE
+)
+#: Why an element is dropped: it may be a wrapper of the whole page, stands beside the article, or never holds readable text.
+WRAPPER, PART, NO_TEXT = 1, 2, 3
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
@@ -45,12 +53,21 @@ LIMITS = frozenset("ul ol dl table body div section article main aside nav heade
 
 
 class _Page(HTMLParser):
-    """Collects text blocks and the subtrees around them while a page is parsed."""
+    """Collects text blocks and the subtrees around them while a page is parsed.
+
+    Elements are numbered in order; those in ``wrappers`` are not dropped.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.elements = 0
         self.open: list[tuple[str, bool, int, object]] = []  # tag, dropped, first block, hash of the content
-        self.dropping = 0
+        self.dropping: list[tuple[int, int]] = []  # number of each open dropped element, and the strongest reason so far
+        self.shown = 0  # characters outside dropped elements
+        self.hidden: dict[str, tuple[int, set[int]]] = {}  # dropped elements around the outermost articles and main parts
+        self.hidden_article = 0  # characters of such articles
+        self.around: list[int] | None = None  # dropped elements that hold all dropped text
         self.inside = {tag: 0 for tag in ARTICLE}
         self.parts: list[str] = []
         self.blocks: list[tuple[str, bool, bool]] = []  # text, inside article, inside main
@@ -77,16 +94,31 @@ class _Page(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        dropped = tag in DROPPED or (tag not in ("html", "body", "main") and any(
-            name in ("class", "id") and any(DROPPED_NAMES.fullmatch(word) for word in (value or "").split())
-            or name == "role" and (value or "").lower() in DROPPED_ROLES
-            for name, value in attrs
-        ))
-        self.dropping += dropped
+        self.elements += 1
+        reason = self._reason(tag, attrs) if self.elements not in self.wrappers else 0
+        dropped = reason > 0
         if tag in self.inside:
+            if self.dropping and not any(self.inside.values()) and self.dropping[-1][1] <= (PART if tag == "main" else WRAPPER):
+                depth, around = self.hidden.get(tag, (len(self.dropping), set()))
+                if len(self.dropping) <= depth:
+                    found = {number for number, _ in self.dropping}
+                    self.hidden[tag] = len(self.dropping), found | around if len(self.dropping) == depth else found
             self.inside[tag] += 1
+        if dropped:
+            self.dropping.append((self.elements, max(reason, self.dropping[-1][1] if self.dropping else 0)))
         self.open.append((tag, dropped, len(self.blocks), xxhash.xxh64(tag.encode())))
 
+    def _reason(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """Why an element is dropped; 0 if it is not. A name such as ``sidebar`` marks a part, one such as ``sidebar-right`` also a page that has it."""
+        if tag in DROPPED:
+            return WRAPPER if tag in ("form", "head") else PART if tag in BESIDE else NO_TEXT
+        if tag in ("html", "body", "main"):
+            return 0
+        words = [word for name, value in attrs if name in ("class", "id") for word in (value or "").split() if DROPPED_NAMES.fullmatch(word)]
+        if any(name == "role" and (value or "").lower() in DROPPED_ROLES for name, value in attrs) or any(word.isalpha() or BESIDE_NAMES.fullmatch(word) for word in words):
+            return PART
+        return WRAPPER if words else 0
+
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
@@ -100,7 +132,8 @@ class _Page(HTMLParser):
             if tag in BLOCKS:
                 self._end_block()
             self.open.pop()
-            self.dropping -= dropped
+            if dropped:
+                self.dropping.pop()
             if tag in self.inside:
                 self.inside[tag] -= 1
             if self.open:
@@ -109,11 +142,27 @@ class _Page(HTMLParser):
                 self.subtrees.append((content.intdigest() - (1 << 63), first, len(self.blocks)))
 
     def handle_data(self, data: str) -> None:
-        if not self.dropping:
+        if self.dropping:
+            if self.dropping[-1][1] == WRAPPER and not data.isspace():
+                self.hidden_article += len(data) if self.inside["article"] else 0
+                now = [number for number, _ in self.dropping]
+                self.around = now if self.around is None else [a for a, b in zip(self.around, now) if a == b]
+        else:
+            self.shown += 0 if data.isspace() else len(data)
             self.parts.append(data)
             if self.open and not data.isspace():
                 self.open[-1][3].update(" ".join(data.split()).encode(errors="replace"))
 
+    def page_wrappers(self) -> frozenset[int]:
+        """Dropped elements that hold the page's article or main part or, on a page without either, all its text."""
+        if any(in_article or in_main for _, in_article, in_main in self.blocks):
+            return frozenset()
+        if "main" in self.hidden:
+            return frozenset(self.hidden["main"][1])
+        if "article" in self.hidden and self.hidden_article > self.shown:
+            return frozenset(self.hidden["article"][1])
+        return frozenset(() if self.shown else self.around or ())
+
     def done(self) -> dict:
         """Blocks of the article if the page marks one, else of its main part, else of the whole page."""
         self.close()
@@ -133,7 +182,12 @@ class _Page(HTMLParser):
 def parse_page(html: str | None) -> dict:
     page = _Page()
     page.feed(html or "")
-    return page.done()
+    found = page.done()
+    if wrappers := page.page_wrappers():
+        page = _Page(wrappers)
+        page.feed(html or "")
+        found = page.done()
+    return found
 
 
 PARSED = "blocks array<string>, subtrees array<struct<hash:long,first:int,end:int>>"

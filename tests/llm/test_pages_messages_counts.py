@@ -18,6 +18,20 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert parse_page("<p>no article <td>cell")["blocks"] == ["no article", "cell"]
 
 
+def test_elements_around_the_whole_page_are_kept():
+    inner = """<nav>menu</nav><input value=x><select><option>a</select>{}<div class=sidebar><article>teaser</article></div>
+      <div id=comments><article>a comment that is longer than the text</article></div><footer>f</footer>"""
+    article = inner.format("<article><h1>Title</h1><p>The text.</p><form>Subscribe</form></article>")
+    for page in (
+        f"<body><form id=all>{article}</form>", f"<body><a>Skip</a><div class='page header-fixed'><form>{article}</form></div>",
+        f"<body><div id=nav-open>{article.replace('article', 'main', 2)}</div>", f"<head><title>T</title><body>{article}",
+        f"<div class=comments-on><main>{article}</main></div>", "<body><nav>menu</nav><form><h1>Title</h1><p>The text.</p><div class=sidebar>s</div></form>",
+    ):
+        assert parse_page(page)["blocks"] == ["Title", "The text."], page
+    assert parse_page(f"<body><p>Text.</p>{inner.format('')}")["blocks"] == ["Text."]
+    assert parse_page("<body><nav>menu</nav><footer>f</footer>")["blocks"] == []
+
+
 def test_subtrees_on_many_pages_of_a_host_are_deleted(spark):
     page = lambda i: f"<body><div><p>Our site</p><p>since 1999</p></div><div><p>story {i}</p></div></body>"
     rows = [(i, f"http://a.example/{i}", page(i), "t") for i in range(8)] + [(8, "http://b.example/", page(8), "t"), (9, None, None, "t")]
