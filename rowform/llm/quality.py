@@ -3,9 +3,11 @@
 Lines are normalised and hashed; for every host Spark counts the documents that
 hold each line. Lines above the limit are template text (menus, licence lines,
 footers) and are removed; a document that loses most of its text is rejected.
-Copies of one document also repeat all its lines. They are nearly equal in
-length, while template lines turn up in documents of any length, so a line must
-also occur over several length classes. Copies are thus left to deduplication.
+Copies of one document also repeat all its lines. They are told from templates
+by a mark of each document, the least hash of its three-word windows: copies share
+it, but for some edited ones, while documents that only share a template have marks
+of their own. Lines over many length classes are template text as well. Copies
+are thus left to deduplication.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from rowform.llm.common import stored, text_key, words
 SYMBOLS = "#*$%&|<>"
 #: Copies of each frequent line, so that a very common one is looked up in many tasks.
 SALTS = 32
+#: Most edited copies with a mark of their own, for each copy that keeps the common one.
+EDITED = 0.5
 
 
 def _at(values: str, index: Column) -> Column:
@@ -29,11 +33,12 @@ def _sum(numbers: Column) -> Column:
 
 
 def _repeated_words(frame: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``n_repeat_words``: words inside three-word windows that occur twice or more."""
+    """Replace ``words`` by ``n_repeat_words``, words inside three-word windows that occur twice or more, and ``mark``, the least window hash."""
     window = lambda i: F.struct(F.xxhash64(_at("words", i), _at("words", i + 1), _at("words", i + 2)).alias("hash"), i.alias("at"))
     frame = frame.withColumn(
         "windows", F.when(F.col("n_words") >= 4, F.sort_array(F.transform(F.sequence(F.lit(0), F.col("n_words").cast("int") - 3), window)))
     )
+    frame = frame.withColumn("mark", F.coalesce(_at("windows", F.lit(0))["hash"], F.xxhash64("words")))
     same = lambda w, i: F.coalesce(_at("windows", i)["hash"] == w["hash"], F.lit(False))
     again = F.filter("windows", lambda w, i: F.when(i > 0, same(w, i - 1)).otherwise(False) | same(w, i + 1))
     frame = frame.withColumn("starts", F.sort_array(F.transform(again, lambda w: w["at"])))
@@ -69,15 +74,19 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
 def _template_lines(measured: DataFrame, least: int, share: float, lengths: int) -> DataFrame:
     """Host and hash of the lines that more documents hold than the host's limit allows."""
     length_class = F.pmod(F.floor(F.log(F.col("word_chars") + 1.0) / F.log(F.lit(1.1))), F.lit(64)).cast("int")
-    held = measured.select("host", length_class.alias("class"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    counts = held.groupBy("host", "hash").agg(
-        F.count("*").alias("documents"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1L, class)"))).alias("lengths"),
+    held = measured.select("host", "mark", length_class.alias("class"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    alike = held.groupBy("host", "hash", "mark").agg(F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, class)")).alias("classes"))
+    counts = alike.groupBy("host", "hash").agg(
+        F.sum("n").alias("documents"),
+        (F.count("*") - EDITED * (F.max("n") - 1)).alias("different"),
+        F.bit_count(F.bit_or("classes")).alias("lengths"),
     )
     limits = measured.groupBy("host").agg(F.greatest(F.lit(least), F.count("*") * share).alias("limit"))
-    over = F.col("c.host").eqNullSafe(F.col("l.host")) & (F.col("documents") > F.col("limit"))
+    over = F.col("c.host").eqNullSafe(F.col("l.host")) & (
+        (F.col("different") > F.col("limit")) | (F.col("documents") > F.col("limit")) & (F.col("lengths") >= lengths)
+    )
     return (
-        counts.where((F.col("documents") > least) & (F.col("lengths") >= lengths)).alias("c")
+        counts.where((F.col("different") > least) | (F.col("documents") > least) & (F.col("lengths") >= lengths)).alias("c")
         .join(limits.alias("l"), over).select("c.host", "hash")
     )
 
@@ -89,8 +98,8 @@ def assess_documents(
     """Base measures and verdict of every document, keyed by ``key`` (its id and a hash of its text).
 
     A line is template text if more than ``least_documents`` documents and more
-    than ``share`` of its host's hold it, over ``lengths`` length classes or
-    more; ``template_lines`` lists the hashes of those in the document. A document is
+    than ``share`` of its host's hold it that are no copies of each other, or that fall
+    into ``lengths`` length classes or more; ``template_lines`` lists the hashes of those in the document. A document is
     kept if it passes the base rules and at least ``least_left`` of its line
     characters remain. NULL and empty texts have no words and fail; documents
     without a host are counted together. Rows equal in id and text get equal results.
