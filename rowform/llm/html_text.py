@@ -206,11 +206,11 @@ def page_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.01, broadcast_rows: int = 500_000) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.01, most_pages: int = 500, broadcast_rows: int = 500_000) -> DataFrame:
     """Main text of every page: its columns but ``html``, and ``text``, blocks joined by newlines.
 
     A subtree is template if at least ``least_pages`` pages of its host, and
-    ``share`` of them, hold it; pages with equal text count once. Paragraphs
+    ``share`` of them or ``most_pages``, hold it; pages with equal text count once. Paragraphs
     directly in an article and subtrees that are the whole text are never
     removed. NULL and empty pages have empty text; pages without a host are
     counted together. Up to ``broadcast_rows`` template hashes are broadcast, more are shuffled.
@@ -222,7 +222,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.0
     )
     seen = parsed.select("host", F.xxhash64("blocks").alias("content"), F.explode(F.array_distinct("subtrees.hash")).alias("hash")).distinct()
     counts = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    sizes = parsed.groupBy("host").agg((F.count("*") * share).alias("limit"))
+    sizes = parsed.groupBy("host").agg(F.least(F.count("*") * share, F.lit(most_pages)).alias("limit"))
     template = stored(
         counts.join(sizes, "host").where("n >= limit").groupBy("host").agg(F.collect_set("hash").alias("template")), "page-templates"
     )

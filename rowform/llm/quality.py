@@ -71,7 +71,7 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
     return _repeated_words(frame)
 
 
-def _template_lines(measured: DataFrame, least: int, share: float, lengths: int) -> DataFrame:
+def _template_lines(measured: DataFrame, least: int, share: float, most: int, lengths: int) -> DataFrame:
     """Host and hash of the lines that more documents hold than the host's limit allows."""
     length_class = F.pmod(F.floor(F.log(F.col("word_chars") + 1.0) / F.log(F.lit(1.1))), F.lit(64)).cast("int")
     held = measured.select("host", "mark", length_class.alias("class"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
@@ -81,7 +81,7 @@ def _template_lines(measured: DataFrame, least: int, share: float, lengths: int)
         (F.count("*") - EDITED * (F.max("n") - 1)).alias("different"),
         F.bit_count(F.bit_or("classes")).alias("lengths"),
     )
-    limits = measured.groupBy("host").agg(F.greatest(F.lit(least), F.count("*") * share).alias("limit"))
+    limits = measured.groupBy("host").agg(F.greatest(F.lit(least), F.least(F.count("*") * share, F.lit(most))).alias("limit"))
     over = F.col("c.host").eqNullSafe(F.col("l.host")) & (
         (F.col("different") > F.col("limit")) | (F.col("documents") > F.col("limit")) & (F.col("lengths") >= lengths)
     )
@@ -93,19 +93,19 @@ def _template_lines(measured: DataFrame, least: int, share: float, lengths: int)
 
 def assess_documents(
     docs: DataFrame, host: str = "source", least_documents: int = 10, share: float = 0.001,
-    lengths: int = 8, least_left: float = 0.3,
+    most_documents: int = 500, lengths: int = 8, least_left: float = 0.3,
 ) -> DataFrame:
     """Base measures and verdict of every document, keyed by ``key`` (its id and a hash of its text).
 
     A line is template text if more than ``least_documents`` documents and more
-    than ``share`` of its host's hold it that are no copies of each other, or that fall
+    than ``share`` of its host's, or than ``most_documents``, hold it that are no copies of each other, or that fall
     into ``lengths`` length classes or more; ``template_lines`` lists the hashes of those in the document. A document is
     kept if it passes the base rules and at least ``least_left`` of its line
     characters remain. NULL and empty texts have no words and fail; documents
     without a host are counted together. Rows equal in id and text get equal results.
     """
     measured = stored(_measures(docs, host), "quality-measures")
-    template = _template_lines(measured, least_documents, share, lengths)
+    template = _template_lines(measured, least_documents, share, most_documents, lengths)
     held = measured.select("key", "host", F.posexplode("lines").alias("at", "line")).select(
         "key", "host", "at", "line.*", F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int").alias("salt")
     )

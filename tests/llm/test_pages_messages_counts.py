@@ -39,6 +39,14 @@ def test_subtrees_on_many_pages_of_a_host_are_deleted(spark):
     assert texts == {i: f"story {i}" for i in range(8)} | {8: "Our site\nsince 1999\nstory 8", 9: ""}
 
 
+def test_a_subtree_on_many_pages_is_template_on_hosts_of_any_size(spark):
+    notice = F.when(F.col("id") < 600, F.lit("<div>a notice</div>")).otherwise("")
+    html = F.concat(notice, F.lit("<div><p>story "), "id", F.lit("</p></div>"))
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), html.alias("html"))
+    # A share of one stands for a host so large that its share is never reached.
+    assert extract_main_text(pages, share=1.0).where("text LIKE '%notice%'").count() == 0
+
+
 def test_replies_are_linked_to_the_latest_message_they_quote(spark):
     # Invented mail for this test.
     mail = [
