@@ -101,7 +101,9 @@ def _close_pairs(anchor: np.ndarray, prints: np.ndarray, most: int) -> tuple[np.
 
 
 def _by_neighbours(prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between prints of one large group: both are, or are one bit from, the same number."""
+    """Links between prints of one large group: both are, or are one bit from, the same number. Distinct prints have none at 0 bits."""
+    if most == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     flips = np.concatenate(([0], 1 << np.arange(64, dtype=np.uint64))).astype(np.uint64)
     near = (prints.view(np.uint64)[:, None] ^ flips).ravel()
     exact = np.tile(np.arange(65) == 0, len(prints))
