@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowform.functions.hints import Hints, is_time_millis, join_path
+from rowform.functions.temporal import ntz_from_micros
 
 
 def _tag(name: str) -> T.StructType:
@@ -69,8 +70,8 @@ def untag(c: Column, dtype: T.DataType, hints: Hints, path: str, relaxed: bool =
         ms = c.getField("$date").getField("$numberLong").cast("long")
         return F.date_from_unix_date(F.call_function("div", ms - F.pmod(ms, F.lit(86_400_000)), F.lit(86_400_000)).cast("int"))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        ts = F.timestamp_millis(c.getField("$date").getField("$numberLong").cast("long"))
-        return ts if isinstance(dtype, T.TimestampType) else F.call_function("convert_timezone", F.lit("UTC"), F.lit("UTC"), ts)
+        ms = c.getField("$date").getField("$numberLong").cast("long")
+        return F.timestamp_millis(ms) if isinstance(dtype, T.TimestampType) else ntz_from_micros(ms * 1000)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
         return c.getField("$numberInt").cast(dtype)
     if isinstance(dtype, T.LongType):

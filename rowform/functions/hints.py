@@ -25,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowform.functions.temporal import ntz_from_micros
+
 FIELD_HINTS_KEY = "rowform.fieldHints"
 LOGICAL_TYPE = "logicalType"
 DEFAULT = "default"
@@ -141,10 +143,8 @@ def _literal(value: Any, dtype: T.DataType, hints: Hints, path: str) -> Column:
     if isinstance(dtype, T.DateType) and isinstance(value, int):
         return F.date_from_unix_date(F.lit(value))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)) and isinstance(value, int):
-        instant = (F.timestamp_micros if hints.get(path).get(LOGICAL_TYPE) in MICROS else F.timestamp_millis)(F.lit(value))
-        if isinstance(dtype, T.TimestampType):
-            return instant
-        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast(dtype))
+        micros = F.lit(value if hints.get(path).get(LOGICAL_TYPE) in MICROS else value * 1000).cast("long")
+        return F.timestamp_micros(micros) if isinstance(dtype, T.TimestampType) else ntz_from_micros(micros)
     return F.lit(value).cast(dtype)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowform.functions.hints import Hints, is_time_millis, join_path, with_defaults
-from rowform.functions.temporal import epoch_millis, iso_instant, time_of_day
+from rowform.functions.temporal import epoch_micros, epoch_millis, iso_instant, time_of_day
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -90,13 +90,14 @@ def plain_key_text(k: Column, dtype: T.DataType) -> Column:
 
 
 def _text_keyed(m: Column, dtype: T.DataType) -> Column:
-    """The map with member names for keys. Of instants within one millisecond, which share a name, the last entry stays."""
+    """The map with member names for keys. Instants within one millisecond are told apart by their microseconds."""
     if not isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.transform_keys(m, lambda k, _v: plain_key_text(k, dtype))
     names = F.transform(F.map_keys(m), lambda k: plain_key_text(k, dtype))
-    entries = F.arrays_zip(names.alias("name"), F.map_values(m).alias("value"))
-    last = F.filter(entries, lambda e, i: F.array_position(F.reverse(names), e["name"]) == F.size(names) - i)
-    return F.map_from_entries(last)
+    fine = lambda k: F.concat(F.rtrim(iso_instant(epoch_millis(k, dtype), always_fraction=True), F.lit("Z")),
+                              F.format_string("%03dZ", F.pmod(epoch_micros(k, dtype), F.lit(1000))))
+    shared = lambda name: F.size(F.filter(names, lambda other: other == name)) > 1
+    return F.transform_keys(m, lambda k, _v: F.when(shared(plain_key_text(k, dtype)), fine(k)).otherwise(plain_key_text(k, dtype)))
 
 
 def prepare(c: Column, dtype: T.DataType, hints: Hints, path: str) -> Column:

@@ -37,6 +37,13 @@ def epoch_micros(c: Column, dtype: T.DataType) -> Column:
     return F.unix_micros(c)
 
 
+def ntz_from_micros(us: Column) -> Column:
+    """The zone-free timestamp that many microseconds after 1970-01-01, whatever the session time zone."""
+    days, rest = _div(us, MS_PER_DAY * 1000), F.pmod(us, F.lit(MS_PER_DAY * 1000))
+    seconds = (rest.cast("decimal(12,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds)
+
+
 def epoch_millis(c: Column, dtype: T.DataType) -> Column:
     """Epoch milliseconds of a date or timestamp, floored toward the past."""
     if isinstance(dtype, T.DateType):

@@ -214,18 +214,6 @@ def typed_value(c: Column, dtype: T.DataType, mode: str, hints: Hints, path: str
     return F.coalesce(text, _null_text())
 
 
-def _may_be_unencodable(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.DecimalType):
-        return dtype.precision > DECIMAL128_DIGITS
-    if isinstance(dtype, T.StructType):
-        return any(_may_be_unencodable(f.dataType) for f in dtype.fields)
-    if isinstance(dtype, T.ArrayType):
-        return _may_be_unencodable(dtype.elementType)
-    if isinstance(dtype, T.MapType):
-        return _may_be_unencodable(dtype.valueType)
-    return False
-
-
 def _struct_text(c: Column, dtype: T.StructType, mode: str, hints: Hints, path: str) -> Column:
     parts: list[Column] = [_lit("{")]
     for i, f in enumerate(dtype.fields):
@@ -236,11 +224,8 @@ def _struct_text(c: Column, dtype: T.StructType, mode: str, hints: Hints, path:
     return F.when(c.isNull(), _null_text()).otherwise(F.concat(*parts))
 
 
-def _joined(items: Column, element_type: T.DataType, opening: str, closing: str) -> Column:
-    body = F.concat(_lit(opening), F.array_join(items, ", "), _lit(closing))
-    if _may_be_unencodable(element_type):
-        return F.when(F.exists(items, lambda x: x.isNull()), F.lit(None).cast("string")).otherwise(body)
-    return body
+def _joined(items: Column, opening: str, closing: str) -> Column:
+    return F.concat(_lit(opening), F.array_join(items, ", "), _lit(closing))
 
 
 def _bare_elements(element: T.DataType, mode: str, hints: Hints, path: str) -> bool:
@@ -257,7 +242,7 @@ def _array_text(c: Column, dtype: T.ArrayType, mode: str, hints: Hints, path: st
         body = F.concat(_lit("["), F.array_join(c.cast("array<string>"), ", ", "null"), _lit("]"))
         return F.when(c.isNull(), _null_text()).otherwise(body)
     items = F.transform(c, lambda x: typed_value(x, dtype.elementType, mode, hints, path))
-    return F.when(c.isNull(), _null_text()).otherwise(_joined(items, dtype.elementType, "[", "]"))
+    return F.when(c.isNull(), _null_text()).otherwise(_joined(items, "[", "]"))
 
 
 def _map_text(c: Column, dtype: T.MapType, mode: str, hints: Hints, path: str) -> Column:
@@ -268,7 +253,7 @@ def _map_text(c: Column, dtype: T.MapType, mode: str, hints: Hints, path: str) -
         return F.concat(name, _lit(": "), typed_value(e.getField("value"), dtype.valueType, mode, hints, path))
 
     items = F.transform(F.map_entries(c), member)
-    return F.when(c.isNull(), _null_text()).otherwise(_joined(items, dtype.valueType, "{", "}"))
+    return F.when(c.isNull(), _null_text()).otherwise(_joined(items, "{", "}"))
 
 
 def typed_json(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -11,32 +12,24 @@ from pyspark.sql import types as T
 
 from rowform.operators.flatten import chosen_fields, flatten, flatten_key, flatten_value, output_schema, split_names
 
-SCALARS = T.StructType([
-    T.StructField("paid", T.BooleanType()), T.StructField("floor", T.ByteType()),
-    T.StructField("door", T.ShortType()), T.StructField("visits", T.IntegerType()),
-    T.StructField("serial", T.LongType()), T.StructField("slope", T.FloatType()),
-    T.StructField("area", T.DoubleType()), T.StructField("street", T.StringType()),
-    T.StructField("seal", T.BinaryType()),
-])
-SCALAR_ROW = (False, -5, 310, 70_000, 5_000_000_000, 0.25, 81.5, "Kaivokatu", b"\x00\xfe")
-NESTED = T.StructType([
-    T.StructField("alarms", T.ArrayType(T.BooleanType())),
-    T.StructField("labels", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("site", T.StructType([T.StructField("town", T.StringType()), T.StructField("level", T.ByteType())])),
-])
-NESTED_ROW = ([False, None], {"wing": "north"}, ("Turku", 3))
-
-
-def envelope(spark, payload_type, payload, side="value"):
-    other = T.StringType()
-    schema = T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("key", payload_type if side == "key" else other),
-        T.StructField("value", payload_type if side == "value" else other),
-    ])
-    row = ("rooms", 4, 17, payload, "other side") if side == "key" else ("rooms", 4, 17, "other side", payload)
-    return spark.createDataFrame([row], schema)
+SPOT = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])
+READING = T.StructType([T.StructField(name, kind) for name, kind in {
+    "seq": T.LongType(), "status": T.StringType(), "firmware": T.BinaryType(), "battery_mv": T.ShortType(),
+    "samples": T.ArrayType(T.FloatType()), "humidity": T.DoubleType(), "day": T.DateType(),
+    "location": T.StructType([T.StructField("site", T.StringType()), T.StructField("alt_m", T.FloatType()), T.StructField("at", SPOT)]),
+    "uptime": T.MapType(T.DateType(), T.IntegerType()),
+}.items()])
+READING_ROW = (5_000_000_017, "ok", b"\x00\xfe", 3_710, [21.5, None], 81.25, dt.date(2026, 2, 3),
+               ("roof", None, (60.5, 22.25)), {dt.date(2026, 2, 2): 1440})
+NESTED = ["samples", "location", "uptime"]
+
+
+def telemetry(spark, payload, side="value", payload_type=READING):
+    """One record whose ``side`` is the payload; the other side is text."""
+    types = {"key": T.StringType(), "value": T.StringType(), side: payload_type}
+    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("offset", T.LongType()),
+                           *[T.StructField(name, types[name]) for name in ("key", "value")]])
+    return spark.createDataFrame([("iot.telemetry", 17, payload, "dev-7") if side == "key" else ("iot.telemetry", 17, "dev-7", payload)], schema)
 
 
 def test_split_names_is_verbatim():
@@ -45,46 +38,35 @@ def test_split_names_is_verbatim():
 
 
 def test_chosen_fields_rule():
-    assert chosen_fields(NESTED) == ["alarms", "labels", "site"]
-    assert chosen_fields(SCALARS) == []
-    assert chosen_fields(NESTED, include="doo", exclude="labels,Site") == ["alarms", "site"]
-    both = T.StructType([*SCALARS.fields[:2], *NESTED.fields])
-    assert chosen_fields(both, include="paid,alarms", exclude="alarms") == ["paid", "labels", "site"]
-    assert output_schema(NESTED, exclude="labels")["labels"].dataType == NESTED["labels"].dataType
-    assert output_schema(NESTED)["labels"] == T.StructField("labels", T.StringType(), False)
-
-
-@pytest.mark.parametrize("side", ["key", "value"])
-def test_scalars_unchanged_by_default_and_strings_when_included(spark, side):
-    df = envelope(spark, SCALARS, SCALAR_ROW, side)
-    fn = flatten_key if side == "key" else flatten_value
-    assert fn(df).schema[side].dataType == SCALARS
-    included = fn(df, include="paid,floor,door,visits,serial,slope,area,seal")
-    payload_type = included.schema[side].dataType
-    assert all(isinstance(f.dataType, T.StringType) for f in payload_type.fields)
-    other = "value" if side == "key" else "key"
-    assert included.first()[other] == "other side"
-
-
-@pytest.mark.parametrize("side", ["key", "value"])
-def test_nested_fields_become_text_and_exclusion_keeps_them(spark, side):
-    df = envelope(spark, NESTED, NESTED_ROW, side)
-    fn = flatten_key if side == "key" else flatten_value
-    out = fn(df).first()[side]
-    assert out["site"] == '{"site": {"town": "Turku", "level": 3}}'
-    assert fn(df, "plain").first()[side]["site"] == '{"town":"Turku","level":3}'
-    kept = fn(df, exclude="alarms,labels,site")
-    assert kept.schema[side].dataType == NESTED
-
-
-@pytest.mark.parametrize("side", ["key", "value"])
-def test_tombstone_stays_null(spark, side):
-    df = envelope(spark, NESTED, None, side)
-    fn = flatten_key if side == "key" else flatten_value
-    assert fn(df).first()[side] is None
-    nulls = envelope(spark, NESTED, (None, None, None), side)
-    assert fn(nulls).first()[side] == Row(alarms='{"alarms": null}', labels='{"labels": null}', site='{"site": null}')
-    assert fn(nulls, "plain").first()[side] == Row(alarms="null", labels="null", site="null")
+    assert chosen_fields(READING) == NESTED
+    assert chosen_fields(READING, include="stat,seq", exclude="uptime,Samples") == ["seq", "samples", "location"]
+    assert chosen_fields(READING, include="day,location", exclude="location") == ["samples", "day", "uptime"]
+    kept = output_schema(READING, exclude="location")
+    assert kept["location"] == READING["location"] and kept["uptime"] == T.StructField("uptime", T.StringType(), False)
+
+
+@pytest.mark.parametrize("flatten_side", [flatten_key, flatten_value])
+def test_a_reading_on_either_side(spark, flatten_side):
+    side, other = ("key", "value") if flatten_side is flatten_key else ("value", "key")
+    df = telemetry(spark, READING_ROW, side)
+    out = flatten_side(df, exclude="uptime").first()
+    assert (out["topic"], out["offset"], out[other]) == ("iot.telemetry", 17, "dev-7")
+    assert out[side].asDict() == dict(zip(READING.fieldNames(), READING_ROW)) | {
+        "samples": '{"samples": [21.5, null]}',
+        "location": '{"location": {"site": "roof", "alt_m": null, "at": {"lat": 60.5, "lon": 22.25}}}'}
+    out = flatten_side(df, "plain", include="seq,day,firmware").first()[side]
+    assert (out["seq"], out["day"], out["firmware"], out["uptime"]) == ("5000000017", '"2026-02-03"', '"AP4="', '{"2026-02-02":1440}')
+    assert out["battery_mv"] == 3_710 and out["status"] == "ok"
+
+
+@pytest.mark.parametrize("flatten_side", [flatten_key, flatten_value])
+def test_a_deletion_is_not_a_reading_of_nulls(spark, flatten_side):
+    side = "key" if flatten_side is flatten_key else "value"
+    assert flatten_side(telemetry(spark, None, side)).first()[side] is None
+    nulls = telemetry(spark, (None,) * len(READING), side)
+    for dialect, text in (("relaxed", '{{"{}": null}}'), ("plain", "null")):
+        assert flatten_side(nulls, dialect).first()[side].asDict() == {
+            name: text.format(name) if name in NESTED else None for name in READING.fieldNames()}
 
 
 def test_schemaless_payload_passes_through(spark):
@@ -102,8 +84,8 @@ def test_whole_row_payload(spark):
 
 
 def test_time_of_day_survives_an_earlier_step(spark):
-    times = T.StructType([T.StructField("opens", T.IntegerType(), metadata={"logicalType": "time-millis"}), *NESTED.fields])
-    df = envelope(spark, times, (11_655_000, *NESTED_ROW))
+    times = T.StructType([T.StructField("opens", T.IntegerType(), metadata={"logicalType": "time-millis"}), READING["samples"]])
+    df = telemetry(spark, (11_655_000, [0.5]), payload_type=times)
     assert flatten_value(flatten_value(df), "plain", include="opens").first()["value"]["opens"] == '"03:14:15"'
 
 
@@ -126,11 +108,10 @@ def test_defaults_are_read_by_type(spark):
 
 
 def test_second_pass_encodes_included_fields_again(spark):
-    df = envelope(spark, T.StructType([*NESTED.fields, T.StructField("n", T.IntegerType())]), (*NESTED_ROW, 5))
-    once = flatten_value(df, include="n")
-    twice = flatten_value(once, include="n").first()["value"]
-    assert twice["site"] == once.first()["value"]["site"]
-    assert json.loads(twice["n"]) == {"n": '{"n": 5}'}
+    once = flatten_value(telemetry(spark, READING_ROW), include="battery_mv")
+    twice = flatten_value(once, include="battery_mv").first()["value"]
+    assert twice["location"] == once.first()["value"]["location"]
+    assert json.loads(twice["battery_mv"]) == {"battery_mv": '{"battery_mv": 3710}'}
 
 
 def test_odd_field_names(spark):
@@ -144,9 +125,9 @@ def test_odd_field_names(spark):
 
 def test_plan_is_one_narrow_projection(spark, tmp_path):
     path = str(tmp_path / "records")
-    envelope(spark, NESTED, NESTED_ROW).write.parquet(path)
-    df = flatten_value(spark.read.parquet(path), "plain").where(F.col("offset") == 17).select("offset", "value.site")
+    telemetry(spark, READING_ROW).write.parquet(path)
+    df = flatten_value(spark.read.parquet(path), "plain").where(F.col("offset") == 17).select("offset", "value.location")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(offset), EqualTo(offset,17)]" in plan
-    assert "alarms" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "samples" not in plan.split("ReadSchema:")[1].split("\n")[0]

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowform.functions.decode import from_extended_json
 from rowform.functions.encode import json_column
-from rowform.functions.hints import Hints
+from rowform.functions.hints import Hints, default_literal
 
 
 def plain(spark, dtype, values, hints=None):
@@ -24,10 +25,10 @@ def plain(spark, dtype, values, hints=None):
 def test_scalars(spark):
     assert plain(spark, T.BooleanType(), [None, True]) == ["null", "true"]
     for t in (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()):
-        assert plain(spark, t, [42]) == ["42"]
-    assert plain(spark, T.FloatType(), [3.14]) == ["3.14"]
-    assert plain(spark, T.DoubleType(), [3.14, -0.0]) == ["3.14", "-0.0"]
-    assert plain(spark, T.StringType(), ["foobar"]) == ['"foobar"']
+        assert plain(spark, t, [-7]) == ["-7"]
+    assert plain(spark, T.FloatType(), [21.6]) == ["21.6"]
+    assert plain(spark, T.DoubleType(), [81.25, -0.0]) == ["81.25", "-0.0"]
+    assert plain(spark, T.StringType(), ["SKU-9"]) == ['"SKU-9"']
 
 
 def test_string_escapes_parse_back_exactly(spark):
@@ -44,20 +45,36 @@ def test_binary_is_unbroken_padded_base64(spark):
 
 
 def test_struct_array_map(spark):
-    record = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.ByteType())])
-    assert plain(spark, record, [("Turku", 3)]) == ['{"name":"Turku","age":3}']
-    assert plain(spark, record, [(None, None)]) == ['{"name":null,"age":null}']
-    assert plain(spark, T.ArrayType(T.StringType()), [["foo", None, "bar"], [], None]) == ['["foo",null,"bar"]', "[]", "null"]
-    out = plain(spark, T.MapType(T.StringType(), T.StringType()), [{"foo": "bar", "baz": "bat"}, {}])
-    assert json.loads(out[0]) == {"baz": "bat", "foo": "bar"} and out[1] == "{}"
+    line = T.DataType.fromDDL("struct<sku:string,qty:int,gift:boolean>")
+    assert plain(spark, line, [("A-1", 2, None), (None, None, None), None]) == [
+        '{"sku":"A-1","qty":2,"gift":null}', '{"sku":null,"qty":null,"gift":null}', "null"]
+    assert plain(spark, T.ArrayType(T.StringType()), [["new", None, ""], [], None]) == ['["new",null,""]', "[]", "null"]
+    out = plain(spark, T.MapType(T.StringType(), T.StringType()), [{"Colour": "red", "colour": None}, {}])
+    assert json.loads(out[0]) == {"Colour": "red", "colour": None} and out[1] == "{}"
 
 
-def test_timestamp_keys_within_a_millisecond_share_a_member(spark):
+def test_timestamp_keys_within_a_millisecond_stay_apart(spark):
     df = spark.sql("""SELECT map(timestamp'2022-08-22 03:00:00.0015', 0, timestamp'2022-08-22 03:00:00.0019', 1,
                                  timestamp'2022-08-22 03:00:00.002', 2) AS f
                       UNION ALL SELECT map_from_arrays(array(), array()) UNION ALL SELECT NULL""")
     out = [r[0] for r in df.select(json_column(F.col("f"), df.schema["f"], "plain")).collect()]
-    assert out == ['{"2022-08-22T03:00:00.001Z":1,"2022-08-22T03:00:00.002Z":2}', "{}", "null"]
+    assert out == ['{"2022-08-22T03:00:00.001500Z":0,"2022-08-22T03:00:00.001900Z":1,"2022-08-22T03:00:00.002Z":2}', "{}", "null"]
+
+
+def test_zone_free_timestamps_keep_their_clock_in_any_session_zone(spark):
+    # Noon, an hour that New York skips in spring, one that it has twice in autumn, and a time before 1970.
+    clocks = [dt.datetime(2026, 1, 5, 12), dt.datetime(2022, 3, 13, 2, 30), dt.datetime(2022, 11, 6, 1, 30), dt.datetime(1960, 1, 1, 0, 0, 0, 5000)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(c,) for c in clocks], T.StructType([T.StructField("f", T.TimestampNTZType())]))
+        text = df.select(json_column(F.col("f"), df.schema["f"], "extended").alias("t"))
+        assert [r[0] for r in text.select(from_extended_json(F.col("t"), T.TimestampNTZType(), "f")).collect()] == clocks
+        for clock in clocks:
+            millis = int((clock - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+            for hint in ({"default": str(millis)}, {"default": str(millis * 1000), "logicalType": "timestamp-micros"}):
+                assert spark.range(1).select(default_literal(T.TimestampNTZType(), Hints({"f": hint}), "f")).first()[0] == clock
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_map_keys_are_key_text(spark):

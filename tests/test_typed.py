@@ -23,16 +23,16 @@ def typed(spark, dtype, values, mode="relaxed", wrapper=None, name="f", hints=No
     return [r[0] for r in df.select(json_column(F.col(name), schema[name], mode, wrapper, hints)).collect()]
 
 
-def test_golden_strings(spark):
-    assert typed(spark, T.StringType(), ["bar"], name="foo") == ['{"foo": "bar"}']
-    assert typed(spark, T.StringType(), ["bar"], wrapper="value", name="foo") == ['{"value": "bar"}']
-    assert typed(spark, T.LongType(), [42], "extended", name="foo") == ['{"foo": {"$numberLong": "42"}}']
-    record = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.ByteType())])
-    assert typed(spark, record, [("Turku", 3)], name="record") == ['{"record": {"name": "Turku", "age": 3}}']
-    element = T.StructType([T.StructField("id", T.StringType()), T.StructField("value", T.IntegerType())])
-    out = typed(spark, T.ArrayType(element), [[("baz", 1), ("qux", 2)]], "extended", name="subElements")
-    assert out == ['{"subElements": [{"id": "baz", "value": {"$numberInt": "1"}}, '
-                   '{"id": "qux", "value": {"$numberInt": "2"}}]}']
+def test_one_member_documents(spark):
+    coupons = T.DataType.fromDDL("array<struct<code:string,percent_off:decimal(5,2),uses:smallint,days:array<int>>>")
+    issued = [[("SPRING", Decimal("12.5"), 40, [1, 7]), None]]
+    assert typed(spark, coupons, issued, name="coupons") == [
+        '{"coupons": [{"code": "SPRING", "percent_off": {"$numberDecimal": "12.50"}, "uses": 40, "days": [1, 7]}, null]}']
+    assert typed(spark, coupons, issued, "extended", wrapper="text", name="coupons") == [
+        '{"text": [{"code": "SPRING", "percent_off": {"$numberDecimal": "12.50"}, "uses": {"$numberInt": "40"}, '
+        '"days": [{"$numberInt": "1"}, {"$numberInt": "7"}]}, null]}']
+    assert typed(spark, T.LongType(), [-9_000_000_000], "extended", name="points") == ['{"points": {"$numberLong": "-9000000000"}}']
+    assert typed(spark, T.StringType(), ["A-1"], wrapper="", name="sku") == ['{"sku": "A-1"}']
 
 
 def test_nulls(spark):
