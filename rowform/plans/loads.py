@@ -130,18 +130,11 @@ def load_from_commits(spark: SparkSession, records: DataFrame, first_commits: Da
         run = (history.agg(F.max(tables.BATCH)).first()[0] or 0) + 1
         commits = history.where(F.col(tables.BATCH) == run - 1).drop(tables.BATCH) if run > 1 else first_commits
     commits = commits.dropDuplicates(["group_id", "topic", "partition"])
-    # Groups and commits have a row per consumer group and partition, never
-    # per record; they are broadcast once their size is checked, so a topic
-    # holding most records never lands in one task of a shuffled join.
-    groups = tables.broadcast_if_small(
-        commits.select("group_id", "topic").distinct().join(records.select("topic").distinct(), "topic", "left_semi"))
-    positions = tables.broadcast_if_small(commits.select("group_id", "topic", "partition", "committed_offset"))
-    taken = (
-        records.join(groups, "topic")
-        .join(positions, ["group_id", "topic", "partition"], "left")
-        .where(F.col("committed_offset").isNull() | (F.col("committed_offset") < 0)
-               | (F.col("offset") >= F.col("committed_offset")))
-    )
+    # One row per group and partition of its topics, whether or not anything was committed there.
+    groups = commits.select("group_id", "topic").distinct().join(records.select("topic", "partition").distinct(), "topic")
+    positions = groups.join(commits.select("group_id", "topic", "partition", "committed_offset"), ["group_id", "topic", "partition"], "left")
+    taken = records.join(positions, ["topic", "partition"]).where(
+        F.col("committed_offset").isNull() | (F.col("committed_offset") < 0) | (F.col("offset") >= F.col("committed_offset")))
     rows = flat_envelope_rows(taken.drop("committed_offset"), "relaxed",
                               envelope=("group_id", "topic", "partition", "offset", "timestamp"))
     tables.append_batch(rows, rows_path, run, ["group_id"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from rowform.operators.flatten import flatten_value
 from rowform.operators.rows import flat_envelope_rows
 from rowform.plans.loads import profile_updates, read_profiles, topic_rows
 from rowform.sources import tables
-from rowform.sources.records import read_stream, read_table, table_path
+from rowform.sources.records import COORDINATES, read_stream, read_table, table_path
 from rowform.sources.workspace import exists, join, run_folder
 from rowform.streaming.runner import run_batches, run_to_files
 
@@ -125,6 +125,72 @@ def stream_coordinate_dedupe_sink(spark: SparkSession, data_dir: str, runs: int
     return tables.read_batches(spark, path, topic_rows(read_table(spark, data_dir, "order_records")).schema)
 
 
+SESSION_GAP_HOURS = 24
+SESSIONS = "device_id string, session_start timestamp, session_end timestamp, readings long, _gone boolean"
+
+
+def merged_spans(spans: DataFrame, gap_hours: int) -> DataFrame:
+    """Spans of each device joined where the next one starts at most ``gap_hours`` after all before it ended."""
+    in_order = Window.partitionBy("device_id").orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(ended) > gap_hours * 3_600_000_000
+    numbered = spans.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    numbered = numbered.withColumn("_session", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("device_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("readings").alias("readings")).drop("_session")
+
+
+def read_sessions(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Sessions after all batches, or after those before the given one; joined ones are gone."""
+    schema = tables.with_batch(T.StructType.fromDDL(SESSIONS))
+    rows = tables.read_parquet(spark, path, schema)
+    rows = rows if before is None else rows.where(F.col(tables.BATCH) < before)
+    return tables.latest(rows, ["device_id", "session_start"], [tables.BATCH]).where("NOT _gone").drop("_gone", tables.BATCH)
+
+
+def follow_sessions(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
+    """Bring the session table up to date with one batch of telemetry records.
+
+    Redelivered records are left out by their coordinates. The readings of an hour become
+    one span before spans are ordered, so a device with very many readings has at most
+    24 rows a day there. A batch repeated after a stop starts from the table as it was before.
+    """
+    readings, path = join(folder, "readings"), join(folder, "sessions")
+    rows = batch.where("value IS NOT NULL AND timestamp IS NOT NULL AND key.device_id IS NOT NULL")
+    rows = rows.select(*COORDINATES, F.col("key.device_id").alias("device_id"), "timestamp")
+    tables.insert_new(spark, readings, rows, batch_id)
+    fresh = tables.read_parquet(spark, join(readings, f"{tables.BATCH}={batch_id}"), rows.schema)
+    hour = F.floor(F.unix_micros("timestamp") / 3_600_000_000)
+    spans = fresh.groupBy("device_id", hour.alias("_hour")).agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.count("*").alias("readings")).drop("_hour")
+    held = read_sessions(spark, path, batch_id).join(spans.select("device_id").distinct(), "device_id", "left_semi")
+    merged = merged_spans(held.unionByName(spans), SESSION_GAP_HOURS)
+    gone = held.join(merged, ["device_id", "session_start"], "left_anti")
+    changes = merged.withColumn("_gone", F.lit(False)).unionByName(gone.withColumn("_gone", F.lit(True)))
+    tables.append_batch(changes, path, batch_id)
+
+
+def stream_device_sessions(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """Telemetry streamed into a table of the spans in which each device reported at least once a day."""
+    folder = run_folder(spark, "stream_device_sessions")
+    for _ in range(runs):
+        run_batches(_stream(spark, data_dir, "device_readings"), lambda batch, n: follow_sessions(spark, folder, batch, n), join(folder, "checkpoint"))
+    return read_sessions(spark, join(folder, "sessions"))
+
+
+DEVICE_SESSIONS_SQL = """
+WITH readings AS (
+    SELECT DISTINCT topic, "partition", "offset", key.device_id AS device_id, "timestamp" AS ts FROM device_readings
+    WHERE value IS NOT NULL AND "timestamp" IS NOT NULL AND key.device_id IS NOT NULL
+), marked AS (
+    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY device_id ORDER BY ts) > INTERVAL 24 HOUR, true) AS apart FROM readings
+), numbered AS (
+    SELECT *, sum(apart::INT) OVER (PARTITION BY device_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT device_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS readings FROM numbered GROUP BY device_id, session
+"""
+
+
 def widen(a: T.StructType, b: T.StructType) -> T.StructType:
     """Fields of ``a`` in order, then the fields only ``b`` has; the value structs merged alike."""
     fields = []

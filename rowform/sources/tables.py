@@ -22,17 +22,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowform.operators.offsets import BUCKET, offset_bitmaps, without_held
 from rowform.sources.records import COORDINATES
 from rowform.sources.workspace import exists, join
 
 BATCH = "_batch"
-BLOCK = "_block"
-#: Offsets of one topic partition that are written, and looked up, together.
-BLOCK_OFFSETS = 1_000_000
+RANGE = "_range"
+#: Buckets of offsets whose bitmaps lie in one folder: 32 million offsets of one partition number.
+BUCKETS = 1024
 #: Batch number of compacted rows; stream batches count from 0.
 COMPACTED = -1
 
@@ -115,22 +116,35 @@ def compact(spark: SparkSession, path: str, new_path: str, schema: T.StructType,
     append_batch(latest(read_batches(spark, path, schema), keys, order_by), new_path, COMPACTED)
 
 
+def _offset_range(bucket: Column) -> Column:
+    return F.concat_ws("-", "partition", F.floor(bucket / BUCKETS))
+
+
+def held_offsets(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Bitmaps of the offsets that other batches of the table hold, from the ranges of offsets that ``batch`` touches.
+
+    The ranges are folders, and the driver gets one name for each that the batch touches.
+    """
+    schema = offset_bitmaps(batch.limit(0)).schema
+    index = path.rstrip("/") + "_offsets"
+    if not exists(spark, index):
+        return spark.createDataFrame([], schema)
+    ranges = [r[0] for r in batch.select(_offset_range(F.bitmap_bucket_number("offset"))).distinct().collect()]
+    held = read_parquet(spark, index, with_batch(schema, T.StructField(RANGE, T.StringType())))
+    return held.where(F.col(RANGE).isin(ranges) & (F.col(BATCH) != batch_id)).select(*schema.fieldNames())
+
+
 def insert_new(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
     """Add the records whose (topic, partition, offset) no other batch of the table holds; copies count once.
 
-    Rows lie in blocks of offsets. A batch is compared with the keys of the
-    blocks between its first and its last one only.
+    Next to the table lies an index of the offsets it holds, one bit a record. A batch
+    reads the part of it for its own ranges of offsets, never the table.
     """
-    block = F.floor(F.col("offset") / BLOCK_OFFSETS).cast("int")
-    fresh = batch.withColumn(BLOCK, block)
-    if exists(spark, path):
-        first, last = batch.agg(F.min(block), F.max(block)).first()
-        held = read_parquet(spark, path, with_batch(batch.schema, T.StructField(BLOCK, T.IntegerType())))
-        held = held.where(F.col(BLOCK).between(first, last) & (F.col(BATCH) != batch_id))
-        fresh = fresh.join(held.select(*COORDINATES), list(COORDINATES), "left_anti")
-    # A block of one topic partition holds a bounded number of offsets, so no task gets more than that.
-    blocks = fresh.repartition("topic", "partition", BLOCK).dropDuplicates([*COORDINATES, BLOCK])
-    append_batch(blocks.select(*batch.columns, BLOCK), path, batch_id, [BLOCK])
+    fresh = without_held(batch, held_offsets(spark, path, batch, batch_id)).dropDuplicates(list(COORDINATES))
+    append_batch(fresh, path, batch_id)
+    written = read_parquet(spark, join(path, f"{BATCH}={int(batch_id)}"), batch.schema)
+    bitmaps = offset_bitmaps(written).withColumn(RANGE, _offset_range(F.col(BUCKET)))
+    append_batch(bitmaps, path.rstrip("/") + "_offsets", batch_id, [RANGE])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
