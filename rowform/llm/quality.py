@@ -3,11 +3,11 @@
 Lines are normalised and hashed; for every host Spark counts the documents that
 hold each line. Lines above the limit are template text (menus, licence lines,
 footers) and are removed; a document that loses most of its text is rejected.
-Copies of one document also repeat all its lines. They are told from templates
-by a mark of each document, the least hash of its three-word windows: copies share
-it, but for some edited ones, while documents that only share a template have marks
-of their own. Lines over many length classes are template text as well. Copies
-are thus left to deduplication.
+Copies of one document also repeat all its lines, so that each group of near copies
+counts as one document. Copies share most of the least hashes of their three-word
+windows, also after edits; documents that only share a template seldom share two of
+them. Lines over many length classes are template text as well. Copies are thus
+left to deduplication.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from rowform.llm.common import stored, text_key, words
 SYMBOLS = "#*$%&|<>"
 #: Copies of each frequent line, so that a very common one is looked up in many tasks.
 SALTS = 32
-#: Most edited copies with a mark of their own, for each copy that keeps the common one.
-EDITED = 0.5
+#: Least window hashes of a document; copies are told by any two of them.
+SKETCH = 4
 
 
 def _at(values: str, index: Column) -> Column:
@@ -33,12 +33,18 @@ def _sum(numbers: Column) -> Column:
 
 
 def _repeated_words(frame: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``n_repeat_words``, words inside three-word windows that occur twice or more, and ``mark``, the least window hash."""
+    """Replace ``words`` by ``n_repeat_words``, words inside three-word windows that occur twice or more, and ``marks``, one for each two of the least window hashes."""
     window = lambda i: F.struct(F.xxhash64(_at("words", i), _at("words", i + 1), _at("words", i + 2)).alias("hash"), i.alias("at"))
     frame = frame.withColumn(
         "windows", F.when(F.col("n_words") >= 4, F.sort_array(F.transform(F.sequence(F.lit(0), F.col("n_words").cast("int") - 3), window)))
     )
-    frame = frame.withColumn("mark", F.coalesce(_at("windows", F.lit(0))["hash"], F.xxhash64("words")))
+    # Equal windows lie together, so the least hashes are the first ones that differ from the one before.
+    new = F.filter("windows", lambda w, i: (i == 0) | (_at("windows", i - 1)["hash"] != w["hash"]))
+    least = F.transform(F.slice(new, 1, SKETCH), lambda w: w["hash"])
+    frame = frame.withColumn("least", least)
+    pairs = [F.xxhash64(_at("least", F.lit(i)), _at("least", F.lit(j))) for j in range(1, SKETCH) for i in range(j)]
+    held = F.slice(F.array(*pairs), 1, F.greatest(F.lit(0), F.call_function("div", F.size("least") * (F.size("least") - 1), F.lit(2)).cast("int")))
+    frame = frame.withColumn("marks", F.when(F.size("least") > 1, held).otherwise(F.array(F.xxhash64("words")))).drop("least")
     same = lambda w, i: F.coalesce(_at("windows", i)["hash"] == w["hash"], F.lit(False))
     again = F.filter("windows", lambda w, i: F.when(i > 0, same(w, i - 1)).otherwise(False) | same(w, i + 1))
     frame = frame.withColumn("starts", F.sort_array(F.transform(again, lambda w: w["at"])))
@@ -71,15 +77,34 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
     return _repeated_words(frame)
 
 
+def _salted(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
+def _copy_groups(measured: DataFrame) -> DataFrame:
+    """``key`` and ``copies`` (a name for the group) of every document that shares a mark with another.
+
+    Each mark points to the most frequent mark that its documents hold; so edited copies
+    without the most frequent mark still find it through those that have it.
+    """
+    held = measured.select("key", F.explode(F.array_distinct("marks")).alias("mark"), F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int").alias("salt"))
+    frequent = held.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(held.join(_salted(frequent).hint("merge"), ["mark", "salt"]), "quality-marks")
+    own = shared.groupBy("key").agg(F.max(F.struct("n", "mark")).alias("own"))
+    named = stored(shared.join(own.hint("merge"), "key").select("key", "mark", "salt", "own"), "quality-marks")
+    best = named.groupBy("mark").agg(F.max("own").alias("best"))
+    return named.join(_salted(best).hint("merge"), ["mark", "salt"]).groupBy("key").agg(F.max("best")["mark"].alias("copies"))
+
+
 def _template_lines(measured: DataFrame, least: int, share: float, most: int, lengths: int) -> DataFrame:
     """Host and hash of the lines that more documents hold than the host's limit allows."""
     length_class = F.pmod(F.floor(F.log(F.col("word_chars") + 1.0) / F.log(F.lit(1.1))), F.lit(64)).cast("int")
-    held = measured.select("host", "mark", length_class.alias("class"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    alike = held.groupBy("host", "hash", "mark").agg(F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, class)")).alias("classes"))
+    lines = measured.select("key", "host", length_class.alias("class"), F.array_distinct("lines.hash").alias("hashes"))
+    named = lines.join(_copy_groups(measured).hint("merge"), "key", "left").withColumn("copies", F.coalesce("copies", F.xxhash64("key")))
+    held = named.select("host", "copies", "class", F.explode("hashes").alias("hash"))
+    alike = held.groupBy("host", "hash", "copies").agg(F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, class)")).alias("classes"))
     counts = alike.groupBy("host", "hash").agg(
-        F.sum("n").alias("documents"),
-        (F.count("*") - EDITED * (F.max("n") - 1)).alias("different"),
-        F.bit_count(F.bit_or("classes")).alias("lengths"),
+        F.sum("n").alias("documents"), F.count("*").alias("different"), F.bit_count(F.bit_or("classes")).alias("lengths"),
     )
     limits = measured.groupBy("host").agg(F.greatest(F.lit(least), F.least(F.count("*") * share, F.lit(most))).alias("limit"))
     over = F.col("c.host").eqNullSafe(F.col("l.host")) & (
@@ -109,10 +134,9 @@ def assess_documents(
     held = measured.select("key", "host", F.posexplode("lines").alias("at", "line")).select(
         "key", "host", "at", "line.*", F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int").alias("salt")
     )
-    spread = template.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     found = (
         held.alias("d")
-        .join(spread.hint("merge").alias("t"), (F.col("d.hash") == F.col("t.hash")) & (F.col("d.salt") == F.col("t.salt")) & F.col("d.host").eqNullSafe(F.col("t.host")))
+        .join(_salted(template).hint("merge").alias("t"), (F.col("d.hash") == F.col("t.hash")) & (F.col("d.salt") == F.col("t.salt")) & F.col("d.host").eqNullSafe(F.col("t.host")))
         .groupBy("key").agg(F.collect_set(F.struct("at", "d.hash", "chars")).alias("found"))
         .select("key", F.array_distinct("found.hash").alias("template_lines"), _sum(F.col("found.chars")).alias("removed"))
     )

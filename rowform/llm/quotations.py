@@ -22,11 +22,13 @@ from rowform.llm.components import component_roots
 MARKS = re.compile(r"(?:[ \t]?>)*")
 #: Lines that introduce a quotation, such as "On Monday, Ann wrote:".
 INTRODUCTION = re.compile(r"(On|Am|Le|El)\b.*(wrote|schrieb|a écrit|escribió).*:\s*")
+#: Where a sentence ends within a paragraph.
+SENTENCE_END = re.compile(r"(?<=[.!?…])\s+")
 _KIND = pa.struct([("own", pa.string()), ("passages", pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())])))])
 
 
 def parse_quotes(text: str | None) -> dict:
-    """The message's own text, and its paragraphs and lines with their quote level, hashed."""
+    """The message's own text, and its paragraphs, lines and sentences with their quote level, hashed."""
     lines = []
     for line in (text or "").split("\n"):
         marks = MARKS.match(line).group()
@@ -51,6 +53,8 @@ def parse_quotes(text: str | None) -> dict:
             paragraph.append(line)
         if not line.strip() or at + 1 == len(lines) or lines[at + 1][0] != level:
             add(level, paragraph)
+            for sentence in SENTENCE_END.split(" ".join(paragraph)):
+                add(level, [sentence])
             paragraph = []
     return {
         "own": "\n".join(own).strip(),
@@ -93,7 +97,8 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     stay unlinked. NULL texts become empty. Repeated messages get equal results.
     """
     others = [c for c in messages.columns if c not in ("text", "parent_id", "conversation_id")]
-    parsed = stored(messages.select(*others, _parsed(F.col("text")).alias("parsed")).select(*others, "parsed.*"), "parsed-messages")
+    parsed = messages.select("message_id", "sent", F.struct(*others).alias("message"), _parsed(F.col("text")).alias("parsed"))
+    parsed = stored(parsed.select("message_id", "sent", "message", "parsed.*"), "parsed-messages")
     time = F.coalesce(F.unix_micros("sent") / 1e6, F.lit(float("-inf")))
     passages = parsed.where("message_id IS NOT NULL").select(
         F.col("message_id").alias("id"), F.greatest(time, F.lit(-1e15)).alias("time"), F.explode("passages").alias("p")
@@ -106,6 +111,6 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     roots = component_roots(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     return (
         parsed.join(parents, "message_id", "left").join(roots.withColumnRenamed("a", "message_id"), "message_id", "left")
-        .select(*others, F.coalesce("root", "message_id").alias("conversation_id"), "parent_id", F.col("own").alias("text"))
-        .orderBy("conversation_id", "sent", "message_id")
+        .withColumn("conversation", F.coalesce("root", "message_id")).orderBy("conversation", "sent", "message_id")
+        .select("message.*", F.col("conversation").alias("conversation_id"), "parent_id", F.col("own").alias("text"))
     )

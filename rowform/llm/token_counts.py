@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -21,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowform.llm.common import stored
-from rowform.sources.workspace import exists, run_folder
+from rowform.sources.workspace import exists
 
 #: The pattern that cuts a text into pieces before byte pairs are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: White space of this length or more is cut out by hand: the pattern's look-ahead needs stack space for each character.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 STATES = "doc_id long, source string, lang string, tokenizer string, tokens long, deleted boolean, batch long"
 CHANGES = "source string, lang string, tokenizer string, documents long, tokens long, batch long"
@@ -37,6 +40,19 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ledger", pat_str=PIECES, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text, whatever the length of its white space.
+
+    The pattern makes one piece of a run of white space, but leaves its last character to what follows.
+    """
+    total, start = 0, 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() if space.end() == len(text) else space.end() - 1
+        total += len(encoding.encode_ordinary(text[start : space.start()])) + len(encoding._encode_single_piece(text[space.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def bpe_counter(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Column], Column]:
     """Counts tokens with a byte-pair rank file; 0 for NULL. The driver reads the file, tasks get its content.
 
@@ -46,8 +62,8 @@ def bpe_counter(spark: SparkSession, vocabulary: str | None = None) -> Callable[
         ranks = spark.sparkContext.broadcast(file.read())
 
     def count(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks.value).encode_ordinary
-        return pa.array([len(encode(t)) if t else 0 for t in texts.to_pylist()], pa.int64())
+        encoding = _encoding(ranks.value)
+        return pa.array([count_tokens(encoding, t) if t else 0 for t in texts.to_pylist()], pa.int64())
 
     return F.arrow_udf(count, "long")
 
@@ -103,19 +119,3 @@ def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
     changes = _part(spark, ledger, "changes", CHANGES)
     totals = changes.groupBy("source", "lang", "tokenizer").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return totals.where("documents > 0")
-
-
-def distinct_text_token_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Token totals of all documents, from which a second batch takes repeated texts back.
-
-    Of equal texts the one with the least id stays in the totals.
-    """
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    ledger, counter = run_folder(spark, "token-ledger"), bpe_counter(spark)
-    commit_batch(ledger, 1, docs.withColumn("deleted", F.lit(False)), counter, VOCABULARY)
-    hashed = docs.select("doc_id", "source", "lang", F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"))
-    hashed = stored(hashed, "token-counts")
-    firsts = stored(hashed.groupBy("content").agg(F.min("doc_id").alias("first")), "token-counts")
-    repeated = hashed.join(firsts, "content").where("doc_id > first").select("doc_id", "source", "lang", F.lit(None).cast("string").alias("text"))
-    commit_batch(ledger, 2, repeated.withColumn("deleted", F.lit(True)), counter, VOCABULARY)
-    return token_totals(spark, ledger)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import tiktoken
 from pyspark.sql import functions as F
 
+from rowform.llm import token_counts
 from rowform.llm.html_text import extract_main_text, parse_page
 from rowform.llm.quotations import link_conversations
-from rowform.llm.token_counts import commit_batch, token_totals
+from rowform.llm.token_counts import PIECES, commit_batch, count_tokens, token_totals
 from rowform.sources.workspace import run_folder
 
 
@@ -53,16 +57,30 @@ def test_replies_are_linked_to_the_latest_message_they_quote(spark):
         (7, 10, "Shall we meet\non Monday?"), (3, 20, "Shall we meet\non Monday?"),
         (5, 30, "Yes.\n\nOn Monday, Ann wrote:\n> shall we meet on\n> Monday?"),
         (9, 40, "Good!\n\n> Yes.\n>\n>> Shall we meet on Monday?"), (1, 50, "> nobody wrote this\nHello"), (2, None, None), (None, 60, "> Yes."),
+        (20, 70, "It rains. The train was late again! We wait."), (21, 80, "> The train was\n> late again!\nAs ever."),
     ]
     messages = spark.createDataFrame(mail, "message_id long, s long, text string").withColumn("sent", F.timestamp_seconds("s"))
+    # Columns with names that the job uses itself.
+    messages = messages.select("*", *[F.lit(1).alias(c) for c in ("own", "passages", "message", "parsed", "root", "conversation", "conversation_id")])
     found = {r["message_id"]: (r["conversation_id"], r["parent_id"], r["text"]) for r in link_conversations(messages).collect()}
     assert found == {
         7: (7, None, "Shall we meet\non Monday?"), 3: (3, None, "Shall we meet\non Monday?"), 5: (3, 3, "Yes."), 9: (3, 5, "Good!"),
         1: (1, None, "Hello"), 2: (2, None, ""), None: (None, None, ""),
+        20: (20, None, "It rains. The train was late again! We wait."), 21: (20, 20, "As ever."),
     }
     assert link_conversations(messages.limit(0)).count() == 0
 
 
+def test_very_long_white_space_is_counted(monkeypatch):
+    ranks = {bytes([i]): i for i in range(256)} | {b" " * 2: 256, b" " * 4: 257, b" a": 258}
+    encoding = tiktoken.Encoding("spaces", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    assert count_tokens(encoding, "a" + " " * 1_000_001 + "a") == 1 + 250_000 + 1
+    texts = ["  ", "a   a", "a \n\t a", "   !", "a    ", " \u3000\u3000 é", "\x1c\x1c\x1c a", ""]
+    expected = [len(encoding.encode_ordinary(t)) for t in texts]
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("10000", "2")))
+    assert [count_tokens(encoding, t) for t in texts] == expected
+
+
 def test_totals_follow_inserts_revisions_and_deletions_once(spark):
     ledger = run_folder(spark, "ledger-test")
     count = lambda text: F.coalesce(F.length(text), F.lit(0)).cast("long")
