@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,18 +47,21 @@ def _distinct_words(text: Column) -> Column:
 
 
 def _terms(text: Column, vocabulary: dict[str, int]) -> Column:
-    """Vocabulary terms of a text with their counts, and the number of its other words."""
-    kind = pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("others", pa.int64())])
+    """Vocabulary terms of a text with their counts, and the number of its other words as a class of the logarithm.
+
+    Texts that differ in nothing else, and are about equally long, so have equal vectors.
+    """
+    kind = pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("others", pa.int32())])
 
     def count(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
             words = _counted(text)
             held = sorted((vocabulary[word], n) for word, n in words.items() if word in vocabulary)
-            rows.append({"terms": [t for t, _ in held], "counts": [n for _, n in held], "others": words.total() - sum(n for _, n in held)})
+            rows.append({"terms": [t for t, _ in held], "counts": [n for _, n in held], "others": round(2 * math.log2(1 + words.total() - sum(n for _, n in held)))})
         return pa.array(rows, kind)
 
-    return F.arrow_udf(count, "terms array<int>, counts array<int>, others long")(text)
+    return F.arrow_udf(count, "terms array<int>, counts array<int>, others int")(text)
 
 
 def association(with_toxic: Column, with_clean: Column, toxic: int, clean: int) -> Column:
@@ -112,10 +117,10 @@ class Index:
         return [(-score, entry) for score, _, entry in best]
 
 
-def _vector(terms: list[int], counts: list[int], others: int, idf: dict[int, float]) -> dict[int, float]:
+def _vector(terms: Sequence[int], counts: Sequence[int], others: int, idf: dict[int, float]) -> dict[int, float]:
     weights = {t: (1 + math.log(n)) * idf[t] for t, n in zip(terms, counts)}
     if others:
-        weights[-1] = OTHER_WORDS * math.log1p(others)
+        weights[-1] = OTHER_WORDS * others * math.log(2) / 2
     length = math.sqrt(sum(w * w for w in weights.values()))
     return {t: w / length for t, w in weights.items()} if length else {}
 
@@ -127,7 +132,7 @@ def _voted(found: list[tuple[float, float]], base: float) -> float:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", most_examples: int = 16_384, neighbours: int = 15, least_association: float = 15.0, least_documents: int = 3,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", most_examples: int = 16_384, neighbours: int = 15, least_association: float = 15.0, least_ratio: float = 4.0, least_documents: int = 3,
 ) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and the nearest labelled examples of every document.
 
@@ -150,7 +155,12 @@ def score_toxicity(
     )
     telling = []
     if toxic and clean:
-        telling = held.where((F.col("toxic") + F.col("clean") >= least_documents) & (association(F.col("toxic"), F.col("clean"), toxic, clean) >= least_association)).orderBy("word").collect()
+        # A word must be unlikely to go with a label by chance, and also go with it clearly: in many examples the first is soon true.
+        shares = F.col("toxic") / toxic, F.col("clean") / clean
+        clear = F.greatest(*shares) >= least_ratio * F.least(*shares)
+        telling = held.where(
+            (F.col("toxic") + F.col("clean") >= least_documents) & clear & (association(F.col("toxic"), F.col("clean"), toxic, clean) >= least_association)
+        ).orderBy("word").collect()
     vocabulary = {row["word"]: i for i, row in enumerate(telling)}
 
     counted = stored(docs.select("doc_id", _terms(F.col("text"), vocabulary).alias("t")).select("doc_id", "t.*"), "toxicity-terms")
@@ -165,12 +175,15 @@ def score_toxicity(
 
     def search(terms: pa.Array, counts: pa.Array, others: pa.Array) -> pa.Array:
         index, idf, base = shared.value
-        results = []
-        for t, c, o in zip(terms.to_pylist(), counts.to_pylist(), others.to_pylist()):
+
+        @lru_cache(maxsize=10_000)
+        def judged(t: tuple[int, ...], c: tuple[int, ...], o: int) -> dict:
             near = index.nearest(_vector(t, c, o, idf), neighbours) if t else []
             evidence = [{"doc_id": int(index.ids[e]), "similarity": s, "label": float(index.labels[e])} for s, e in near]
-            results.append({"score": _voted([(e["similarity"], e["label"]) for e in evidence], base), "neighbours": evidence})
-        return pa.array(results, _FOUND)
+            return {"score": _voted([(e["similarity"], e["label"]) for e in evidence], base), "neighbours": evidence}
+
+        rows = zip(terms.to_pylist(), counts.to_pylist(), others.to_pylist())
+        return pa.array([judged(tuple(t), tuple(c), o) for t, c, o in rows], _FOUND)
 
     return counted.select("doc_id", F.arrow_udf(search, FOUND)("terms", "counts", "others").alias("found")).select("doc_id", "found.*")
 
