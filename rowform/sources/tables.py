@@ -134,14 +134,18 @@ def held_offsets(spark: SparkSession, path: str, batch: DataFrame, batch_id: int
     return held.where(F.col(RANGE).isin(ranges) & (F.col(BATCH) != batch_id)).select(*schema.fieldNames())
 
 
+def new_records(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """One row for each (topic, partition, offset) of the batch that no other batch of the table holds."""
+    return without_held(batch, held_offsets(spark, path, batch, batch_id)).dropDuplicates(list(COORDINATES))
+
+
 def insert_new(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
     """Add the records whose (topic, partition, offset) no other batch of the table holds; copies count once.
 
     Next to the table lies an index of the offsets it holds, one bit a record. A batch
     reads the part of it for its own ranges of offsets, never the table.
     """
-    fresh = without_held(batch, held_offsets(spark, path, batch, batch_id)).dropDuplicates(list(COORDINATES))
-    append_batch(fresh, path, batch_id)
+    append_batch(new_records(spark, path, batch, batch_id), path, batch_id)
     written = read_parquet(spark, join(path, f"{BATCH}={int(batch_id)}"), batch.schema)
     bitmaps = offset_bitmaps(written).withColumn(RANGE, _offset_range(F.col(BUCKET)))
     append_batch(bitmaps, path.rstrip("/") + "_offsets", batch_id, [RANGE])

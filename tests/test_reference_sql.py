@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from rowform.plans import encodings, loads, settings_reports, streams, topic_audits, topic_views
+from rowform.plans import encodings, loads, settings_reports, streams, structured_loads, topic_audits, topic_views
 from tests.helpers import bag
 
 CASES = {
@@ -71,6 +71,9 @@ CASES = {
     "relational_load": (loads.order_items_table_load, loads.ORDER_ITEMS_PLAIN_JSON_SQL),
     "plain_map": (encodings.plain_map, encodings.TELEMETRY_MAPS_AS_PLAIN_JSON_SQL),
     "tombstone_passthrough": (encodings.tombstone_passthrough, encodings.PROFILE_TOMBSTONES_AND_PLAIN_FIELDS_SQL),
+    "order_child_tables_load": (structured_loads.order_child_tables_load, structured_loads.ORDER_LINES_AS_ROWS_SQL),
+    "schemaless_structured_load": (structured_loads.schemaless_structured_load, structured_loads.MESSAGES_THAT_FIT_SQL),
+    "profile_erasure_rewrite": (structured_loads.profile_erasure_rewrite, structured_loads.HISTORY_WITHOUT_DELETED_USERS_SQL),
     "offset_gap_report": (topic_audits.offset_gap_report, topic_audits.MISSING_OFFSET_RANGES_SQL),
     "profile_snapshot_diff": (topic_audits.profile_snapshot_diff, topic_audits.PROFILES_CHANGED_BETWEEN_INSTANTS_SQL),
     "stream_device_sessions": (streams.stream_device_sessions, streams.DEVICE_SESSIONS_SQL),
