@@ -206,33 +206,27 @@ def page_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.01, most_pages: int = 500, broadcast_rows: int = 500_000) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.01, most_pages: int = 500) -> DataFrame:
     """Main text of every page: its columns but ``html``, and ``text``, blocks joined by newlines.
 
     A subtree is template if at least ``least_pages`` pages of its host, and
     ``share`` of them or ``most_pages``, hold it; pages with equal text count once. Paragraphs
     directly in an article and subtrees that are the whole text are never
     removed. NULL and empty pages have empty text; pages without a host are
-    counted together. Up to ``broadcast_rows`` template hashes are broadcast, more are shuffled.
+    counted together.
     """
     others = [c for c in pages.columns if c not in ("html", "text")]
-    parsed = stored(
-        pages.select(F.struct(*others).alias("page"), page_host(F.col("url")).alias("host"), _parsed(F.col("html")).alias("parsed"))
-        .select("page", "host", "parsed.*"), "parsed-pages",
-    )
+    parsed = pages.select(F.struct(*others).alias("page"), page_host(F.col("url")).alias("host"), _parsed(F.col("html")).alias("parsed"))
+    parsed = stored(parsed.select("page", "host", "parsed.*", F.monotonically_increasing_id().alias("row")), "parsed-pages")
     seen = parsed.select("host", F.xxhash64("blocks").alias("content"), F.explode(F.array_distinct("subtrees.hash")).alias("hash")).distinct()
     counts = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
     sizes = parsed.groupBy("host").agg(F.least(F.count("*") * share, F.lit(most_pages)).alias("limit"))
-    template = stored(
-        counts.join(sizes, "host").where("n >= limit").groupBy("host").agg(F.collect_set("hash").alias("template")), "page-templates"
-    )
-    small = (template.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= broadcast_rows
-    joined = parsed.join(F.broadcast(template) if small else template, "host", "left")
-    common = F.array_intersect("subtrees.hash", "template")
-    joined = joined.withColumn("gone", F.filter("subtrees", lambda s: F.array_contains(common, s["hash"])))
+    template = stored(counts.join(sizes, "host").where("n >= limit").select("host", "hash"), "page-templates")
+    held = parsed.select("row", "host", F.explode("subtrees").alias("s")).select("row", "host", "s.*")
+    gone = stored(held.join(template, ["host", "hash"]).groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone")), "page-templates")
     kept = F.filter("blocks", lambda block, i: ~F.exists("gone", lambda s: (s["first"] <= i) & (i < s["end"])))
-    text = F.when(F.col("template").isNull(), F.array_join("blocks", "\n")).otherwise(F.array_join(kept, "\n"))
-    return joined.select("page.*", text.alias("text"))
+    text = F.when(F.col("gone").isNull(), F.array_join("blocks", "\n")).otherwise(F.array_join(kept, "\n"))
+    return parsed.join(gone, "row", "left").select("page", text.alias("text")).select("page.*", "text")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -43,6 +45,21 @@ def test_subtrees_on_many_pages_of_a_host_are_deleted(spark):
     assert texts == {i: f"story {i}" for i in range(8)} | {8: "Our site\nsince 1999\nstory 8", 9: ""}
 
 
+def test_removed_parts_match_a_plain_count_per_host(spark):
+    rng = random.Random(6)
+    parts = [f"part {i}" for i in range(12)]  # made-up page parts, some on many pages of a host
+    rows = []
+    for i in range(150):
+        held = [p for k, p in enumerate(parts) if rng.random() < 0.9 / (k + 1)]
+        rows.append((i, f"https://h{i % 3}.example/{i}", held, f"own text {i}"))
+    counts = Counter((url.split("/")[2], p) for _, url, held, _ in rows for p in held)
+    expected = {i: "\n".join([*(p for p in held if counts[url.split("/")[2], p] < 5), own]) for i, url, held, own in rows}
+    html = [(i, url, "".join(f"<div>{p}</div>" for p in held) + f"<p>{own}") for i, url, held, own in rows]
+    pages = spark.createDataFrame([*html, html[0]], "page_id long, url string, html string").withColumns({c: F.lit("x") for c in ("row", "gone", "host", "blocks")})
+    found = extract_main_text(pages).collect()
+    assert len(found) == 151 and {r["page_id"]: r["text"] for r in found} == expected
+
+
 def test_a_subtree_on_many_pages_is_template_on_hosts_of_any_size(spark):
     notice = F.when(F.col("id") < 600, F.lit("<div>a notice</div>")).otherwise("")
     html = F.concat(notice, F.lit("<div><p>story "), "id", F.lit("</p></div>"))
