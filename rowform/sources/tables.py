@@ -151,15 +151,6 @@ def insert_new(spark: SparkSession, path: str, batch: DataFrame, batch_id: int)
     append_batch(bitmaps, path.rstrip("/") + "_offsets", batch_id, [RANGE])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The rows are counted first, so only a side of proven size is copied to
-    every executor; a larger one is left to a shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict[str, str] | None = None) -> None:
     """Write flat rows to a relational table over JDBC.
 
