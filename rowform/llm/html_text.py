@@ -1,17 +1,20 @@
-"""Main text of web pages: semantic mark-up first, then removal of site templates.
-
-Pages are parsed once into text blocks. Elements beside the article
-(menus, footers, forms, scripts and the like) go at once, unless one is wrapped
-around the article or the whole page. What is left of the
-page is cut into element subtrees, each with a hash of its structure and text.
-Spark counts, for every host, the different pages that hold a subtree; subtrees
-that recur on many pages of a host belong to its template and are deleted.
+"""Main text of web pages by removal of site templates.
+
+Pages are parsed once into text blocks and element subtrees, menus and footers
+included, each subtree with a hash of its structure and text. Spark counts, for
+every host, the different pages that hold a subtree; subtrees that recur on many
+pages of a host belong to its template and are deleted, whatever they are called.
+Counting cannot settle parts that few pages share, such as adverts, comments and
+the menus of small sites. Those go by their mark-up: what stands beside a marked
+article, and elements whose kind, role or name says that they are no part of it,
+unless one is wrapped around the article or the whole page.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -70,14 +73,16 @@ class _Page(HTMLParser):
         self.around: list[int] | None = None  # dropped elements that hold all dropped text
         self.inside = {tag: 0 for tag in ARTICLE}
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool, bool]] = []  # text, inside article, inside main
+        self.beside: list[str] = []  # readable text of dropped elements
+        self.blocks: list[tuple[str, bool, bool, bool]] = []  # text, inside article, inside main, dropped
         self.subtrees: list[tuple[int, int, int]] = []  # hash, first block, end
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts.clear()
-        if text:
-            self.blocks.append((text, self.inside["article"] > 0, self.inside["main"] > 0))
+        for parts, dropped in (self.parts, False), (self.beside, True):
+            text = " ".join("".join(parts).split())
+            parts.clear()
+            if text:
+                self.blocks.append((text, self.inside["article"] > 0, self.inside["main"] > 0, dropped))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         closes = CLOSES.get(tag, {"p"} if tag in BLOCKS else ())
@@ -92,6 +97,7 @@ class _Page(HTMLParser):
             self._end_block()
         elif tag == "br":
             self.parts.append(" ")
+            self.beside.append(" ")
         if tag in VOID:
             return
         self.elements += 1
@@ -136,26 +142,30 @@ class _Page(HTMLParser):
                 self.dropping.pop()
             if tag in self.inside:
                 self.inside[tag] -= 1
-            if self.open:
-                self.open[-1][3].update(content.digest())
+            if self.open:  # dropped text, which may differ from page to page, does not tell the elements around it apart
+                self.open[-1][3].update(tag.encode() if dropped and not self.dropping else content.digest())
             if len(self.blocks) > first and (tag in CONTAINERS or tag in BLOCKS and not any(self.inside.values()) and tag not in ("body", "html", *ARTICLE)):
                 self.subtrees.append((content.intdigest() - (1 << 63), first, len(self.blocks)))
 
     def handle_data(self, data: str) -> None:
-        if self.dropping:
-            if self.dropping[-1][1] == WRAPPER and not data.isspace():
-                self.hidden_article += len(data) if self.inside["article"] else 0
-                now = [number for number, _ in self.dropping]
-                self.around = now if self.around is None else [a for a, b in zip(self.around, now) if a == b]
-        else:
-            self.shown += 0 if data.isspace() else len(data)
-            self.parts.append(data)
-            if self.open and not data.isspace():
-                self.open[-1][3].update(" ".join(data.split()).encode(errors="replace"))
+        reason = self.dropping[-1][1] if self.dropping else 0
+        if reason == NO_TEXT:
+            return
+        (self.beside if reason else self.parts).append(data)
+        if data.isspace():
+            return
+        if self.open:
+            self.open[-1][3].update(" ".join(data.split()).encode(errors="replace"))
+        if reason == WRAPPER:
+            self.hidden_article += len(data) if self.inside["article"] else 0
+            now = [number for number, _ in self.dropping]
+            self.around = now if self.around is None else [a for a, b in zip(self.around, now) if a == b]
+        elif not reason:
+            self.shown += len(data)
 
     def page_wrappers(self) -> frozenset[int]:
         """Dropped elements that hold the page's article or main part or, on a page without either, all its text."""
-        if any(in_article or in_main for _, in_article, in_main in self.blocks):
+        if any((in_article or in_main) and not dropped for _, in_article, in_main, dropped in self.blocks):
             return frozenset()
         if "main" in self.hidden:
             return frozenset(self.hidden["main"][1])
@@ -164,19 +174,18 @@ class _Page(HTMLParser):
         return frozenset(() if self.shown else self.around or ())
 
     def done(self) -> dict:
-        """Blocks of the article if the page marks one, else of its main part, else of the whole page."""
+        """All blocks and subtrees. Blocks stand ``beside`` if dropped, or outside the article if the page marks one, else outside its main part."""
         self.close()
         self._close(0)
         self._end_block()
-        part = next((i for i in (1, 2) if any(b[i] for b in self.blocks)), None)
-        kept = [i for i, b in enumerate(self.blocks) if part is None or b[part]]
-        place = {old: new for new, old in enumerate(kept)}
-        subtrees = []
-        for digest, first, end in self.subtrees:
-            inner = [place[i] for i in range(first, end) if i in place] if end - first < len(self.blocks) else []
-            if inner and len(inner) < len(kept):
-                subtrees.append({"hash": digest, "first": inner[0], "end": inner[-1] + 1})
-        return {"blocks": [self.blocks[i][0] for i in kept], "subtrees": subtrees}
+        part = next((i for i in (1, 2) if any(b[i] and not b[3] for b in self.blocks)), None)
+        beside = [b[3] or part is not None and not b[part] for b in self.blocks]
+        before = [0, *accumulate(not out for out in beside)]
+        subtrees = [
+            {"hash": digest, "first": first, "end": end} for digest, first, end in self.subtrees
+            if before[end] == before[first] or before[end] - before[first] < before[-1]
+        ]
+        return {"blocks": [{"text": b[0], "beside": out} for b, out in zip(self.blocks, beside)], "subtrees": subtrees}
 
 
 def parse_page(html: str | None) -> dict:
@@ -190,9 +199,9 @@ def parse_page(html: str | None) -> dict:
     return found
 
 
-PARSED = "blocks array<string>, subtrees array<struct<hash:long,first:int,end:int>>"
+PARSED = "blocks array<struct<text:string,beside:boolean>>, subtrees array<struct<hash:long,first:int,end:int>>"
 _KIND = pa.struct([
-    ("blocks", pa.list_(pa.string())),
+    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("beside", pa.bool_())]))),
     ("subtrees", pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))),
 ])
 
@@ -206,27 +215,34 @@ def page_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
 
+def site_templates(parsed: DataFrame, least_pages: int, share: float, most_pages: int) -> DataFrame:
+    """``host`` and ``hash`` of the subtrees that recur on many pages of a host with different main texts."""
+    main = F.filter("blocks", lambda block: ~block["beside"])["text"]
+    seen = parsed.select("host", F.xxhash64(main).alias("content"), F.explode(F.array_distinct("subtrees.hash")).alias("hash")).distinct()
+    counts = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    sizes = parsed.groupBy("host").agg(F.least(F.count("*") * share, F.lit(most_pages)).alias("limit"))
+    return counts.join(sizes, "host").where("n >= limit").select("host", "hash")
+
+
 def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.01, most_pages: int = 500) -> DataFrame:
     """Main text of every page: its columns but ``html``, and ``text``, blocks joined by newlines.
 
     A subtree is template if at least ``least_pages`` pages of its host, and
-    ``share`` of them or ``most_pages``, hold it; pages with equal text count once. Paragraphs
-    directly in an article and subtrees that are the whole text are never
+    ``share`` of them or ``most_pages``, hold it; pages with equal main text count once.
+    Paragraphs directly in an article and subtrees that are the whole text are never
     removed. NULL and empty pages have empty text; pages without a host are
     counted together.
     """
     others = [c for c in pages.columns if c not in ("html", "text")]
     parsed = pages.select(F.struct(*others).alias("page"), page_host(F.col("url")).alias("host"), _parsed(F.col("html")).alias("parsed"))
     parsed = stored(parsed.select("page", "host", "parsed.*", F.monotonically_increasing_id().alias("row")), "parsed-pages")
-    seen = parsed.select("host", F.xxhash64("blocks").alias("content"), F.explode(F.array_distinct("subtrees.hash")).alias("hash")).distinct()
-    counts = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    sizes = parsed.groupBy("host").agg(F.least(F.count("*") * share, F.lit(most_pages)).alias("limit"))
-    template = stored(counts.join(sizes, "host").where("n >= limit").select("host", "hash"), "page-templates")
+    template = stored(site_templates(parsed, least_pages, share, most_pages), "page-templates")
     held = parsed.select("row", "host", F.explode("subtrees").alias("s")).select("row", "host", "s.*")
     gone = stored(held.join(template, ["host", "hash"]).groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone")), "page-templates")
-    kept = F.filter("blocks", lambda block, i: ~F.exists("gone", lambda s: (s["first"] <= i) & (i < s["end"])))
-    text = F.when(F.col("gone").isNull(), F.array_join("blocks", "\n")).otherwise(F.array_join(kept, "\n"))
-    return parsed.join(gone, "row", "left").select("page", text.alias("text")).select("page.*", "text")
+    left = F.filter("blocks", lambda block, i: ~F.exists("gone", lambda s: (s["first"] <= i) & (i < s["end"])))
+    text = lambda blocks: F.array_join(F.filter(blocks, lambda block: ~block["beside"])["text"], "\n")
+    found = F.when(F.col("gone").isNull(), text("blocks")).otherwise(text(left))
+    return parsed.join(gone, "row", "left").select("page", found.alias("text")).select("page.*", "text")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import tiktoken
 from pyspark.sql import functions as F
 
 from rowform.llm import token_counts
-from rowform.llm.html_text import extract_main_text, parse_page
+from rowform.llm.html_text import PARSED, extract_main_text, parse_page, site_templates
 from rowform.llm.quotations import link_conversations
 from rowform.llm.token_counts import PIECES, commit_batch, count_tokens, token_totals
 from rowform.sources.workspace import run_folder
 
 
+def main_blocks(page: str) -> list[str]:
+    return [block["text"] for block in parse_page(page)["blocks"] if not block["beside"]]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title></head><body><nav><a>menu</a></nav><div class="cookie-notice">ok?</div>
       <article><h1>A &amp; B</h1><p>one\n <b>two<br>three<p>four<script>x("</p>")</script><ul><li>a<li>b</ul>
       <section id=comments><p>first!</p></section></article><footer>f</footer>"""
-    assert parse_page(page)["blocks"] == ["A & B", "one two three", "four", "a", "b"]
-    assert parse_page("<p>no article <td>cell")["blocks"] == ["no article", "cell"]
+    assert main_blocks(page) == ["A & B", "one two three", "four", "a", "b"]
+    assert main_blocks("<p>no article <td>cell") == ["no article", "cell"]
 
 
 def test_elements_around_the_whole_page_are_kept():
@@ -33,9 +37,9 @@ def test_elements_around_the_whole_page_are_kept():
         f"<body><div id=nav-open>{article.replace('article', 'main', 2)}</div>", f"<head><title>T</title><body>{article}",
         f"<div class=comments-on><main>{article}</main></div>", "<body><nav>menu</nav><form><h1>Title</h1><p>The text.</p><div class=sidebar>s</div></form>",
     ):
-        assert parse_page(page)["blocks"] == ["Title", "The text."], page
-    assert parse_page(f"<body><p>Text.</p>{inner.format('')}")["blocks"] == ["Text."]
-    assert parse_page("<body><nav>menu</nav><footer>f</footer>")["blocks"] == []
+        assert main_blocks(page) == ["Title", "The text."], page
+    assert main_blocks(f"<body><p>Text.</p>{inner.format('')}") == ["Text."]
+    assert main_blocks("<body><nav>menu</nav><footer>f</footer>") == []
 
 
 def test_subtrees_on_many_pages_of_a_host_are_deleted(spark):
@@ -60,6 +64,24 @@ def test_removed_parts_match_a_plain_count_per_host(spark):
     assert len(found) == 151 and {r["page_id"]: r["text"] for r in found} == expected
 
 
+def test_menus_and_footers_are_counted_as_templates(spark):
+    # Made-up pages: four menus and three footers shared over two hosts, with some stories repeated.
+    rng = random.Random(3)
+    pages = []
+    for i in range(120):
+        menu, foot, story = rng.randrange(4), rng.randrange(3), rng.randrange(60)
+        html = f"<body><nav><ul><li>menu {menu}<li>home</ul></nav><article><h1>story</h1><p>story {story}</article><footer>site {foot}</footer>"
+        pages.append((f"h{i % 2}", story, parse_page(html)))
+    holders = defaultdict(set)
+    for host, story, page in pages:
+        for subtree in page["subtrees"]:
+            holders[host, subtree["hash"]].add(story)
+    expected = {key for key, stories in holders.items() if len(stories) >= 12}
+    parsed = spark.createDataFrame([(host, page["blocks"], page["subtrees"]) for host, _, page in pages], f"host string, {PARSED}")
+    found = {tuple(r) for r in site_templates(parsed, 12, 0.01, 500).collect()}
+    assert found == expected and 0 < len(found) < len(holders)
+
+
 def test_a_subtree_on_many_pages_is_template_on_hosts_of_any_size(spark):
     notice = F.when(F.col("id") < 600, F.lit("<div>a notice</div>")).otherwise("")
     html = F.concat(notice, F.lit("<div><p>story "), "id", F.lit("</p></div>"))
