@@ -128,11 +128,11 @@ def _weighed(tokens: DataFrame) -> DataFrame:
 
     An ordinary token reaches a likelihood ratio of x with a chance of 1/x at most,
     for each of the three encodings. Pairs are counted over the different tokens
-    that the tests reject, at their start, so that neither secrets nor copies nor
+    that the tests reject, once a token, so that neither secrets nor copies nor
     very long tokens rule the counts.
     """
-    ordinary = tokens.where(~F.col("random")).select(F.substring("plain", 1, 64).alias("plain")).distinct()
-    counts = ordinary.select(F.explode(_pair_codes("plain")).alias("pair")).groupBy("pair").count()
+    ordinary = tokens.where(~F.col("random")).select("plain").distinct()
+    counts = ordinary.select(F.explode(F.array_distinct(_pair_codes("plain"))).alias("pair")).groupBy("pair").count()
     costs = _word_costs({r["pair"]: r["count"] for r in counts.collect()})
     table = F.split(F.lit(" ".join(f"{c:.5f}" for c in costs)), " ").cast("array<double>")
     ratio = _total(F.transform(_pair_codes("plain"), lambda pair: F.get(table, pair))) - (F.col("n") - 1) * F.log10("size")
