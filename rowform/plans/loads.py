@@ -217,20 +217,18 @@ def backfill_window(spark: SparkSession, rows: DataFrame, path: str, start: dt.d
     """Replace the rows of ``[start, end)`` by record time in a day-partitioned table.
 
     Only the day partitions that overlap the window are rewritten: their rows
-    outside the window are kept, the window's rows are replaced by ``rows``.
+    outside the window are kept, the window's rows are replaced by ``rows``. A
+    backfill that was stopped midway is completed by the next one, of any window.
     """
     fresh = with_record_date(rows.where(in_window(F.col("timestamp"), start, end)))
+    if not tables.exists(spark, path):
+        tables.replace_partitions(fresh, path, ["record_date"])
+        return
+    tables.finish_rewrites(spark, path, "record_date", fresh.schema)
     first_day, last_day = start.astimezone(UTC).date(), (end - dt.timedelta(microseconds=1)).astimezone(UTC).date()
-    if tables.exists(spark, path):
-        current = tables.read_parquet(spark, path, schema=fresh.schema)
-        kept = current.where(F.col("record_date").between(first_day, last_day)
-                             & ~in_window(F.col("timestamp"), start, end))
-        held = current.select("record_date").where(F.col("record_date").between(first_day, last_day)).distinct()
-        fresh = kept.unionByName(fresh).checkpoint(eager=True)
-        emptied = [r["record_date"] for r in held.join(fresh.select("record_date").distinct(), "record_date", "left_anti").collect()]
-        for day in emptied:  # a partition without new rows is not overwritten with the others
-            fresh.limit(0).drop("record_date").write.mode("overwrite").parquet(join(path, f"record_date={day}"))
-    tables.replace_partitions(fresh, path, ["record_date"])
+    current = tables.read_parquet(spark, path, schema=fresh.schema).where(F.col("record_date").between(first_day, last_day))
+    kept = current.where(~in_window(F.col("timestamp"), start, end))
+    tables.rewrite_partitions(kept.unionByName(fresh), path, "record_date", current)
 
 
 def time_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

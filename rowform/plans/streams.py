@@ -19,7 +19,7 @@ from rowform.operators.rows import flat_envelope_rows
 from rowform.plans.loads import profile_updates, read_profiles, topic_rows
 from rowform.sources import tables
 from rowform.sources.records import COORDINATES, read_stream, read_table, table_path
-from rowform.sources.workspace import exists, join, run_folder
+from rowform.sources.workspace import join, run_folder, subfolders
 from rowform.streaming.runner import run_batches, run_to_files
 
 
@@ -86,19 +86,10 @@ def read_routed(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     """The rows of all topic tables below ``root``, each with its table's name."""
     none = spark.createDataFrame([], schema).select(F.lit("").alias("dest_table"), "*")
     parts = [tables.read_batches(spark, join(root, n), schema).select(F.lit(n).alias("dest_table"), "*")
-             for n in _subfolders(spark, root)]
+             for n in subfolders(spark, root)]
     return reduce(DataFrame.unionByName, parts) if parts else none
 
 
-def _subfolders(spark: SparkSession, root: str) -> list[str]:
-    if not exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-
-
 def stream_profile_upsert(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Profile changes streamed into the profile table with upserts and deletes by offset."""
     folder = run_folder(spark, "stream_profile_upsert")

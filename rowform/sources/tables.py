@@ -7,6 +7,8 @@ hand; they support the write patterns loads need:
 
 * ``replace_partitions``: dynamic partition overwrite, so a rerun replaces
   the partitions it writes and never appends twice;
+* ``rewrite_partitions``: replace partitions with rows that come in part from
+  the table itself, so that no stop can lose them;
 * ``append_batch``: each batch has a folder of its own, which a retry of the
   batch replaces. What a batch costs depends on the batch, not on the table;
 * rows that change by key: append the newest row per key of every batch
@@ -20,6 +22,7 @@ Tables are read with a known schema, so a table without rows reads as empty.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +31,7 @@ from pyspark.sql import types as T
 
 from rowform.operators.offsets import BUCKET, offset_bitmaps, without_held
 from rowform.sources.records import COORDINATES
-from rowform.sources.workspace import exists, join
+from rowform.sources.workspace import exists, join, mark, subfolders
 
 BATCH = "_batch"
 RANGE = "_range"
@@ -74,6 +77,39 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def rewrite_partitions(df: DataFrame, path: str, key: str, held: DataFrame) -> None:
+    """Make ``df``, which may read the table, the whole content of its own partitions and those that ``held`` lists.
+
+    The rows are written to a folder beside the table before any partition is
+    touched. If a stop cuts the replacement short, ``finish_rewrites`` repeats it
+    from there. Folders marked ``done`` are no longer needed.
+    """
+    folder = join(_rewrites(path), uuid.uuid4().hex)
+    write_parquet(held.select(key).distinct(), join(folder, "held"))
+    write_parquet(df, join(folder, "rows"))
+    mark(df.sparkSession, join(folder, "ready"))
+    finish_rewrites(df.sparkSession, path, key, df.schema)
+
+
+def finish_rewrites(spark: SparkSession, path: str, key: str, schema: T.StructType) -> None:
+    """Complete rewrites of the table's partitions that were ready but not done. Call it before reading the rows to keep."""
+    for name in subfolders(spark, _rewrites(path)):
+        folder = join(_rewrites(path), name)
+        if exists(spark, join(folder, "done")) or not exists(spark, join(folder, "ready")):
+            continue
+        rows = read_parquet(spark, join(folder, "rows"), schema)
+        held = read_parquet(spark, join(folder, "held"), T.StructType([schema[key]]))
+        # A partition without new rows is not overwritten with the others. The driver gets one value for each.
+        for (value,) in held.join(rows.select(key).distinct(), key, "left_anti").collect():
+            write_parquet(rows.limit(0).drop(key), join(path, f"{key}={value}"))
+        replace_partitions(rows, path, [key])
+        mark(spark, join(folder, "done"))
+
+
+def _rewrites(path: str) -> str:
+    return path.rstrip("/") + "_rewrites"
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Idempotent append of one batch: a retried batch replaces its own folder, and nothing else."""
     write_parquet(df, join(path, f"{BATCH}={int(batch_id)}"), partition_by=partition_by)

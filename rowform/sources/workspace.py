@@ -40,12 +40,27 @@ def _join(root: str, *parts: str) -> str:
     return root.rstrip("/") + "/" + "/".join(parts)
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return fs.exists(jpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    fs, jpath = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()) if fs.exists(jpath) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    fs, jpath = _file_system(spark, path)
+    fs.createNewFile(jpath)
+
+
 def join(root: str, *parts: str) -> str:
     return _join(root, *parts) if root else os.path.join(*parts)

@@ -161,6 +161,26 @@ def test_backfill_replaces_only_the_window(spark, folder):
     assert table.where(~inside | F.col("timestamp").isNull()).where(F.col("status") != "OLD").count() == 0
 
 
+def test_a_stopped_backfill_loses_no_rows(spark, sf0001, monkeypatch):
+    path = scratch(spark, "stopped")
+    rows = topic_rows(read_table(spark, sf0001, "order_records"))
+    dated = loads.with_record_date(rows)
+    tables.replace_partitions(dated, path, ["record_date"])
+    start = dt.datetime(2026, 2, 1, 12, tzinfo=UTC)
+
+    def stop(df, path, partition_by):
+        tables.write_parquet(df.limit(0).drop("record_date"), f"{path}/record_date=2026-02-01")
+        raise InterruptedError("stopped after the old rows of a day were deleted")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "replace_partitions", stop)
+        backfill_window(spark, rows, path, start, start + dt.timedelta(days=2))
+    assert tables.read_parquet(spark, path, dated.schema).count() < rows.count()
+    # The next backfill is of another window.
+    backfill_window(spark, rows, path, start + dt.timedelta(days=9), start + dt.timedelta(days=10))
+    assert bag(tables.read_parquet(spark, path, dated.schema).select(*dated.columns).collect()) == bag(dated.collect())
+
+
 def test_daily_export_rerun_replaces_partitions(spark, folder):
     path = scratch(spark, "daily")
     rows = topic_rows(read_table(spark, folder, "order_records"), "plain")
