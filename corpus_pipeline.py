@@ -19,27 +19,33 @@ from rowform.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass the quality rules, without lines that recur across their source."""
+    """Documents that pass the quality rules, without lines that recur across their source.
+
+    NULL, empty and very short texts are rejected; repeated rows are judged alike and stay.
+    """
     return clean_documents(docs)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; repeated rows and texts without words each form such a group."""
     return drop_near_duplicates(docs, length=3, most=2)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without benchmark passages worth mentioning."""
+    """Documents without benchmark passages worth mentioning; texts and items without words hold none."""
     return drop_contaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Sources mixed to their target weights; documents of small sources come up to three times."""
+    """Sources mixed to their target weights; documents of small sources come up to three times.
+
+    Rows without a source form one of their own. A source too large for its target loses documents.
+    """
     return mix_documents(docs, weights=(1, 2, 3), most=3)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Every document with its shard and its place in it."""
+    """Every document with its shard and its place in it; repeated rows each have a place."""
     return assign_shards(docs, shards=24)
 
 
