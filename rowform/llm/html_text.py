@@ -174,18 +174,21 @@ class _Page(HTMLParser):
         return frozenset(() if self.shown else self.around or ())
 
     def done(self) -> dict:
-        """All blocks and subtrees. Blocks stand ``beside`` if dropped, or outside the article if the page marks one, else outside its main part."""
+        """Main text, one block a line, and all subtrees with the lines they span; a menu or footer may span none.
+
+        Blocks stand beside the text if dropped, or outside the article if the page marks one, else outside its main part.
+        """
         self.close()
         self._close(0)
         self._end_block()
         part = next((i for i in (1, 2) if any(b[i] and not b[3] for b in self.blocks)), None)
         beside = [b[3] or part is not None and not b[part] for b in self.blocks]
-        before = [0, *accumulate(not out for out in beside)]
+        before = [0, *accumulate(int(not out) for out in beside)]
         subtrees = [
-            {"hash": digest, "first": first, "end": end} for digest, first, end in self.subtrees
+            {"hash": digest, "first": before[first], "end": before[end]} for digest, first, end in self.subtrees
             if before[end] == before[first] or before[end] - before[first] < before[-1]
         ]
-        return {"blocks": [{"text": b[0], "beside": out} for b, out in zip(self.blocks, beside)], "subtrees": subtrees}
+        return {"text": "\n".join(b[0] for b, out in zip(self.blocks, beside) if not out), "subtrees": subtrees}
 
 
 def parse_page(html: str | None) -> dict:
@@ -199,9 +202,9 @@ def parse_page(html: str | None) -> dict:
     return found
 
 
-PARSED = "blocks array<struct<text:string,beside:boolean>>, subtrees array<struct<hash:long,first:int,end:int>>"
+PARSED = "text string, subtrees array<struct<hash:long,first:int,end:int>>"
 _KIND = pa.struct([
-    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("beside", pa.bool_())]))),
+    ("text", pa.string()),
     ("subtrees", pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))),
 ])
 
@@ -217,8 +220,7 @@ def page_host(url: Column) -> Column:
 
 def site_templates(parsed: DataFrame, least_pages: int, share: float, most_pages: int) -> DataFrame:
     """``host`` and ``hash`` of the subtrees that recur on many pages of a host with different main texts."""
-    main = F.filter("blocks", lambda block: ~block["beside"])["text"]
-    seen = parsed.select("host", F.xxhash64(main).alias("content"), F.explode(F.array_distinct("subtrees.hash")).alias("hash")).distinct()
+    seen = parsed.select("host", F.xxhash64("text").alias("content"), F.explode(F.array_distinct("subtrees.hash")).alias("hash")).distinct()
     counts = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
     sizes = parsed.groupBy("host").agg(F.least(F.count("*") * share, F.lit(most_pages)).alias("limit"))
     return counts.join(sizes, "host").where("n >= limit").select("host", "hash")
@@ -239,9 +241,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.0
     template = stored(site_templates(parsed, least_pages, share, most_pages), "page-templates")
     held = parsed.select("row", "host", F.explode("subtrees").alias("s")).select("row", "host", "s.*")
     gone = stored(held.join(template, ["host", "hash"]).groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone")), "page-templates")
-    left = F.filter("blocks", lambda block, i: ~F.exists("gone", lambda s: (s["first"] <= i) & (i < s["end"])))
-    text = lambda blocks: F.array_join(F.filter(blocks, lambda block: ~block["beside"])["text"], "\n")
-    found = F.when(F.col("gone").isNull(), text("blocks")).otherwise(text(left))
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.exists("gone", lambda s: (s["first"] <= i) & (i < s["end"])))
+    found = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return parsed.join(gone, "row", "left").select("page", found.alias("text")).select("page.*", "text")
 
 

@@ -17,7 +17,7 @@ from rowform.sources.workspace import run_folder
 
 
 def main_blocks(page: str) -> list[str]:
-    return [block["text"] for block in parse_page(page)["blocks"] if not block["beside"]]
+    return parse_page(page)["text"].splitlines()
 
 
 def test_main_text_leaves_out_what_surrounds_the_article():
@@ -77,7 +77,7 @@ def test_menus_and_footers_are_counted_as_templates(spark):
         for subtree in page["subtrees"]:
             holders[host, subtree["hash"]].add(story)
     expected = {key for key, stories in holders.items() if len(stories) >= 12}
-    parsed = spark.createDataFrame([(host, page["blocks"], page["subtrees"]) for host, _, page in pages], f"host string, {PARSED}")
+    parsed = spark.createDataFrame([(host, page["text"], page["subtrees"]) for host, _, page in pages], f"host string, {PARSED}")
     found = {tuple(r) for r in site_templates(parsed, 12, 0.01, 500).collect()}
     assert found == expected and 0 < len(found) < len(holders)
 
