@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from rowform.functions.hints import Hints
 from rowform.operators.flatten import chosen_fields, flatten_column, split_names
@@ -95,6 +97,10 @@ def sink_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
                          flattened.alias("sql_type_flattened"))
 
 
+#: Connectors that are planned and run side by side.
+CONNECTORS_AT_ONCE = 8
+
+
 def config_driven_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every valid connector's chain of steps over its topic and report each encoded field.
 
@@ -102,7 +108,8 @@ def config_driven_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the settings are plan parameters, as a job's configuration is. The
     records are only ever touched by Spark. Each connector's report goes to
     its own table; connectors with an invalid row are listed in a table of
-    their own instead of running.
+    their own instead of running. Connectors do not depend on each other, so
+    several are planned and run at a time.
     """
     folder = run_folder(spark, "config_driven_topic_load")
     configs = _configs(spark, data_dir)
@@ -115,15 +122,18 @@ def config_driven_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     by_connector: dict[str, list] = {}
     for step in steps:
         by_connector.setdefault(step["connector"], []).append(step)
-    reports = []
     hints_by_subject: dict[str, Hints] = {}
-    for connector, chain in by_connector.items():
-        report = _run_chain(spark, data_dir, connector, chain, hints_by_subject)
+
+    def load(connector: str) -> DataFrame | None:
+        report = _run_chain(spark, data_dir, connector, by_connector[connector], hints_by_subject)
         if report is None:
-            continue
+            return None
         path = join(folder, "connectors", connector)
         tables.write_parquet(report, path)
-        reports.append(tables.read_parquet(spark, path))
+        return tables.read_parquet(spark, path)
+
+    with ThreadPoolExecutor(CONNECTORS_AT_ONCE) as pool:
+        reports = [report for report in pool.map(inheritable_thread_target(load), by_connector) if report is not None]
     if not reports:
         return spark.createDataFrame([], _REPORT_SCHEMA)
     return reduce(DataFrame.unionByName, reports)

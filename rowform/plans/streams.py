@@ -19,7 +19,7 @@ from rowform.operators.rows import flat_envelope_rows
 from rowform.plans.loads import profile_updates, read_profiles, topic_rows
 from rowform.sources import tables
 from rowform.sources.records import COORDINATES, read_stream, read_table, table_path
-from rowform.sources.workspace import join, run_folder, subfolders
+from rowform.sources.workspace import join, run_folder
 from rowform.streaming.runner import run_batches, run_to_files
 
 
@@ -63,19 +63,17 @@ def table_name(topic: F.Column) -> F.Column:
 
 
 def stream_multi_topic_routing(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
-    """Orders streamed into one table per topic, each batch written idempotently by batch id."""
+    """Orders streamed into one table per topic.
+
+    One job writes a batch to all tables, however many topics it holds. Each table has a
+    folder per batch, which a retry of the batch replaces.
+    """
     folder = run_folder(spark, "stream_multi_topic_routing")
     root, checkpoint = join(folder, "tables"), join(folder, "checkpoint")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = topic_rows(batch).withColumn("dest_table", table_name(F.col("topic"))).persist()
-        try:
-            # One name per topic in the batch: bounded by the number of topics.
-            for (dest,) in rows.select("dest_table").distinct().collect():
-                tables.append_batch(rows.where(F.col("dest_table") == dest).drop("dest_table"),
-                                    join(root, dest), batch_id)
-        finally:
-            rows.unpersist()
+        rows = topic_rows(batch).withColumns({"dest_table": table_name(F.col("topic")), tables.BATCH: F.lit(batch_id)})
+        tables.replace_partitions(rows, root, ["dest_table", tables.BATCH])
 
     for _ in range(runs):
         run_batches(_stream(spark, data_dir, "order_records"), route, checkpoint)
@@ -84,10 +82,8 @@ def stream_multi_topic_routing(spark: SparkSession, data_dir: str, runs: int = 1
 
 def read_routed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The rows of all topic tables below ``root``, each with its table's name."""
-    none = spark.createDataFrame([], schema).select(F.lit("").alias("dest_table"), "*")
-    parts = [tables.read_batches(spark, join(root, n), schema).select(F.lit(n).alias("dest_table"), "*")
-             for n in subfolders(spark, root)]
-    return reduce(DataFrame.unionByName, parts) if parts else none
+    routed = tables.with_batch(schema, T.StructField("dest_table", T.StringType()))
+    return tables.read_parquet(spark, root, routed).select("dest_table", *schema.names)
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
