@@ -239,7 +239,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.0
     parsed = pages.select(F.struct(*others).alias("page"), page_host(F.col("url")).alias("host"), _parsed(F.col("html")).alias("parsed"))
     parsed = stored(parsed.select("page", "host", "parsed.*", F.monotonically_increasing_id().alias("row")), "parsed-pages")
     template = stored(site_templates(parsed, least_pages, share, most_pages), "page-templates")
-    held = parsed.select("row", "host", F.explode("subtrees").alias("s")).select("row", "host", "s.*")
+    # A subtree that spans no line of the text has nothing to delete there, so its page need not be joined.
+    held = parsed.select("row", "host", F.explode("subtrees").alias("s")).select("row", "host", "s.*").where("first < end")
     gone = stored(held.join(template, ["host", "hash"]).groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone")), "page-templates")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.exists("gone", lambda s: (s["first"] <= i) & (i < s["end"])))
     found = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
